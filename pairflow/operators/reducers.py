@@ -334,7 +334,7 @@ def _alternating_prefix(count: Column) -> Column:
         j = width - 1 - pos
         digit = F.substring(text, pos + 1, 1).cast("int")
         prefix = F.substring(text, 1, pos) if pos else F.lit("")
-        nonzero = F.length(prefix) - F.length(F.replace(prefix, F.lit("0"), F.lit("")))
+        nonzero = F.length(F.replace(prefix, F.lit("0"), F.lit("")))
         sign = F.lit(1) - F.lit(2) * F.pmod(nonzero, F.lit(2))
         term = F.when(digit >= 1, sign.cast("bigint") * F.lit((-8) ** j) * (F.lit(2) - digit)).otherwise(F.lit(0))
         total = total + term
