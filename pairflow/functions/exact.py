@@ -74,3 +74,21 @@ def floor_div(a: Column, b: Column) -> Column:
     q = F.when(q * b > a, q - 1).otherwise(q)
     q = F.when((q + 1) * b <= a, q + 1).otherwise(q)
     return q.cast("bigint")
+
+
+def chunk_index(order: str, lo: str, hi: str, chunks: int) -> Column:
+    """``floor((order - lo) * chunks / (hi - lo + 1))``, exact, as bigint.
+
+    Arguments are column names.  When ``(hi - lo) * chunks`` stays well
+    inside 64 bits (the usual case) this is one long multiplication and one
+    integral division; only ranges near 2^63 take the decimal path.  ``CASE
+    WHEN`` evaluates one branch per row, and SQL ``div`` is exact for both.
+    """
+    o, low, high = (f"`{c}`" for c in (order, lo, hi))
+    limit = float(2 ** 61) / chunks
+    return F.expr(
+        f"CASE WHEN CAST({high} AS DOUBLE) - CAST({low} AS DOUBLE) < {limit!r} "
+        f"THEN ({o} - {low}) * {chunks} DIV ({high} - {low} + 1) "
+        f"ELSE CAST((CAST({o} AS DECIMAL(38,0)) - CAST({low} AS DECIMAL(38,0))) * {chunks} "
+        f"DIV (CAST({high} AS DECIMAL(38,0)) - CAST({low} AS DECIMAL(38,0)) + 1) AS BIGINT) END"
+    )

@@ -1,8 +1,8 @@
 """Frequency tables and their extremes.
 
-Digit frequencies never explode rows: each row contributes ten per-digit
-counts computed with string replacement, and the aggregate is ten ``long``
-sums, partially aggregated before the shuffle.  Letter frequencies of
+Digit frequencies never explode rows or print numbers: each row contributes
+ten per-digit counts looked up by three-digit blocks, and the aggregate is
+ten ``long`` sums, partially aggregated before the shuffle.  Letter frequencies of
 spelled-out numbers never spell a row: a name is the concatenation of block
 names (see ``functions.spelling.blocks``), so we count rows per block code
 (at most 3,000 groups after partial aggregation) and multiply by the letter
@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairflow.functions import spelling
-from pairflow.functions.text import DIGITS, characters, decimal_digits, letters, occurrences
+from pairflow.functions.text import DIGITS, characters, letters
 
 EXTREME_COLUMNS = ["most_item", "most_freq", "least_item", "least_freq"]
 
@@ -73,16 +73,66 @@ def extremes(freqs: DataFrame, item: str = "item", freq: str = "freq", group_col
 
 # --- digits -----------------------------------------------------------------
 
-def digit_count_columns(col: Column | str, prefix: str = "d") -> list[Column]:
-    """Ten per-row counts of the digits 0..9 in the decimal form of ``col``."""
-    text = decimal_digits(col)
-    return [occurrences(text, d).alias(f"{prefix}{d}") for d in DIGITS]
+# Digit counts per row come from three-digit blocks.  For a block value b
+# (0..999) a lookup table holds its ten digit counts packed into one long,
+# six bits per digit (a row has at most 19 digits, so fields never carry):
+# one table counts all three places (inner blocks), the other only the
+# significant digits (the leading block).  A row adds up to seven table
+# entries and unpacks ten counts: integer arithmetic only, inside codegen.
+_FIELD_BITS = 6
+_MIN_LONG = -(2 ** 63)
+
+
+def _packed_counts(text: str) -> int:
+    return sum(text.count(d) << (_FIELD_BITS * int(d)) for d in DIGITS)
+
+
+def _block_table(leading: bool) -> Column:
+    return F.array(*[F.lit(_packed_counts(str(b) if leading else f"{b:03d}")) for b in range(1000)])
+
+
+def _packed_digits(name: str) -> Column:
+    """All ten digit counts of integer column ``name``, packed in one long."""
+    n = f"`{name}`"
+    inner, leading = _block_table(False), _block_table(True)
+    total = None
+    for k in range(7):
+        high = F.expr(f"abs({n}) div {10 ** (3 * k)}")
+        block = F.pmod(high, F.lit(1000)).cast("int")
+        if k == 6:
+            term = F.get(leading, block)
+        else:
+            is_leading = F.expr(f"abs({n}) div {10 ** (3 * k + 3)}") == 0
+            term = F.when(is_leading, F.get(leading, block)).otherwise(F.get(inner, block))
+        if k > 0:
+            term = F.when(high > 0, term).otherwise(F.lit(0))
+        total = term if total is None else total + term
+    # abs() of the most negative long overflows; its digits are a constant.
+    minimum = F.lit(_packed_counts(str(_MIN_LONG)[1:]))
+    return F.when(F.col(name) == F.lit(_MIN_LONG), minimum).otherwise(total)
+
+
+def with_digit_counts(df: DataFrame, name: str, keep: list[str] | None = None, prefix: str = "d") -> DataFrame:
+    """``keep`` columns plus ten per-row counts of the digits 0..9 of column ``name``.
+
+    The minus sign is not a digit; a null gives null counts.  The packed
+    value is computed in its own projection: Spark does not inline a costly
+    expression that is used more than once, so it is built once per row.
+    """
+    keep = list(keep or [])
+    packed = df.select(*keep, _packed_digits(name).alias("__packed"))
+    mask = (1 << _FIELD_BITS) - 1
+    return packed.select(*keep, *[
+        F.shiftright("__packed", _FIELD_BITS * int(d)).bitwiseAND(F.lit(mask)).alias(f"{prefix}{d}")
+        for d in DIGITS
+    ])
 
 
 def digit_totals(df: DataFrame, col: Column | str, group_cols: list[str] | None = None, prefix: str = "d") -> DataFrame:
     """Wide table of digit totals: one ``long`` column per digit, per group."""
     group_cols = group_cols or []
-    per_row = df.select(*group_cols, *digit_count_columns(col, prefix))
+    base = df.select(*group_cols, _c(col).cast("bigint").alias("__n"))
+    per_row = with_digit_counts(base, "__n", group_cols, prefix)
     sums = [F.sum(f"{prefix}{d}").alias(f"{prefix}{d}") for d in DIGITS]
     if group_cols:
         return per_row.groupBy(*group_cols).agg(*sums)

@@ -27,7 +27,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pairflow.functions.exact import EXACT, exact_mean, exact_sum_of, exact_sum_parts, floor_div
+from pairflow.functions.exact import EXACT, chunk_index, exact_mean, exact_sum_of, exact_sum_parts
 
 
 def _c(col: Column | str) -> Column:
@@ -121,10 +121,8 @@ def _with_chunks(df: DataFrame, order: str, counts: Sequence[int]) -> DataFrame:
     bounds = df.agg(F.min(order).alias("lo"), F.max(order).alias("hi"))
     # bounds is one row, so broadcasting it is always safe.
     with_bounds = df.crossJoin(F.broadcast(bounds))
-    width = F.col("hi").cast(EXACT) - F.col("lo").cast(EXACT) + F.lit(1).cast(EXACT)
-    offset = F.col(order).cast(EXACT) - F.col("lo").cast(EXACT)
     per_c = [
-        F.struct(F.lit(c).alias("c"), floor_div(offset * F.lit(c).cast(EXACT), width).alias("chunk"))
+        F.struct(F.lit(c).alias("c"), chunk_index(order, "lo", "hi", c).alias("chunk"))
         for c in counts
     ]
     return with_bounds.select("*", F.inline(F.array(*per_c))).drop("lo", "hi")

@@ -74,7 +74,7 @@ FROM f GROUP BY batch
 def column_profile_by_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per batch: counts, exact sum and mean of n, and its digit extremes."""
     df = _numbers(spark, tables_dir)
-    per_row = df.select("batch", "n", *frequency.digit_count_columns("n"))
+    per_row = frequency.with_digit_counts(df, "n", ["batch", "n"])
     wide = per_row.groupBy("batch").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count("n").alias("n_values"),

@@ -24,7 +24,7 @@ def profile(df: DataFrame, col: str) -> DataFrame:
     counts name blocks for the letters.  Both end in one-row aggregates, so
     joining them is a broadcast of one row.
     """
-    per_row = df.select(F.col(col).alias("v"), *frequency.digit_count_columns(col))
+    per_row = frequency.with_digit_counts(df.select(F.col(col).cast("bigint").alias("v")), "v", ["v"])
     main = per_row.agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count("v").alias("n_values"),
