@@ -1,4 +1,4 @@
-"""The question suite: every question of the project answered in one log.
+"""The question suite: every question of the library's key/value workload answered in one log.
 
 The log has one row per answer row: ``name`` says which question and
 ``answer`` holds the row as JSON.  Table answers therefore stay distributed;

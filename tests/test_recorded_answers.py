@@ -1,4 +1,4 @@
-"""The project's recorded answers and unit assertions, on fixtures built here."""
+"""Known answers of the frequency and reduce operators, and unit assertions, on fixtures built here."""
 
 import pytest
 from pyspark.sql import functions as F

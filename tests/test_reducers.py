@@ -61,7 +61,9 @@ def test_affine_fold_with_composite_modulus(pairs, pairs_rows):
 
 
 def test_python_reduce_matches(pairs, pairs_rows):
-    fn = lambda a, b: (31 * a + b) % 1_000_003
+    def fn(a, b):
+        return (31 * a + b) % 1_000_003
+
     got = as_dict(callables.python_reduce(pairs, "key", "value", fn, ["seq", "pair_id"], "bigint"))
     assert got == python_fold(pairs_rows, fn)
 
@@ -73,7 +75,9 @@ def test_python_reduce_associative_chunks(pairs, pairs_rows):
 
 
 def test_column_fold_matches(pairs, pairs_rows):
-    fn = lambda a, b: F.pmod(a * 31 + b, F.lit(1_000_003))
+    def fn(a, b):
+        return F.pmod(a * 31 + b, F.lit(1_000_003))
+
     small = pairs.where(F.abs("value") < 10 ** 9)
     rows = [r for r in pairs_rows if r[1] is None or abs(r[1]) < 10 ** 9]
     got = as_dict(reducers.fold_by_key(small, "key", "value", ["seq", "pair_id"], fn))
