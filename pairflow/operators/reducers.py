@@ -318,24 +318,42 @@ def fold_by_key(
 
 # --- level-by-level subtraction ---------------------------------------------
 
-def _alternating_prefix(count: Column) -> Column:
-    """S(N) = sum over i in [0, N) of (-1)^(nonzero decimal digits of i).
+def _block_sum(b: int) -> int:
+    """U(b): the digit-by-digit sum below for the three digits of block b alone."""
+    digits = f"{b:03d}"
+    total, nonzero = 0, 0
+    for pos, ch in enumerate(digits):
+        d, j = int(ch), 2 - pos
+        if d >= 1:
+            total += (-1) ** nonzero * (-8) ** j * (2 - d)
+        nonzero += d != 0
+    return total
+
+
+# Per three-digit block: U(b), and the parity of its nonzero digits.
+_BLOCK_SUMS = [_block_sum(b) for b in range(1000)]
+_BLOCK_PARITY = [sum(c != "0" for c in f"{b:03d}") % 2 for b in range(1000)]
+
+
+def _alternating_prefix(count: str) -> Column:
+    """S(N) = sum over i in [0, N) of (-1)^(nonzero decimal digits of i), N in column ``count``.
 
-    Digit by digit from the top: a prefix with p nonzero digits followed by
+    Digit by digit from the top, a prefix with p nonzero digits followed by a
     digit t < d and j free digits contributes (-1)^p * s(t) * (-8)^j, where
-    s(0) = 1 and s(t) = -1 otherwise; the j free digits sum to (1 - 9)^j.
+    s(0) = 1 and s(t) = -1 otherwise, since the j free digits sum to (1 - 9)^j.
+    Grouped by three-digit blocks this is sum_k (-1)^(p_k) * (-512)^k * U(B_k),
+    with U a 1,000-entry table and p_k the nonzero digits of the blocks above.
     """
-    width = 19
-    text = F.lpad(count.cast("bigint").cast("string"), width, "0")
+    sums = F.array(*[F.lit(v) for v in _BLOCK_SUMS])
+    parity = F.array(*[F.lit(v) for v in _BLOCK_PARITY])
+    n = f"`{count}`"
+    blocks = [F.expr(f"({n} div {10 ** (3 * k)}) % 1000").cast("int") for k in range(7)]
     total = F.lit(0).cast("bigint")
-    for pos in range(width):
-        j = width - 1 - pos
-        digit = F.substring(text, pos + 1, 1).cast("int")
-        prefix = F.substring(text, 1, pos) if pos else F.lit("")
-        nonzero = F.length(F.replace(prefix, F.lit("0"), F.lit("")))
-        sign = F.lit(1) - F.lit(2) * F.pmod(nonzero, F.lit(2))
-        term = F.when(digit >= 1, sign.cast("bigint") * F.lit((-8) ** j) * (F.lit(2) - digit)).otherwise(F.lit(0))
-        total = total + term
+    above = F.lit(0)
+    for k in range(6, -1, -1):
+        sign = F.lit(1) - F.lit(2) * F.pmod(above, F.lit(2))
+        total = total + sign.cast("bigint") * F.lit((-512) ** k) * F.get(sums, blocks[k]).cast("bigint")
+        above = above + F.get(parity, blocks[k])
     return total
 
 
@@ -353,19 +371,26 @@ def tree_difference(df: DataFrame, key: Column, value: str, buckets: int = 64) -
     distinct = live.groupBy("key", "v").agg(F.count(F.lit(1)).alias("cnt"))
     probs = [i / buckets for i in range(1, buckets)]
     bounds = distinct.groupBy("key").agg(F.percentile_approx("v", probs, 1000).alias("bounds"))
-    with_bucket = distinct.join(bounds, "key").select(
-        "key", "v", "cnt",
-        F.size(F.filter(F.col("bounds"), lambda b: b <= F.col("v"))).alias("bucket"),
+    below = [F.when(F.get(F.col("bounds"), i) <= F.col("v"), F.lit(1)).otherwise(F.lit(0)) for i in range(buckets - 1)]
+    bucket = sum(below[1:], below[0]) if below else F.lit(0)
+    with_bucket = distinct.join(bounds, "key").select("key", "v", "cnt", bucket.alias("bucket"))
+    # One window pass gives both the running count before each value and the
+    # bucket's total; totals are then grouped on the same partitioning.
+    bucket_part = Window.partitionBy("key", "bucket")
+    in_bucket = bucket_part.orderBy("v").rowsBetween(Window.unboundedPreceding, -1)
+    local = with_bucket.select(
+        "key", "bucket", "v", "cnt",
+        F.coalesce(F.sum("cnt").over(in_bucket), F.lit(0)).alias("local"),
+        F.sum("cnt").over(bucket_part).alias("bucket_rows"),
     )
-    in_bucket = Window.partitionBy("key", "bucket").orderBy("v").rowsBetween(Window.unboundedPreceding, -1)
-    local = with_bucket.select("key", "bucket", "v", "cnt", F.coalesce(F.sum("cnt").over(in_bucket), F.lit(0)).alias("local"))
-    totals = with_bucket.groupBy("key", "bucket").agg(F.sum("cnt").alias("bucket_rows"))
+    totals = local.groupBy("key", "bucket").agg(F.max("bucket_rows").alias("bucket_rows"))
     before = Window.partitionBy("key").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("key", "bucket", F.coalesce(F.sum("bucket_rows").over(before), F.lit(0)).alias("offset"))
     placed = local.join(offsets, ["key", "bucket"]).select(
         "key", "v", "cnt", (F.col("offset") + F.col("local")).alias("start")
     )
-    weight = _alternating_prefix(F.col("start") + F.col("cnt")) - _alternating_prefix(F.col("start"))
+    placed = placed.withColumn("end", F.col("start") + F.col("cnt"))
+    weight = _alternating_prefix("end") - _alternating_prefix("start")
     contribution = F.col("v").cast(EXACT) * weight.cast(EXACT)
     agg = placed.groupBy("key").agg(F.sum(contribution).alias("value"), F.sum("cnt").alias("n"))
     levels = F.when(F.col("n") <= 1, F.lit(0)).otherwise(F.length((F.col("n") - 1).cast("string")))
