@@ -128,15 +128,26 @@ def _with_chunks(df: DataFrame, order: str, counts: Sequence[int]) -> DataFrame:
     return with_bounds.select("*", F.inline(F.array(*per_c))).drop("lo", "hi")
 
 
+def _chunk_partials(df: DataFrame, key: Column, value: str, order: str | None, counts: Sequence[int]) -> DataFrame:
+    """(key, c, chunk, limb sums) per chunk, for every chunk count c at once.
+
+    Without ``order`` the values order themselves and ``first`` (the least
+    value of the chunk) is added.
+    """
+    order_col = F.col(order) if order else F.col(value)
+    live = df.where(F.col(value).isNotNull()).select(key.alias("key"), F.col(value).alias("v"), order_col.alias("o"))
+    chunked = _with_chunks(live, "o", counts)
+    first = [] if order else [F.min("v").alias("first")]
+    return chunked.groupBy("key", "c", "chunk").agg(*first, *exact_sum_parts("v", "s"))
+
+
 def chunked_difference(df: DataFrame, key: Column, value: str, counts: Sequence[int]) -> DataFrame:
     """Subtraction folded within contiguous value chunks, then across chunks.
 
     For each chunk count c: (key, c, value).  Chunks split the value range of
     the whole input, so a hot key is spread over c groups.
     """
-    live = df.where(F.col(value).isNotNull()).select(key.alias("key"), F.col(value).alias("v"))
-    chunked = _with_chunks(live, "v", counts)
-    partial = chunked.groupBy("key", "c", "chunk").agg(F.min("v").alias("first"), *exact_sum_parts("v", "s"))
+    partial = _chunk_partials(df, key, value, None, counts)
     p = (F.lit(2).cast(EXACT) * F.col("first").cast(EXACT) - exact_sum_of("s")).cast(EXACT)
     partial = partial.select("key", "c", "chunk", p.alias("p"))
     folded = partial.groupBy("key", "c").agg(F.min_by("p", "chunk").alias("first"), F.sum("p").alias("total"))
@@ -146,13 +157,52 @@ def chunked_difference(df: DataFrame, key: Column, value: str, counts: Sequence[
 
 def chunked_sum(df: DataFrame, key: str, value: str, order: str, counts: Sequence[int]) -> DataFrame:
     """Sums within contiguous ``order`` chunks, then across chunks: (key, c, value)."""
-    live = df.where(F.col(value).isNotNull()).select(F.col(key).alias("key"), F.col(value).alias("v"), F.col(order).alias("o"))
-    chunked = _with_chunks(live, "o", counts)
-    partial = chunked.groupBy("key", "c", "chunk").agg(*exact_sum_parts("v", "s"))
+    partial = _chunk_partials(df, F.col(key), value, order, counts)
     partial = partial.select("key", "c", exact_sum_of("s").alias("p"))
     return partial.groupBy("key", "c").agg(F.sum("p").cast(EXACT).alias("value"))
 
 
+def _sensitivity_of(per_key: DataFrame, counts: Sequence[int]) -> DataFrame:
+    values = F.array(*[F.col(f"r{c}") for c in counts])
+    return per_key.select(
+        "key",
+        F.array_min(values).alias("min_value"),
+        F.array_max(values).alias("max_value"),
+        F.size(F.array_distinct(values)).cast("bigint").alias("n_results"),
+    ).withColumn("stable", F.col("n_results") == 1)
+
+
+def difference_sensitivity(df: DataFrame, key: Column, value: str, counts: Sequence[int]) -> DataFrame:
+    """Per key: least and greatest subtraction result over the chunk counts, and whether they agree.
+
+    All chunk counts come from one pass: partial results per (key, c, chunk),
+    then one aggregation per key folds each c's chunks with conditional
+    aggregates, so the plan has one shuffle after the chunk partials.
+    """
+    partial = _chunk_partials(df, key, value, None, counts)
+    p = (F.lit(2).cast(EXACT) * F.col("first").cast(EXACT) - exact_sum_of("s")).cast(EXACT)
+    partial = partial.select("key", "c", "chunk", p.alias("p"))
+    aggs = []
+    for c in counts:
+        mine = F.col("c") == c
+        aggs.append(F.min_by(F.when(mine, F.col("p")), F.when(mine, F.col("chunk"))).alias(f"f{c}"))
+        aggs.append(F.sum(F.when(mine, F.col("p"))).alias(f"t{c}"))
+    per_key = partial.groupBy("key").agg(*aggs).select(
+        "key", *[(F.lit(2).cast(EXACT) * F.col(f"f{c}") - F.col(f"t{c}")).cast(EXACT).alias(f"r{c}") for c in counts]
+    )
+    return _sensitivity_of(per_key, counts)
+
+
+def sum_sensitivity(df: DataFrame, key: str, value: str, order: str, counts: Sequence[int]) -> DataFrame:
+    """Per key: least and greatest chunked sum over the chunk counts, and whether they agree."""
+    partial = _chunk_partials(df, F.col(key), value, order, counts)
+    partial = partial.select("key", "c", exact_sum_of("s").alias("p"))
+    per_key = partial.groupBy("key").agg(
+        *[F.sum(F.when(F.col("c") == c, F.col("p"))).cast(EXACT).alias(f"r{c}") for c in counts]
+    )
+    return _sensitivity_of(per_key, counts)
+
+
 def sensitivity(results: DataFrame) -> DataFrame:
     """Per key: least and greatest result over the chunk counts, and whether they agree."""
     agg = results.groupBy("key").agg(

@@ -154,8 +154,7 @@ CHUNKED_REDUCE_SQL = _chunked_sql(2)
 
 def reduce_sensitivity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per key: whether subtraction over 2, 5 and 10 chunks gives one result."""
-    results = reducers.chunked_difference(_numbers(spark, tables_dir), _mod3(), "n", [2, 5, 10])
-    return reducers.sensitivity(results)
+    return reducers.difference_sensitivity(_numbers(spark, tables_dir), _mod3(), "n", [2, 5, 10])
 
 
 REDUCE_SENSITIVITY_SQL = f"""

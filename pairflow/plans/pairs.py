@@ -201,8 +201,7 @@ EMPTY_REDUCE_SQL = "SELECT key, sum(value)::DECIMAL(38,0) AS value FROM kv_pairs
 
 def sum_sensitivity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per key: sums over 2, 5 and 10 contiguous seq chunks agree (addition is associative)."""
-    results = reducers.chunked_sum(_pairs(spark, tables_dir), "key", "value", "seq", [2, 5, 10])
-    return reducers.sensitivity(results)
+    return reducers.sum_sensitivity(_pairs(spark, tables_dir), "key", "value", "seq", [2, 5, 10])
 
 
 SUM_SENSITIVITY_SQL = """
