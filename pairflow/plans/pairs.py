@@ -8,7 +8,7 @@ rows in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pairflow.functions.text import first_char, terms
@@ -301,3 +301,62 @@ def approx_value_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sample_pairs(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
     """A reproducible 1% Bernoulli sample of the rows."""
     return sketches.bernoulli_sample(_pairs(spark, tables_dir), 0.01, seed)
+
+
+# --- arrival quality ------------------------------------------------------------
+
+def lateness_profile(spark: SparkSession, tables_dir: str, chunk_width: int = 1 << 16) -> DataFrame:
+    """How late rows arrive: rows per whole hour behind the latest earlier arrival.
+
+    A row's lateness is the greatest ``ts`` among rows with a smaller ``seq``
+    minus its own ``ts``, when positive; ``late_hours`` is that lateness
+    rounded up to whole hours (0 for rows on time).  This is the allowance a
+    streaming watermark needs.  The running maximum over arrival order is a
+    prefix scan: rows are cut into ``chunk_width`` consecutive seq values, a
+    window gives the maximum within each chunk, and the chunk maxima (one row
+    per chunk) give the maximum of all earlier chunks.
+    """
+    df = _pairs(spark, tables_dir).select("seq", "ts", F.floor(F.col("seq") / chunk_width).cast("bigint").alias("chunk"))
+    epoch = F.unix_timestamp("ts")
+    timed = df.withColumn("t", epoch)
+    within = Window.partitionBy("chunk").orderBy("seq").rangeBetween(Window.unboundedPreceding, -1)
+    local = timed.select("chunk", "t", F.max("t").over(within).alias("local_before"))
+    chunk_max = timed.groupBy("chunk").agg(F.max("t").alias("chunk_max"))
+    earlier = Window.orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per chunk: a small table, whose single-partition window is cheap.
+    prefix = chunk_max.select("chunk", F.max("chunk_max").over(earlier).alias("chunks_before"))
+    joined = local.join(prefix, "chunk")
+    before = F.greatest(F.col("local_before"), F.col("chunks_before"))
+    late_seconds = F.when(before > F.col("t"), before - F.col("t")).otherwise(F.lit(0))
+    hours = F.ceil(late_seconds / 3600).cast("int")
+    return joined.groupBy(hours.alias("late_hours")).agg(F.count(F.lit(1)).alias("n_rows"))
+
+
+LATENESS_PROFILE_SQL = """
+SELECT ceil(greatest(coalesce(epoch(before) - epoch(ts), 0), 0) / 3600)::INTEGER AS late_hours, count(*) AS n_rows
+FROM (SELECT ts, max(ts) OVER (ORDER BY seq RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before FROM kv_pairs)
+GROUP BY 1
+"""
+
+
+def key_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored keys that differ only in case or surrounding white space.
+
+    One row per normalised key (trimmed of spaces and tabs, lower-cased) that
+    is stored in two or more forms: n_variants forms and n_rows rows in all.
+    Keys compare as stored everywhere else; this shows where that matters.
+    """
+    keys = _pairs(spark, tables_dir).where(F.col("key").isNotNull())
+    normalised = F.lower(F.regexp_replace("key", r"^[ \t]+|[ \t]+$", ""))
+    per_form = keys.groupBy(normalised.alias("norm_key"), "key").agg(F.count(F.lit(1)).alias("n"))
+    grouped = per_form.groupBy("norm_key").agg(
+        F.count(F.lit(1)).alias("n_variants"), F.sum("n").alias("n_rows")
+    )
+    return grouped.where(F.col("n_variants") > 1)
+
+
+KEY_VARIANTS_SQL = r"""
+SELECT norm_key, count(DISTINCT key) AS n_variants, count(*) AS n_rows
+FROM (SELECT key, lower(regexp_replace(key, '^[ \t]+|[ \t]+$', '', 'g')) AS norm_key FROM kv_pairs WHERE key IS NOT NULL)
+GROUP BY norm_key HAVING count(DISTINCT key) > 1
+"""

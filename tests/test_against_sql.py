@@ -32,6 +32,8 @@ CASES = [
     (pairs.sum_sensitivity, pairs.SUM_SENSITIVITY_SQL, False),
     (pairs.key_frequency_histogram, pairs.KEY_FREQUENCY_HISTOGRAM_SQL, False),
     (pairs.top_keys, pairs.TOP_KEYS_SQL, False),
+    (pairs.lateness_profile, pairs.LATENESS_PROFILE_SQL, False),
+    (pairs.key_variants, pairs.KEY_VARIANTS_SQL, False),
     (numbers.digit_frequencies, numbers.DIGIT_FREQUENCIES_SQL, False),
     (numbers.digit_extremes, numbers.DIGIT_EXTREMES_SQL, False),
     (numbers.digit_extremes_by_batch, numbers.DIGIT_EXTREMES_BY_BATCH_SQL, False),
@@ -79,3 +81,11 @@ def test_job_matches_sql(spark, data_root, tables, job, sql, ordered):
     tables_dir = os.path.join(data_root, tables)
     found = differences(job(spark, tables_dir), duck(tables_dir), sql, ordered=ordered)
     assert not found, found
+
+
+@pytest.mark.parametrize("width", [1, 977])
+def test_lateness_with_many_chunks(spark, data_root, width):
+    tables_dir = os.path.join(data_root, "sf0.01")
+    found = differences(pairs.lateness_profile(spark, tables_dir, chunk_width=width), duck(tables_dir),
+                        pairs.LATENESS_PROFILE_SQL)
+    assert not found, found
