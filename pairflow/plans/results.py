@@ -22,22 +22,39 @@ from pairflow.sources.tables import read_table
 from pairflow.storage import job_dir
 
 
-def write_results(spark: SparkSession, results: dict[str, DataFrame], path: str) -> None:
-    """Write each named result to ``path``, replacing only those names."""
+FORMATS = ("parquet", "csv", "json")
+
+
+def write_results(spark: SparkSession, results: dict[str, DataFrame], path: str, fmt: str = "parquet") -> None:
+    """Write each named result to ``path``, replacing only those names.
+
+    ``fmt`` is the file format of the dataset (parquet, csv or json); the
+    payload is one JSON text column, so every format holds any result shape.
+    """
+    if fmt not in FORMATS:
+        raise ValueError(f"unknown results format {fmt!r}; expected one of {FORMATS}")
     parts = []
     for name, df in results.items():
         rows = df.select(F.to_json(F.struct(*df.columns)).alias("payload"))
         marker = spark.range(1).select(F.lit(None).cast("string").alias("payload"))
         parts.append(rows.unionByName(marker).withColumn("name", F.lit(name)))
     combined = reduce(DataFrame.unionByName, parts)
-    (combined.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("name").parquet(path))
+    writer = combined.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("name")
+    if fmt == "csv":
+        writer = writer.option("header", "true").option("escape", '"')
+    writer.format(fmt).save(path)
 
 
-def read_results(spark: SparkSession, path: str, schema: StructType | str, names: list[str] | None = None) -> DataFrame:
+def read_results(spark: SparkSession, path: str, schema: StructType | str, names: list[str] | None = None,
+                 fmt: str = "parquet") -> DataFrame:
     """Rows of the named results (all names if None), payload parsed by ``schema``."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    df = spark.read.parquet(path).where(F.col("payload").isNotNull())
+    reader = spark.read.format(fmt)
+    if fmt != "parquet":
+        reader = reader.schema("payload string, name string")
+        if fmt == "csv":
+            reader = reader.option("header", "true").option("escape", '"').option("multiLine", "true")
+    df = reader.load(path).where(F.col("payload").isNotNull())
     if names is not None:
         df = df.where(F.col("name").isin(names))
     parsed = df.select("name", F.from_json("payload", schema).alias("r"))

@@ -99,3 +99,14 @@ def test_answer_suite_logs_every_question(spark, sf0001, tmp_path):
     assert "empty_reduce" not in names  # an empty answer logs no rows
     row_count = log.where("name = 'row_count'").first()["answer"]
     assert row_count == '{"n_rows":1500}'
+
+
+@pytest.mark.parametrize("fmt", ["csv", "json"])
+def test_results_in_text_formats(spark, tmp_path, fmt):
+    path = str(tmp_path / fmt)
+    # Made-up items with commas, quotes and a line break.
+    a = spark.createDataFrame([('x,"y"', 1), ("line\nbreak", 2), (None, 3)], "item string, freq bigint")
+    results.write_results(spark, {"a": a}, path, fmt)
+    results.write_results(spark, {"a": a}, path, fmt)
+    got = sorted(map(tuple, results.read_results(spark, path, "item string, freq bigint", fmt=fmt).collect()), key=repr)
+    assert got == sorted([("a", 'x,"y"', 1), ("a", "line\nbreak", 2), ("a", None, 3)], key=repr)
