@@ -42,10 +42,8 @@ def heavy_hitters(df: DataFrame, key: str, share: float = 0.01, counters: int =
         import pandas as pd
 
         summary = pd.Series(dtype="int64")
-        rows = 0
         for batch in batches:
             keys = batch.column(0).to_pandas()
-            rows += len(keys)
             counts = keys.dropna().value_counts()
             summary = summary.add(counts, fill_value=0).astype("int64")
             if len(summary) > k:
@@ -53,15 +51,15 @@ def heavy_hitters(df: DataFrame, key: str, share: float = 0.01, counters: int =
                 summary = summary[summary > cut] - cut
         yield pa.RecordBatch.from_arrays(
             [pa.array(list(summary.index), type=pa.string()),
-             pa.array(summary.to_numpy(dtype="int64"), type=pa.int64()),
-             pa.array([rows] * len(summary), type=pa.int64())],
-            names=["key", "c", "rows"],
+             pa.array(summary.to_numpy(dtype="int64"), type=pa.int64())],
+            names=["key", "c"],
         )
 
     partial = df.select(F.col(key).cast("string").alias("key")).mapInArrow(
-        summarise, "key string, c bigint, rows bigint"
+        summarise, "key string, c bigint"
     )
-    merged = partial.groupBy("key").agg(F.sum("c").alias("c"))
+    merged = partial.where(F.col("key").isNotNull()).groupBy("key").agg(F.sum("c").alias("c"))
+    # A row count needs no columns: on Parquet it reads file metadata only.
     total = df.agg(F.count(F.lit(1)).alias("n"))
     # total is a one-row aggregate.
     with_n = merged.crossJoin(F.broadcast(total))

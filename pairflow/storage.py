@@ -32,3 +32,22 @@ def job_dir(spark: SparkSession, job: str, run: str | None = None) -> str:
     each other's files; pass a fixed ``run`` to resume or replace earlier work.
     """
     return os.path.join(shared_dir(spark), "pairflow", job, run or uuid.uuid4().hex)
+
+
+def _hadoop_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs, hpath
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on any file system Spark can reach."""
+    fs, hpath = _hadoop_path(spark, path)
+    return bool(fs.exists(hpath))
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file (not a folder), on any file system Spark can reach."""
+    fs, hpath = _hadoop_path(spark, path)
+    return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isFile())

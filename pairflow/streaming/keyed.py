@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairflow.sources.tables import SCHEMAS, table_path
-from pairflow.storage import job_dir
+from pairflow.storage import job_dir, path_exists
 from pairflow.streaming.runner import (
     event_time, file_stream, latest_rows, run_until_caught_up, sink_rows, to_wall_clock,
 )
@@ -90,7 +90,7 @@ def hourly_distinct_counts(pairs: DataFrame, lateness: str = LATENESS) -> DataFr
 # --- jobs -----------------------------------------------------------------------
 
 def _folders(spark: SparkSession, job: str, source: str) -> tuple[str, str]:
-    run = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:16]
+    run = hashlib.sha1(source.encode()).hexdigest()[:16]
     base = job_dir(spark, job, run=run)
     return os.path.join(base, "sink"), os.path.join(base, "checkpoint")
 
@@ -132,10 +132,10 @@ def window_count_job(spark: SparkSession, source: str, sink: str, checkpoint: st
     from the checkpoint's state (Spark's ``statestore`` data source), so the
     result covers every window without waiting for more data.
     """
-    query = run_until_caught_up(hourly_distinct_counts(_pairs_stream(spark, source, max_files_per_trigger)),
-                                "append", sink, checkpoint)
+    run_until_caught_up(hourly_distinct_counts(_pairs_stream(spark, source, max_files_per_trigger)),
+                        "append", sink, checkpoint)
     closed = sink_rows(spark, sink, WINDOW_SCHEMA).select("key", "window_start", "window_end", "n_pairs")
-    if query.lastProgress is None and not os.path.exists(os.path.join(checkpoint, "state")):
+    if not path_exists(spark, os.path.join(checkpoint, "state")):
         return closed
     operators = spark.read.format("state-metadata").load(checkpoint)
     aggregate = operators.where(F.col("operatorName") == "stateStoreSave").select("operatorId").first()

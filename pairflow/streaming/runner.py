@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from pairflow.storage import is_file, path_exists
+
 # An instant for a timestamp_ntz read as UTC wall-clock time, whatever the
 # session time zone; watermarks and windows need an instant.
 EPOCH_NTZ = "1970-01-01 00:00:00"
@@ -43,7 +45,7 @@ def file_stream(spark: SparkSession, path: str, schema: StructType | str,
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isfile(path):
+    if is_file(spark, path):
         folder, name = os.path.split(path)
         reader = reader.option("basePath", folder)
         path = os.path.join(folder, name[:-1] + f"[{name[-1]}]")
@@ -73,7 +75,7 @@ def run_until_caught_up(stream: DataFrame, output_mode: str, sink: str, checkpoi
 def sink_rows(spark: SparkSession, sink: str, schema: StructType | str) -> DataFrame:
     """All rows of a sink; an empty sink gives no rows with ``schema``."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    if not os.path.exists(sink) and "://" not in sink:
+    if not path_exists(spark, sink):
         return spark.createDataFrame([], schema)
     return spark.read.parquet(sink)
 
