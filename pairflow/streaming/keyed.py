@@ -89,8 +89,14 @@ def hourly_distinct_counts(pairs: DataFrame, lateness: str = LATENESS) -> DataFr
 
 # --- jobs -----------------------------------------------------------------------
 
+# Bumped whenever a job's state layout changes, so a new layout never
+# resumes from a checkpoint written by an older one.
+STATE_VERSION = "1"
+
+
 def _folders(spark: SparkSession, job: str, source: str) -> tuple[str, str]:
-    run = hashlib.sha1(source.encode()).hexdigest()[:16]
+    """Sink and checkpoint folders for ``job`` over ``source``; reruns resume there."""
+    run = hashlib.sha1(f"{STATE_VERSION}:{source}".encode()).hexdigest()[:16]
     base = job_dir(spark, job, run=run)
     return os.path.join(base, "sink"), os.path.join(base, "checkpoint")
 
