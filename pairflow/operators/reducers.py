@@ -421,9 +421,20 @@ def tree_difference(df: DataFrame, key: Column, value: str, buckets: int = 64) -
     distinct = live.groupBy("key", "v").agg(F.count(F.lit(1)).alias("cnt"))
     probs = [i / buckets for i in range(1, buckets)]
     bounds = distinct.groupBy("key").agg(F.percentile_approx("v", probs, 1000).alias("bounds"))
-    below = [F.when(F.get(F.col("bounds"), i) <= F.col("v"), F.lit(1)).otherwise(F.lit(0)) for i in range(buckets - 1)]
-    bucket = sum(below[1:], below[0]) if below else F.lit(0)
-    with_bucket = distinct.join(bounds, "key").select("key", "v", "cnt", bucket.alias("bucket"))
+    # Bucket b of a key covers [bound b-1, bound b): a range join of each value
+    # against the key's few bucket rows (broadcast by AQE when small).
+    ranges = bounds.select(F.col("key").alias("rkey"),
+                           F.posexplode(F.array_insert("bounds", 1, F.lit(None))).alias("bucket", "lower"))
+    ranges = ranges.select(
+        "rkey", "bucket", "lower",
+        F.lead("lower").over(Window.partitionBy("rkey").orderBy("bucket")).alias("upper"),
+    ).where(F.col("upper").isNull() | F.col("lower").isNull() | (F.col("upper") > F.col("lower")))
+    condition = (
+        F.col("key").eqNullSafe(F.col("rkey"))
+        & (F.col("lower").isNull() | (F.col("v") >= F.col("lower")))
+        & (F.col("upper").isNull() | (F.col("v") < F.col("upper")))
+    )
+    with_bucket = distinct.join(ranges, condition).select("key", "v", "cnt", "bucket")
     # One window pass gives both the running count before each value and the
     # bucket's total; totals are then grouped on the same partitioning.
     bucket_part = Window.partitionBy("key", "bucket")

@@ -255,3 +255,19 @@ GROUP BY c
 SPELLED_LETTER_COUNTS_SQL = _letters_sql("plain")
 LETTER_EXTREMES_SQL = _extremes_sql(_letters_sql("plain"))
 LETTER_EXTREMES_DOCUMENTED_SQL = _extremes_sql(_letters_sql("documented"))
+
+
+# Level by level, as the definition says: each level folds runs of ten
+# neighbouring items (2 * first - sum) until a key has one item left.
+TREE_REDUCE_SQL = """
+WITH RECURSIVE lvl(key, level, pos, val, cnt) AS (
+  SELECT key, 0, (row_number() OVER (PARTITION BY key ORDER BY n) - 1)::BIGINT, n::HUGEINT,
+         count(*) OVER (PARTITION BY key)
+  FROM (SELECT ((n % 3 + 3) % 3)::BIGINT AS key, n FROM numbers WHERE n IS NOT NULL)
+  UNION ALL
+  SELECT key, level + 1, pos, val, count(*) OVER (PARTITION BY key) FROM (
+    SELECT key, level, pos // 10 AS pos, 2 * arg_min(val, pos) - sum(val) AS val
+    FROM lvl WHERE cnt > 1 GROUP BY key, level, pos // 10)
+)
+SELECT key, val::DECIMAL(38,0) AS value, level::INTEGER AS levels FROM lvl WHERE cnt = 1
+"""

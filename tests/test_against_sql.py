@@ -42,6 +42,7 @@ CASES = [
     (numbers.difference_by_key, numbers.DIFFERENCE_BY_KEY_SQL, False),
     (numbers.chunked_reduce, numbers.CHUNKED_REDUCE_SQL, False),
     (numbers.reduce_sensitivity, numbers.REDUCE_SENSITIVITY_SQL, False),
+    (numbers.tree_reduce, numbers.TREE_REDUCE_SQL, False),
     (numbers.spell_numbers, numbers.SPELL_NUMBERS_SQL, False),
     (numbers.spell_numbers_documented, numbers.SPELL_NUMBERS_DOCUMENTED_SQL, False),
     (numbers.spelled_letter_counts, numbers.SPELLED_LETTER_COUNTS_SQL, False),
