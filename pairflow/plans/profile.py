@@ -51,3 +51,22 @@ def column_profile(spark: SparkSession, tables_dir: str, path: str | None = None
     result = profile(read_table(spark, tables_dir, "numbers"), "n")
     write_results(spark, {"column_profile": result}, path)
     return read_results(spark, path, PROFILE_SCHEMA, ["column_profile"]).drop("name")
+
+
+def _profile_sql() -> str:
+    from pairflow.plans import numbers
+
+    return f"""
+SELECT b.n_rows, b.n_values, b.total, b.mean,
+       d.most_item AS digit_most, d.most_freq AS digit_most_freq,
+       d.least_item AS digit_least, d.least_freq AS digit_least_freq,
+       l.most_item AS letter_most, l.most_freq AS letter_most_freq,
+       l.least_item AS letter_least, l.least_freq AS letter_least_freq
+FROM (SELECT count(*) AS n_rows, count(n) AS n_values, sum(n)::DECIMAL(38,0) AS total,
+             sum(n)::DOUBLE / nullif(count(n), 0) AS mean FROM numbers) b,
+     ({numbers.DIGIT_EXTREMES_SQL}) d,
+     ({numbers.LETTER_EXTREMES_SQL}) l
+"""
+
+
+COLUMN_PROFILE_SQL = _profile_sql()

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from compare import differences, duck
-from pairflow.plans import ingest, numbers, pairs, records, results, runs, shared, words
+from pairflow.plans import ingest, numbers, pairs, profile, records, results, runs, shared, words
 from pairflow.streaming import keyed
 
 CASES = [
@@ -66,6 +66,7 @@ CASES = [
     (shared.document_letter_counts, shared.DOCUMENT_LETTER_COUNTS_SQL, False),
     (shared.entry_digit_extremes, shared.ENTRY_DIGIT_EXTREMES_SQL, False),
     (results.results_sink, results.RESULTS_SINK_SQL, False),
+    (profile.column_profile, profile.COLUMN_PROFILE_SQL, False),
     (ingest.ingest_pairs, ingest.INGEST_PAIRS_SQL, False),
     (ingest.ingest_runs, ingest.INGEST_RUNS_SQL, False),
     (keyed.streaming_count_by_key, keyed.STREAM_COUNTS_SQL, False),
