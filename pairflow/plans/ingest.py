@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pairflow.sources.tables import read_declared, read_table, schema_of, table_path
-from pairflow.storage import job_dir
+from pairflow.storage import job_dir, run_key
 
 
 def _write(df: DataFrame, path: str) -> None:
@@ -55,7 +55,7 @@ def ingest_pairs_table(spark: SparkSession, source: str, path: str) -> DataFrame
 
 def ingest_pairs(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
     """Clean kv_pairs: one row per pair_id, conflicting pair_ids quarantined."""
-    path = path or job_dir(spark, "ingest_pairs", run="latest")
+    path = path or job_dir(spark, "ingest_pairs", run=run_key(tables_dir))
     return ingest_pairs_table(spark, table_path(tables_dir, "kv_pairs"), path)
 
 
@@ -73,7 +73,7 @@ CLEAN_RUNS_SCHEMA = (
 
 def ingest_runs(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
     """Clean suite runs: one row per ok run with a measure, latency and throughput split."""
-    path = path or job_dir(spark, "ingest_runs", run="latest")
+    path = path or job_dir(spark, "ingest_runs", run=run_key(tables_dir))
     raw = read_declared(spark, table_path(tables_dir, "suite_runs"), schema_of("suite_runs"))
     runs = raw.dropDuplicates(["run_id"])
     ok = (F.col("status") == "ok") & F.col("measure").isNotNull()

@@ -47,7 +47,7 @@ def profile(df: DataFrame, col: str) -> DataFrame:
 
 def column_profile(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
     """Profile of numbers.n, recorded as result 'column_profile' and read back."""
-    path = path or results_path(spark)
+    path = path or results_path(spark, tables_dir)
     result = profile(read_table(spark, tables_dir, "numbers"), "n")
     write_results(spark, {"column_profile": result}, path)
     return read_results(spark, path, PROFILE_SCHEMA, ["column_profile"]).drop("name")

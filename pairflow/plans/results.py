@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from pairflow.operators.frequency import count_by, digit_frequencies
 from pairflow.sources.tables import read_table
-from pairflow.storage import job_dir
+from pairflow.storage import job_dir, run_key
 
 
 FORMATS = ("parquet", "csv", "json")
@@ -61,14 +61,14 @@ def read_results(spark: SparkSession, path: str, schema: StructType | str, names
     return parsed.select("name", *[F.col("r").getField(f.name).alias(f.name) for f in schema.fields])
 
 
-def results_path(spark: SparkSession) -> str:
-    """The default results dataset below the session's shared folder."""
-    return job_dir(spark, "results", run="dataset")
+def results_path(spark: SparkSession, tables_dir: str) -> str:
+    """The default results dataset for the tables in ``tables_dir``, below the shared folder."""
+    return job_dir(spark, "results", run=run_key(tables_dir))
 
 
 def results_sink(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
     """Write key counts of kv_pairs ('keys') and digit counts of numbers.n ('digits'), read back."""
-    path = path or results_path(spark)
+    path = path or results_path(spark, tables_dir)
     keys = count_by(read_table(spark, tables_dir, "kv_pairs"), "key", "item")
     digits = digit_frequencies(read_table(spark, tables_dir, "numbers"), "n")
     write_results(spark, {"keys": keys, "digits": digits}, path)

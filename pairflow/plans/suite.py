@@ -58,12 +58,13 @@ def answer_log(answers: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def run_suite(spark: SparkSession, answers: dict[str, DataFrame], path: str) -> DataFrame:
-    """Write the answers to the results dataset at ``path`` and return the log read back."""
-    write_results(spark, {f"suite.{name}": df for name, df in answers.items()}, path)
-    names = [f"suite.{name}" for name in answers]
+def run_suite(spark: SparkSession, answers: dict[str, DataFrame], path: str, prefix: str = "suite") -> DataFrame:
+    """Write the answers to the results dataset at ``path`` under ``prefix.<question>``; return the log read back."""
+    write_results(spark, {f"{prefix}.{name}": df for name, df in answers.items()}, path)
+    names = [f"{prefix}.{name}" for name in answers]
     logged = spark.read.parquet(path).where(F.col("name").isin(names) & F.col("payload").isNotNull())
-    return logged.select(F.regexp_replace("name", "^suite[.]", "").alias("name"), F.col("payload").alias("answer"))
+    short = F.substring(F.col("name"), len(prefix) + 2, 1 << 16)
+    return logged.select(short.alias("name"), F.col("payload").alias("answer"))
 
 
 def answer_suite(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
@@ -73,4 +74,4 @@ def answer_suite(spark: SparkSession, tables_dir: str, path: str | None = None)
         read_table(spark, tables_dir, "word_list"),
         read_table(spark, tables_dir, "nested_records"),
     )
-    return run_suite(spark, answers, path or results_path(spark))
+    return run_suite(spark, answers, path or results_path(spark, tables_dir))

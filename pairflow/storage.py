@@ -7,6 +7,7 @@ checkpoints) write below it, never to a machine-local temporary folder.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 
@@ -34,6 +35,11 @@ def job_dir(spark: SparkSession, job: str, run: str | None = None) -> str:
     return os.path.join(shared_dir(spark), "pairflow", job, run or uuid.uuid4().hex)
 
 
+def run_key(*parts: str) -> str:
+    """A short stable name for a run over the given inputs."""
+    return hashlib.sha1("\0".join(parts).encode()).hexdigest()[:16]
+
+
 def _hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
