@@ -64,12 +64,16 @@ def _arrow_type(dt: DataType):
 
 
 def python_reduce(df: DataFrame, key: str, value: str, fn: Callable, order_by: Sequence[str],
-                  value_type: str, associative: bool = False, chunk_width: int = 1 << 16) -> DataFrame:
+                  value_type: str, associative: bool = False, chunk_width: int = 1 << 16,
+                  commutative: bool = False) -> DataFrame:
     """Ordered left fold of a Python binary function per key, seeded by the first value.
 
     Null values are dropped first; keys with none give no row.  With
     ``associative=True`` the first order column (integral) is cut into chunks
     of ``chunk_width`` values that are folded separately and then combined.
+    With ``commutative=True`` (which implies associative) order does not
+    matter: each partition combines its rows per key before the shuffle, so
+    only one partial per key and partition crosses the network.
     """
     order_cols = [f"o{i}" for i in range(len(order_by))]
     live = df.where(F.col(value).isNotNull()).select(
@@ -77,6 +81,9 @@ def python_reduce(df: DataFrame, key: str, value: str, fn: Callable, order_by: S
         *[F.col(o).alias(n) for o, n in zip(order_by, order_cols)],
     )
     key_type = dict(live.dtypes)["key"]
+    if commutative:
+        partials = _combine_locally(live, fn, key_type, value_type)
+        return _sequential_fold(partials.withColumnRenamed("value", "v"), ["key"], [], fn, key_type, value_type)
     if not associative:
         return _sequential_fold(live, ["key"], order_cols, fn, key_type, value_type)
     live = live.withColumn("chunk", F.floor(F.col("o0") / F.lit(chunk_width)).cast("bigint"))
@@ -86,6 +93,26 @@ def python_reduce(df: DataFrame, key: str, value: str, fn: Callable, order_by: S
     return _sequential_fold(partial, ["key"], ["o0"], fn, key_type, value_type)
 
 
+def _combine_locally(live: DataFrame, fn: Callable, key_type: str, value_type: str) -> DataFrame:
+    """One (key, partial) row per key and partition, folding in arrival order."""
+    out_type = _parse_datatype_string(f"key {key_type}, value {value_type}")
+
+    def run(batches):
+        import pyarrow as pa
+
+        acc: dict = {}
+        for batch in batches:
+            for k, v in zip(batch.column("key").to_pylist(), batch.column("v").to_pylist()):
+                acc[k] = fn(acc[k], v) if k in acc else v
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(list(acc), type=_arrow_type(out_type.fields[0].dataType)),
+             pa.array(list(acc.values()), type=_arrow_type(out_type.fields[1].dataType))],
+            names=["key", "value"],
+        )
+
+    return live.select("key", "v").mapInArrow(run, out_type)
+
+
 def _sequential_fold(live: DataFrame, group: list[str], order_cols: list[str], fn: Callable,
                      key_type: str, value_type: str, extra_out: str | None = None) -> DataFrame:
     """Fold ``v`` per ``group`` in ``order_cols`` order, streaming sorted partitions."""

@@ -74,6 +74,16 @@ def test_python_reduce_associative_chunks(pairs, pairs_rows):
     assert got == python_fold(pairs_rows, min)
 
 
+def test_python_reduce_commutative_combines_map_side(pairs, pairs_rows):
+    got = as_dict(callables.python_reduce(pairs, "key", "value", max, ["seq", "pair_id"], "bigint", commutative=True))
+    assert got == python_fold(pairs_rows, max)
+    plan = callables.python_reduce(pairs, "key", "value", max, ["seq"], "bigint", commutative=True)
+    text = plan._jdf.queryExecution().executedPlan().toString()
+    # Root first: the merging fold, then the shuffle, then the map-side combine.
+    assert text.count("MapInArrow") == 2
+    assert text.index("MapInArrow") < text.index("Exchange") < text.rindex("MapInArrow")
+
+
 def test_column_fold_matches(pairs, pairs_rows):
     def fn(a, b):
         return F.pmod(a * 31 + b, F.lit(1_000_003))
