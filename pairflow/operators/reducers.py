@@ -265,6 +265,7 @@ def affine_fold_by_key(
     fold: AffineModFold,
     chunk_column: str | None = None,
     chunk_width: int = 1 << 16,
+    fan_in: int = 1024,
 ) -> DataFrame:
     """Ordered left fold of ``fold`` per key, without gathering any key.
 
@@ -295,16 +296,24 @@ def affine_fold_by_key(
         F.max("l").alias("l"),
         F.min("v").alias("only"),
     )
-    later = Window.partitionBy("key").orderBy(F.col("chunk").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    placed = chunks.select(
-        "key", "h", "l", "only",
-        F.coalesce(F.sum("l").over(later), F.lit(0)).alias("after"),
-    )
-    combined = placed.groupBy("key").agg(
-        F.pmod(F.sum(F.pmod(F.col("h") * fold.power(F.col("after")), F.lit(q))), F.lit(q)).alias("h"),
-        F.sum("l").alias("n"),
-        F.min("only").alias("only"),
-    )
+    # Chunks combine in two levels: within groups of ``fan_in`` consecutive
+    # chunks, then across groups, so no window holds more than fan_in rows
+    # of a key per group, nor more than one row per group per key.
+    def combine(parts: DataFrame, group: list[str], position: str) -> DataFrame:
+        later = Window.partitionBy(*group).orderBy(F.col(position).desc()).rowsBetween(Window.unboundedPreceding, -1)
+        placed = parts.select(
+            *group, "h", "l", "only",
+            F.coalesce(F.sum("l").over(later), F.lit(0)).alias("after"),
+        )
+        return placed.groupBy(*group).agg(
+            F.pmod(F.sum(F.pmod(F.col("h") * fold.power(F.col("after")), F.lit(q))), F.lit(q)).alias("h"),
+            F.sum("l").alias("l"),
+            F.min("only").alias("only"),
+        )
+
+    grouped = chunks.withColumn("group", F.floor(F.col("chunk") / F.lit(fan_in)).cast("bigint"))
+    per_group = combine(grouped, ["key", "group"], "chunk")
+    combined = combine(per_group, ["key"], "group").withColumnRenamed("l", "n")
     return combined.select("key", F.when(F.col("n") == 1, F.col("only")).otherwise(F.col("h")).alias("value"))
 
 

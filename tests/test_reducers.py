@@ -47,10 +47,11 @@ def as_dict(df):
     return {r["key"]: r["value"] for r in df.collect()}
 
 
-@pytest.mark.parametrize("width", [1, 37, 1 << 16])
-def test_affine_fold_matches_sequential_fold(pairs, pairs_rows, width):
+@pytest.mark.parametrize("width,fan_in", [(1, 3), (37, 2), (37, 1024), (1 << 16, 1024)])
+def test_affine_fold_matches_sequential_fold(pairs, pairs_rows, width, fan_in):
     fold = AffineModFold(31, 1_000_003)
-    got = as_dict(reducers.affine_fold_by_key(pairs, "key", "value", ["seq", "pair_id"], fold, chunk_width=width))
+    got = as_dict(reducers.affine_fold_by_key(pairs, "key", "value", ["seq", "pair_id"], fold,
+                                              chunk_width=width, fan_in=fan_in))
     assert got == python_fold(pairs_rows, fold)
 
 
