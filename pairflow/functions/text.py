@@ -46,13 +46,3 @@ def terms(col: Column | str, sep: str = " ") -> Column:
     """Pieces of a string split at every ``sep``, empty pieces dropped."""
     parts = F.split(_c(col), sep, -1)
     return F.filter(parts, lambda p: p != F.lit(""))
-
-
-def decimal_digits(col: Column | str) -> Column:
-    """Decimal form of an integer without sign: -120 gives '120'."""
-    return F.translate(_c(col).cast("bigint").cast("string"), "-", "")
-
-
-def occurrences(text: Column, char: str) -> Column:
-    """How often a single character occurs in ``text``."""
-    return F.length(text) - F.length(F.replace(text, F.lit(char), F.lit("")))

@@ -14,7 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pairflow.sources.tables import read_declared, read_table, schema_of, table_path
+from pairflow.sources.tables import read_declared, schema_of, table_path
 from pairflow.storage import job_dir, run_key
 
 

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pairflow.functions.text import first_char, terms
 from pairflow.operators import callables, mapping, reducers, sketches
 from pairflow.operators.frequency import count_by, extremes
 from pairflow.operators.reducers import AffineModFold

@@ -40,7 +40,7 @@ def entry_digit_extremes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return frequency.digit_extremes(read_table(spark, tables_dir, "orders"), "o_orderkey")
 
 
-ORDER_KEY_DIGITS = "SELECT unnest(string_split(o_orderkey::VARCHAR, '')) AS d FROM orders WHERE o_orderkey IS NOT NULL"
+ORDER_KEY_DIGITS = "SELECT unnest(string_split(replace(o_orderkey::VARCHAR, '-', ''), '')) AS d FROM orders WHERE o_orderkey IS NOT NULL"
 
 ENTRY_DIGIT_EXTREMES_SQL = f"""
 WITH f AS (SELECT d AS item, count(*) AS freq FROM ({ORDER_KEY_DIGITS}) GROUP BY d)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from pairflow.functions.text import first_char, last_char
 from pairflow.operators import frequency, mapping, reducers
-from pairflow.plans.results import read_results, results_path, write_results
+from pairflow.plans.results import results_path, write_results
 from pairflow.sources.tables import read_table
 
 

@@ -1,7 +1,5 @@
 """Sources, partitioning, and the shape of the physical plans."""
 
-import os
-
 import pytest
 from pyspark.sql import functions as F
 

@@ -31,11 +31,17 @@ def arrivals(spark, data_root, tmp_path_factory):
 
 
 def _deliver(arrivals_dir, into, upto):
+    """Copy the first ``upto`` files, with increasing modification times.
+
+    A file stream takes new files oldest first, so the times fix the arrival order.
+    """
     os.makedirs(into, exist_ok=True)
-    for name in sorted(os.listdir(arrivals_dir))[:upto]:
+    base = 1_700_000_000
+    for i, name in enumerate(sorted(os.listdir(arrivals_dir))[:upto]):
         target = os.path.join(into, name)
         if not os.path.exists(target):
             shutil.copy(os.path.join(arrivals_dir, name), target)
+            os.utime(target, (base + 10 * i, base + 10 * i))
 
 
 def _run_in_two_goes(spark, job, arrivals, tmp_path):
@@ -71,6 +77,7 @@ def test_dedup_totals_survive_restart_and_reapplied_batches(spark, arrivals, tmp
     # The first batch is delivered again under a new name: totals must not move.
     first = sorted(os.listdir(inbox))[0]
     shutil.copy(os.path.join(inbox, first), os.path.join(inbox, "again-" + first))
+    os.utime(os.path.join(inbox, "again-" + first), (1_800_000_000, 1_800_000_000))
     again = keyed.dedup_sum_job(spark, inbox, sink, ckpt, max_files_per_trigger=1)
     assert not differences(again, con, keyed.KEY_TOTALS_SQL)
 
