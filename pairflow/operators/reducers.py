@@ -118,9 +118,10 @@ def difference_by_key(df: DataFrame, key: Column, value: str) -> DataFrame:
 
 def _with_chunks(df: DataFrame, order: str, counts: Sequence[int]) -> DataFrame:
     """Add (c, chunk) rows: chunk = floor((o - lo) * c / (hi - lo + 1)) for each c."""
-    bounds = df.agg(F.min(order).alias("lo"), F.max(order).alias("hi"))
-    # bounds is one row, so broadcasting it is always safe.
-    with_bounds = df.crossJoin(F.broadcast(bounds))
+    bounds = df.agg(F.struct(F.min(order).alias("lo"), F.max(order).alias("hi")).alias("b"))
+    # A scalar subquery: computed once, then read by every row as a constant.
+    range_of = bounds.scalar()
+    with_bounds = df.select("*", range_of["lo"].alias("lo"), range_of["hi"].alias("hi"))
     per_c = [
         F.struct(F.lit(c).alias("c"), chunk_index(order, "lo", "hi", c).alias("chunk"))
         for c in counts

@@ -60,9 +60,9 @@ def heavy_hitters(df: DataFrame, key: str, share: float = 0.01, counters: int =
     )
     merged = partial.where(F.col("key").isNotNull()).groupBy("key").agg(F.sum("c").alias("c"))
     # A row count needs no columns: on Parquet it reads file metadata only.
-    total = df.agg(F.count(F.lit(1)).alias("n"))
-    # total is a one-row aggregate.
-    with_n = merged.crossJoin(F.broadcast(total))
+    # As a scalar subquery it is computed once and read as a constant.
+    total = df.agg(F.count(F.lit(1)).alias("n")).scalar()
+    with_n = merged.withColumn("n", total)
     slack = F.col("n") / F.lit(k + 1)
     reported = with_n.where(F.col("c") >= F.lit(share) * F.col("n") - slack)
     return reported.select("key", F.round(F.col("c") + slack / 2).cast("bigint").alias("est_freq"))

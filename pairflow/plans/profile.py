@@ -21,8 +21,8 @@ def profile(df: DataFrame, col: str) -> DataFrame:
     """Counts, exact sum and mean, digit extremes and letter extremes of ``col``.
 
     One scan computes counts, limb sums and the ten digit totals; a second
-    counts name blocks for the letters.  Both end in one-row aggregates, so
-    joining them is a broadcast of one row.
+    counts name blocks for the letters.  The letter extremes are one row,
+    read by the main aggregate as a scalar subquery.
     """
     per_row = frequency.with_digit_counts(df.select(F.col(col).cast("bigint").alias("v")), "v", ["v"])
     main = per_row.agg(
@@ -38,11 +38,12 @@ def profile(df: DataFrame, col: str) -> DataFrame:
         exact_mean(exact_sum_of("s"), F.col("n_values")).alias("mean"),
         *frequency.wide_extremes(names=digit_names),
     )
-    letters = frequency.letter_extremes(df, col, "plain").select(
-        F.col("most_item").alias("letter_most"), F.col("most_freq").alias("letter_most_freq"),
-        F.col("least_item").alias("letter_least"), F.col("least_freq").alias("letter_least_freq"),
+    letters = frequency.letter_extremes(df, col, "plain").select(F.struct("*").alias("e")).scalar()
+    return main.select(
+        "*",
+        letters["most_item"].alias("letter_most"), letters["most_freq"].alias("letter_most_freq"),
+        letters["least_item"].alias("letter_least"), letters["least_freq"].alias("letter_least_freq"),
     )
-    return main.crossJoin(F.broadcast(letters))
 
 
 def column_profile(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
