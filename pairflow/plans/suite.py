@@ -1,8 +1,9 @@
 """The question suite: every question of the library's key/value workload answered in one log.
 
 The log has one row per answer row: ``name`` says which question and
-``answer`` holds the row as JSON.  Table answers therefore stay distributed;
-no answer is gathered into one value.  The log is written to the results
+``answer`` holds the row as JSON; a question with an empty answer has one
+row with a null answer.  Table answers therefore stay distributed; no answer
+is gathered into one value.  The log is written to the results
 dataset under ``suite.<question>`` names.
 """
 
@@ -62,9 +63,12 @@ def run_suite(spark: SparkSession, answers: dict[str, DataFrame], path: str, pre
     """Write the answers to the results dataset at ``path`` under ``prefix.<question>``; return the log read back."""
     write_results(spark, {f"{prefix}.{name}": df for name, df in answers.items()}, path)
     names = [f"{prefix}.{name}" for name in answers]
-    logged = spark.read.parquet(path).where(F.col("name").isin(names) & F.col("payload").isNotNull())
+    stored = spark.read.parquet(path).where(F.col("name").isin(names))
     short = F.substring(F.col("name"), len(prefix) + 2, 1 << 16)
-    return logged.select(short.alias("name"), F.col("payload").alias("answer"))
+    rows = stored.where(F.col("payload").isNotNull()).select(short.alias("name"), F.col("payload").alias("answer"))
+    # A question whose answer has no rows is logged once with a null answer.
+    empty = stored.groupBy("name").agg(F.count("payload").alias("k")).where(F.col("k") == 0)
+    return rows.unionByName(empty.select(short.alias("name"), F.lit(None).cast("string").alias("answer")))
 
 
 def answer_suite(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:

@@ -95,8 +95,9 @@ def test_answer_suite_logs_every_question(spark, sf0001, tmp_path):
     names = {r["name"] for r in log.select("name").distinct().collect()}
     expected = {"last_characters", "mark_collisions", "row_count", "mean", "digit_extremes", "letter_extremes",
                 "difference_by_key", "chunked_reduce_2", "chunked_reduce_5", "chunked_reduce_10", "last_by_key"}
-    assert expected <= names
-    assert "empty_reduce" not in names  # an empty answer logs no rows
+    assert expected | {"empty_reduce"} <= names
+    empty = log.where("name = 'empty_reduce'").collect()
+    assert len(empty) == 1 and empty[0]["answer"] is None
     row_count = log.where("name = 'row_count'").first()["answer"]
     assert row_count == '{"n_rows":1500}'
 
