@@ -304,7 +304,8 @@ def sample_pairs(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFr
 
 # --- arrival quality ------------------------------------------------------------
 
-def lateness_profile(spark: SparkSession, tables_dir: str, chunk_width: int = 1 << 16) -> DataFrame:
+def lateness_profile(spark: SparkSession, tables_dir: str, chunk_width: int = 1 << 16,
+                     fan_in: int = 1024) -> DataFrame:
     """How late rows arrive: rows per whole hour behind the latest earlier arrival.
 
     A row's lateness is the greatest ``ts`` among rows with a smaller ``seq``
@@ -312,8 +313,8 @@ def lateness_profile(spark: SparkSession, tables_dir: str, chunk_width: int = 1
     rounded up to whole hours (0 for rows on time).  This is the allowance a
     streaming watermark needs.  The running maximum over arrival order is a
     prefix scan: rows are cut into ``chunk_width`` consecutive seq values, a
-    window gives the maximum within each chunk, and the chunk maxima (one row
-    per chunk) give the maximum of all earlier chunks.
+    window gives the maximum within each chunk, and the chunk maxima give the
+    maximum of all earlier chunks, combined in groups of ``fan_in`` chunks.
     """
     df = _pairs(spark, tables_dir).select("seq", "ts", F.floor(F.col("seq") / chunk_width).cast("bigint").alias("chunk"))
     epoch = F.unix_timestamp("ts")
@@ -321,9 +322,16 @@ def lateness_profile(spark: SparkSession, tables_dir: str, chunk_width: int = 1
     within = Window.partitionBy("chunk").orderBy("seq").rangeBetween(Window.unboundedPreceding, -1)
     local = timed.select("chunk", "t", F.max("t").over(within).alias("local_before"))
     chunk_max = timed.groupBy("chunk").agg(F.max("t").alias("chunk_max"))
-    earlier = Window.orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
-    # One row per chunk: a small table, whose single-partition window is cheap.
-    prefix = chunk_max.select("chunk", F.max("chunk_max").over(earlier).alias("chunks_before"))
+    # Earlier chunks in two levels: within groups of ``fan_in`` chunks, then
+    # across groups, so no window holds more than fan_in rows or one row per group.
+    grouped = chunk_max.withColumn("group", F.floor(F.col("chunk") / F.lit(fan_in)).cast("bigint"))
+    in_group = Window.partitionBy("group").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    group_max = grouped.groupBy("group").agg(F.max("chunk_max").alias("group_max"))
+    earlier_groups = Window.orderBy("group").rowsBetween(Window.unboundedPreceding, -1)
+    groups_before = group_max.select("group", F.max("group_max").over(earlier_groups).alias("groups_before"))
+    prefix = grouped.select("chunk", "group", F.max("chunk_max").over(in_group).alias("in_group_before")).join(
+        groups_before, "group"
+    ).select("chunk", F.greatest("in_group_before", "groups_before").alias("chunks_before"))
     joined = local.join(prefix, "chunk")
     before = F.greatest(F.col("local_before"), F.col("chunks_before"))
     late_seconds = F.when(before > F.col("t"), before - F.col("t")).otherwise(F.lit(0))

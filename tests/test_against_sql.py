@@ -85,9 +85,9 @@ def test_job_matches_sql(spark, data_root, tables, job, sql, ordered):
     assert not found, found
 
 
-@pytest.mark.parametrize("width", [1, 977])
-def test_lateness_with_many_chunks(spark, data_root, width):
+@pytest.mark.parametrize("width,fan_in", [(1, 7), (1, 1024), (977, 3)])
+def test_lateness_with_many_chunks(spark, data_root, width, fan_in):
     tables_dir = os.path.join(data_root, "sf0.01")
-    found = differences(pairs.lateness_profile(spark, tables_dir, chunk_width=width), duck(tables_dir),
-                        pairs.LATENESS_PROFILE_SQL)
+    found = differences(pairs.lateness_profile(spark, tables_dir, chunk_width=width, fan_in=fan_in),
+                        duck(tables_dir), pairs.LATENESS_PROFILE_SQL)
     assert not found, found
