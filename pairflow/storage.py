@@ -9,16 +9,26 @@ from __future__ import annotations
 
 import hashlib
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The session's ``spark.checkpoint.dir``; raises when it is unset."""
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    """The session's checkpoint folder (``spark.checkpoint.dir``).
+
+    On a cluster it must name a folder every executor reaches, and an unset
+    value raises.  A local-mode session (one machine) without it gets a fresh
+    folder of its own as the context's checkpoint folder, so later jobs reuse it.
+    """
+    context = spark.sparkContext
+    path = spark.conf.get("spark.checkpoint.dir", None) or context.getConf().get("spark.checkpoint.dir", None)
     if not path:
-        path = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+        path = context.getCheckpointDir()
+    if not path and context.master.startswith("local"):
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        path = context.getCheckpointDir()
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by the cluster"
