@@ -92,3 +92,12 @@ def chunk_index(order: str, lo: str, hi: str, chunks: int) -> Column:
         f"ELSE CAST((CAST({o} AS DECIMAL(38,0)) - CAST({low} AS DECIMAL(38,0))) * {chunks} "
         f"DIV (CAST({high} AS DECIMAL(38,0)) - CAST({low} AS DECIMAL(38,0)) + 1) AS BIGINT) END"
     )
+
+
+def literal_array(values: list[int]) -> Column:
+    """An array literal of integers, built in one SQL expression.
+
+    One ``F.lit`` per element would cost a round trip to the JVM each, which
+    adds seconds to building a plan with 1,000-entry lookup tables.
+    """
+    return F.expr("array(" + ", ".join(str(int(v)) for v in values) + ")")

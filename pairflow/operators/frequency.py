@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairflow.functions import spelling
+from pairflow.functions.exact import literal_array
 from pairflow.functions.text import DIGITS, characters, letters
 
 EXTREME_COLUMNS = ["most_item", "most_freq", "least_item", "least_freq"]
@@ -88,13 +89,16 @@ def _packed_counts(text: str) -> int:
 
 
 def _block_table(leading: bool) -> Column:
-    return F.array(*[F.lit(_packed_counts(str(b) if leading else f"{b:03d}")) for b in range(1000)])
+    return literal_array([_packed_counts(str(b) if leading else f"{b:03d}") for b in range(1000)])
 
 
-def _packed_digits(name: str) -> Column:
-    """All ten digit counts of integer column ``name``, packed in one long."""
+def _packed_digits(name: str, inner: Column, leading: Column) -> Column:
+    """All ten digit counts of integer column ``name``, packed in one long.
+
+    ``inner`` and ``leading`` are the two block tables, passed as column
+    references so each 1,000-entry literal appears once in the plan.
+    """
     n = f"`{name}`"
-    inner, leading = _block_table(False), _block_table(True)
     total = None
     for k in range(7):
         high = F.expr(f"abs({n}) div {10 ** (3 * k)}")
@@ -120,7 +124,9 @@ def with_digit_counts(df: DataFrame, name: str, keep: list[str] | None = None, p
     expression that is used more than once, so it is built once per row.
     """
     keep = list(keep or [])
-    packed = df.select(*keep, _packed_digits(name).alias("__packed"))
+    cols = list(dict.fromkeys([*keep, name]))
+    tables = df.select(*cols, _block_table(False).alias("__inner"), _block_table(True).alias("__leading"))
+    packed = tables.select(*keep, _packed_digits(name, F.col("__inner"), F.col("__leading")).alias("__packed"))
     mask = (1 << _FIELD_BITS) - 1
     return packed.select(*keep, *[
         F.shiftright("__packed", _FIELD_BITS * int(d)).bitwiseAND(F.lit(mask)).alias(f"{prefix}{d}")

@@ -27,7 +27,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pairflow.functions.exact import EXACT, chunk_index, exact_mean, exact_sum_of, exact_sum_parts
+from pairflow.functions.exact import EXACT, chunk_index, exact_mean, exact_sum_of, exact_sum_parts, literal_array
 
 
 def _c(col: Column | str) -> Column:
@@ -395,6 +395,11 @@ _BLOCK_SUMS = [_block_sum(b) for b in range(1000)]
 _BLOCK_PARITY = [sum(c != "0" for c in f"{b:03d}") % 2 for b in range(1000)]
 
 
+def _with_block_tables(df: DataFrame) -> DataFrame:
+    """Add the two block tables of ``_alternating_prefix`` as columns, once."""
+    return df.select("*", literal_array(_BLOCK_SUMS).alias("__sums"), literal_array(_BLOCK_PARITY).alias("__parity"))
+
+
 def _alternating_prefix(count: str) -> Column:
     """S(N) = sum over i in [0, N) of (-1)^(nonzero decimal digits of i), N in column ``count``.
 
@@ -403,9 +408,9 @@ def _alternating_prefix(count: str) -> Column:
     s(0) = 1 and s(t) = -1 otherwise, since the j free digits sum to (1 - 9)^j.
     Grouped by three-digit blocks this is sum_k (-1)^(p_k) * (-512)^k * U(B_k),
     with U a 1,000-entry table and p_k the nonzero digits of the blocks above.
+    The tables are read from columns added by ``_with_block_tables``.
     """
-    sums = F.array(*[F.lit(v) for v in _BLOCK_SUMS])
-    parity = F.array(*[F.lit(v) for v in _BLOCK_PARITY])
+    sums, parity = F.col("__sums"), F.col("__parity")
     n = f"`{count}`"
     blocks = [F.expr(f"({n} div {10 ** (3 * k)}) % 1000").cast("int") for k in range(7)]
     total = F.lit(0).cast("bigint")
@@ -460,7 +465,7 @@ def tree_difference(df: DataFrame, key: Column, value: str, buckets: int = 64) -
     placed = local.join(offsets, ["key", "bucket"]).select(
         "key", "v", "cnt", (F.col("offset") + F.col("local")).alias("start")
     )
-    placed = placed.withColumn("end", F.col("start") + F.col("cnt"))
+    placed = _with_block_tables(placed.withColumn("end", F.col("start") + F.col("cnt")))
     weight = _alternating_prefix("end") - _alternating_prefix("start")
     contribution = F.col("v").cast(EXACT) * weight.cast(EXACT)
     agg = placed.groupBy("key").agg(F.sum(contribution).alias("value"), F.sum("cnt").alias("n"))
