@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 SENT_ROWS = 1 << 20
 
 
-def small_side(rows: DataFrame) -> DataFrame:
-    """``rows`` (a few numbers each, already stored) marked for broadcast if there are at most ``SENT_ROWS``.
+def small_side(rows: DataFrame, most: int = SENT_ROWS) -> DataFrame:
+    """``rows`` (a few numbers each, already stored) marked for broadcast if there are at most ``most``.
 
-    That is about 16 MB; a larger table is joined by a shuffle.
+    By default that is about 16 MB; a larger table is joined by a shuffle.
     """
-    return F.broadcast(rows) if rows.count() <= SENT_ROWS else rows
+    return F.broadcast(rows) if rows.count() <= most else rows

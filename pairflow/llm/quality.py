@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pairflow.llm.joins import small_side
 from pairflow.sources.tables import read_table
 from pairflow.storage import shared_dir
 
@@ -24,6 +25,7 @@ STEPS = 3
 FLOORS = {"x0": 0.15, "x1": 0.4, "x2": 0.4, "x3": 0.5}
 # Rejected beyond this squared distance; of normally distributed documents about one in 80,000 lies there.
 FAR = 28.0
+SENT_GROUPS = 1 << 16  # estimates of up to so many groups (10 MB) are sent to the documents
 
 _GAP = r"[\x20\x09-\x0D]+"
 _AXES = list(FLOORS)
@@ -129,11 +131,12 @@ def group_estimates(rows: DataFrame) -> DataFrame:
     start = rows.groupBy("group").agg(*(quartiles(x) for x in _AXES)).select(
         "group", *(F.col(x)[1].alias(f"m{i}") for i, x in enumerate(_AXES)),
         *((F.pow((F.col(_AXES[i])[2] - F.col(_AXES[i])[0]) / 1.349, 2) if i == j else F.lit(0.0)).alias(f"c{i}_{j}") for i, j in _PAIRS))
-    groups = _whitened(start)
+    groups = small_side(_whitened(start).checkpoint(), SENT_GROUPS)
     for _ in range(STEPS):
         near = _distances(rows, groups)
-        core = near.groupBy("group").agg(F.percentile_approx("far", CORE, 1000).alias("core"))
-        groups = _whitened(moments(near.join(core, "group").where("far <= core"))).checkpoint()
+        core = near.groupBy("group").agg(F.percentile_approx("far", CORE, 1000).alias("core")).checkpoint()
+        core = near.join(small_side(core, SENT_GROUPS), "group").where("far <= core")
+        groups = small_side(_whitened(moments(core)).checkpoint(), SENT_GROUPS)
     return groups
 
 
