@@ -43,37 +43,26 @@ def exact_sum_of(name: str) -> Column:
     return total.cast(EXACT)
 
 
-def drop_parts(name: str) -> list[str]:
-    return [f"{name}__{i}" for i in range(3)]
-
-
 def exact_mean(total: Column, count: Column) -> Column:
-    """``total / count`` as a double, null when ``count`` is zero.
-
-    Below 2^53 both operands convert exactly, so the IEEE division rounds
-    once.  Above it we divide the integer quotient and the remainder
-    separately, which keeps the error within one unit in the last place.
-    """
-    t = total.cast(EXACT)
-    c = count.cast(EXACT)
-    small = F.abs(t) < F.lit(1 << 53).cast(EXACT)
-    quotient = F.floor(t / c).cast(EXACT)
-    remainder = t - quotient * c
-    large = quotient.cast("double") + remainder.cast("double") / c.cast("double")
-    mean = F.when(small, t.cast("double") / c.cast("double")).otherwise(large)
-    return F.when(count > 0, mean)
-
-
-def floor_div(a: Column, b: Column) -> Column:
-    """Exact ``floor(a / b)`` for integral decimals with ``b > 0``, as bigint.
+    """``total / count`` rounded once to the nearest double, null when ``count`` is zero.
 
-    Decimal division keeps only six fractional digits, so its floor can land
-    one too high; the correction steps make the quotient exact.
+    The total is scaled by a power of two so that its integer quotient has
+    about 60 bits.  A last bit says whether a remainder is left, so turning
+    the quotient into a double rounds as the exact fraction would, and taking
+    the power of two back out is exact.
     """
-    q = F.floor(a / b).cast(EXACT)
-    q = F.when(q * b > a, q - 1).otherwise(q)
-    q = F.when((q + 1) * b <= a, q + 1).otherwise(q)
-    return q.cast("bigint")
+    c = F.nullif(count, F.lit(0)).cast(EXACT)
+    size = F.abs(total.cast(EXACT))
+    log = F.floor(F.log2(F.greatest(size, F.lit(1).cast(EXACT)).cast("double") / c.cast("double")))
+    power = F.least(F.greatest(F.lit(60) - log, F.lit(0)), F.lit(120)).cast("int")
+    half = (power / 2).cast("int")
+    one, two = F.expr("1L"), F.expr("1L")
+    low, high = F.call_function("shiftleft", one, half), F.call_function("shiftleft", two, power - half)
+    scaled = size * low.cast(EXACT) * high.cast(EXACT)
+    rest = scaled % c
+    quotient = ((scaled - rest) / c).cast(EXACT) * 2 + F.when(rest > 0, F.lit(1)).otherwise(F.lit(0))
+    mean = quotient.cast("double") / 2 / low.cast("double") / high.cast("double")
+    return F.when(total < 0, -mean).otherwise(mean)
 
 
 def chunk_index(order: str, lo: str, hi: str, chunks: int) -> Column:

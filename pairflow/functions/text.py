@@ -11,7 +11,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 DIGITS = "0123456789"
-LETTERS_AZ = "abcdefghijklmnopqrstuvwxyz"
 # Any Unicode letter (general category L), any script.
 LETTER_PATTERN = r"\p{L}"
 # Any single code point, line breaks included.

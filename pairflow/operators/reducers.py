@@ -422,49 +422,34 @@ def _alternating_prefix(count: str) -> Column:
     return total
 
 
-def tree_difference(df: DataFrame, key: Column, value: str, buckets: int = 64) -> DataFrame:
+def tree_difference(df: DataFrame, key: Column, value: str, bits: int = 16) -> DataFrame:
     """Subtraction folded in runs of ten, level by level, until one value remains.
 
     The value at ascending position i ends up with sign (-1)^(nonzero digits
     of i): it keeps a plus only at levels where it heads its run.  Equal
     values are interchangeable, so we count each distinct value, find how many
-    smaller values precede it (a running sum inside value-range buckets plus
-    the totals of earlier buckets), and weight it by S(start + count) -
-    S(start).  The sort runs inside (key, bucket) groups, never per key.
+    smaller values precede it and weight it by S(start + count) - S(start).
+
+    Distinct values share a bucket when all but their lowest ``bits`` bits are
+    equal, buckets share a larger one by the next bits, and so on.  Running
+    counts inside each bucket add up to a value's start, and no task sorts
+    more than 2^bits rows of a bucket.
     """
-    live = df.where(F.col(value).isNotNull()).select(key.alias("key"), F.col(value).alias("v"))
-    distinct = live.groupBy("key", "v").agg(F.count(F.lit(1)).alias("cnt"))
-    probs = [i / buckets for i in range(1, buckets)]
-    bounds = distinct.groupBy("key").agg(F.percentile_approx("v", probs, 1000).alias("bounds"))
-    # Bucket b of a key covers [bound b-1, bound b): a range join of each value
-    # against the key's few bucket rows (broadcast by AQE when small).
-    ranges = bounds.select(F.col("key").alias("rkey"),
-                           F.posexplode(F.array_insert("bounds", 1, F.lit(None))).alias("bucket", "lower"))
-    ranges = ranges.select(
-        "rkey", "bucket", "lower",
-        F.lead("lower").over(Window.partitionBy("rkey").orderBy("bucket")).alias("upper"),
-    ).where(F.col("upper").isNull() | F.col("lower").isNull() | (F.col("upper") > F.col("lower")))
-    condition = (
-        F.col("key").eqNullSafe(F.col("rkey"))
-        & (F.col("lower").isNull() | (F.col("v") >= F.col("lower")))
-        & (F.col("upper").isNull() | (F.col("v") < F.col("upper")))
-    )
-    with_bucket = distinct.join(ranges, condition).select("key", "v", "cnt", "bucket")
-    # One window pass gives both the running count before each value and the
-    # bucket's total; totals are then grouped on the same partitioning.
-    bucket_part = Window.partitionBy("key", "bucket")
-    in_bucket = bucket_part.orderBy("v").rowsBetween(Window.unboundedPreceding, -1)
-    local = with_bucket.select(
-        "key", "bucket", "v", "cnt",
-        F.coalesce(F.sum("cnt").over(in_bucket), F.lit(0)).alias("local"),
-        F.sum("cnt").over(bucket_part).alias("bucket_rows"),
-    )
-    totals = local.groupBy("key", "bucket").agg(F.max("bucket_rows").alias("bucket_rows"))
-    before = Window.partitionBy("key").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("key", "bucket", F.coalesce(F.sum("bucket_rows").over(before), F.lit(0)).alias("offset"))
-    placed = local.join(offsets, ["key", "bucket"]).select(
-        "key", "v", "cnt", (F.col("offset") + F.col("local")).alias("start")
-    )
+    live = df.where(F.col(value).isNotNull()).select(key.alias("key"), F.col(value).cast("bigint").alias("v"))
+    levels = [live.groupBy("key", "v").agg(F.count(F.lit(1)).alias("cnt"))]
+    shifts = list(range(bits, 64, bits))
+    for _ in shifts:
+        levels.append(levels[-1].groupBy("key", F.shiftright("v", bits).alias("v")).agg(F.sum("cnt").alias("cnt")))
+    starts = None
+    for rows in reversed(levels):
+        parent = F.shiftright("v", bits) if starts is not None else F.lit(0).cast("bigint")
+        rows = rows.withColumn("parent", parent)
+        inside = Window.partitionBy("key", "parent").orderBy("v").rowsBetween(Window.unboundedPreceding, -1)
+        rows = rows.withColumn("start", F.coalesce(F.sum("cnt").over(inside), F.lit(0)))
+        if starts is not None:
+            rows = rows.join(starts, ["key", "parent"]).withColumn("start", F.col("start") + F.col("earlier"))
+        placed = rows.select("key", "v", "cnt", "start")
+        starts = placed.select("key", F.col("v").alias("parent"), F.col("start").alias("earlier"))
     placed = _with_block_tables(placed.withColumn("end", F.col("start") + F.col("cnt")))
     weight = _alternating_prefix("end") - _alternating_prefix("start")
     contribution = F.col("v").cast(EXACT) * weight.cast(EXACT)

@@ -16,12 +16,13 @@ def approx_distinct(df: DataFrame, col: str, rsd: float = 0.01) -> DataFrame:
 def approx_quantiles(df: DataFrame, col: str, probabilities: Sequence[float], accuracy: int = 10_000) -> DataFrame:
     """Values at the given ranks, rank error at most 1/accuracy: one row per q.
 
-    Spark's Greenwald-Khanna summary returns values that occur in the input.
+    Spark's Greenwald-Khanna summary returns values that occur in the input;
+    without any, every value is null.
     """
     probs = [float(p) for p in probabilities]
     agg = df.agg(F.percentile_approx(col, probs, accuracy).alias("values"))
-    qs = F.array(*[F.lit(p) for p in probs])
-    return agg.select(F.inline(F.arrays_zip(qs.alias("q"), F.col("values").alias("value"))))
+    rows = F.posexplode(F.array(*[F.lit(p) for p in probs])).alias("i", "q")
+    return agg.select("values", rows).select("q", F.get("values", F.col("i")).alias("value"))
 
 
 def heavy_hitters(df: DataFrame, key: str, share: float = 0.01, counters: int = 2000) -> DataFrame:
@@ -69,5 +70,10 @@ def heavy_hitters(df: DataFrame, key: str, share: float = 0.01, counters: int =
 
 
 def bernoulli_sample(df: DataFrame, fraction: float, seed: int) -> DataFrame:
-    """Each row kept independently with probability ``fraction``, reproducibly for a seed."""
-    return df.sample(withReplacement=False, fraction=fraction, seed=seed)
+    """Each stored row kept independently with probability ``fraction``.
+
+    ``df`` is read from files.  The draw hashes the row's file name, its place
+    in the file and the seed, so it doesn't depend on how files are split.
+    """
+    place = F.xxhash64(F.col("_metadata.file_name"), F.col("_metadata.row_index"), F.lit(seed))
+    return df.where(F.pmod(place, F.lit(1 << 40)) < int(fraction * (1 << 40)))

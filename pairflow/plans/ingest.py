@@ -15,15 +15,19 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pairflow.sources.tables import read_declared, schema_of, table_path
-from pairflow.storage import job_dir, run_key
+from pairflow.storage import job_dir, path_exists, run_key
 
 
 def _write(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").partitionBy("outcome").parquet(path)
 
 
-def _read(spark: SparkSession, path: str, outcome: str, schema) -> DataFrame:
-    return spark.read.schema(schema).parquet(os.path.join(path, f"outcome={outcome}"))
+def read_outcome(spark: SparkSession, path: str, outcome: str, schema) -> DataFrame:
+    """The 'clean' or 'quarantine' rows at ``path``; an outcome that no row had is an empty table."""
+    folder = os.path.join(path, f"outcome={outcome}")
+    if not path_exists(spark, folder):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(folder)
 
 
 def split_conflicts(df: DataFrame, id_col: str) -> DataFrame:
@@ -50,7 +54,7 @@ def ingest_pairs_table(spark: SparkSession, source: str, path: str) -> DataFrame
     schema = schema_of("kv_pairs")
     raw = read_declared(spark, source, schema)
     _write(split_conflicts(raw, "pair_id"), path)
-    return _read(spark, path, "clean", schema)
+    return read_outcome(spark, path, "clean", schema)
 
 
 def ingest_pairs(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
@@ -85,8 +89,7 @@ def ingest_runs(spark: SparkSession, tables_dir: str, path: str | None = None) -
         F.when(ok, F.lit("clean")).otherwise(F.lit("quarantine")).alias("outcome"),
     )
     _write(out, path)
-    clean = spark.read.parquet(os.path.join(path, "outcome=clean"))
-    return clean.select(*[c.split(" ")[0] for c in CLEAN_RUNS_SCHEMA.split(", ")])
+    return read_outcome(spark, path, "clean", CLEAN_RUNS_SCHEMA)
 
 
 INGEST_RUNS_SQL = """

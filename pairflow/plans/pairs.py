@@ -317,7 +317,8 @@ def lateness_profile(spark: SparkSession, tables_dir: str, chunk_width: int = 1
     maximum of all earlier chunks, combined in groups of ``fan_in`` chunks.
     """
     df = _pairs(spark, tables_dir).select("seq", "ts", F.floor(F.col("seq") / chunk_width).cast("bigint").alias("chunk"))
-    epoch = F.unix_timestamp("ts")
+    second = F.extract(F.lit("SECOND"), F.col("ts"))
+    epoch = F.unix_timestamp("ts") * 1_000_000 + ((second - F.floor(second)) * 1_000_000).cast("bigint")
     timed = df.withColumn("t", epoch)
     within = Window.partitionBy("chunk").orderBy("seq").rangeBetween(Window.unboundedPreceding, -1)
     local = timed.select("chunk", "t", F.max("t").over(within).alias("local_before"))
@@ -334,8 +335,8 @@ def lateness_profile(spark: SparkSession, tables_dir: str, chunk_width: int = 1
     ).select("chunk", F.greatest("in_group_before", "groups_before").alias("chunks_before"))
     joined = local.join(prefix, "chunk")
     before = F.greatest(F.col("local_before"), F.col("chunks_before"))
-    late_seconds = F.when(before > F.col("t"), before - F.col("t")).otherwise(F.lit(0))
-    hours = F.ceil(late_seconds / 3600).cast("int")
+    late = F.when(before > F.col("t"), before - F.col("t")).otherwise(F.lit(0))
+    hours = F.ceil(late / 3_600_000_000).cast("int")
     return joined.groupBy(hours.alias("late_hours")).agg(F.count(F.lit(1)).alias("n_rows"))
 
 

@@ -9,22 +9,9 @@ from pairflow.operators import frequency
 from pairflow.sources.tables import read_table
 
 
-def spread_for_cpu(df: DataFrame) -> DataFrame:
-    """Round-robin the rows when the scan yields fewer tasks than the cluster has cores.
-
-    A large table arrives in many file splits and is left alone; a table
-    stored as a single row group would otherwise feed a CPU-heavy step from
-    one task.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def document_letter_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Letters of any script per document language: (lang, item, freq)."""
-    docs = spread_for_cpu(read_table(spark, tables_dir, "documents").select("lang", "text"))
+    docs = read_table(spark, tables_dir, "documents").select("lang", "text")
     return frequency.letter_frequencies(docs, "text", ["lang"])
 
 

@@ -18,6 +18,7 @@ from pairflow.functions.text import first_char, last_char
 from pairflow.operators import frequency, mapping, reducers
 from pairflow.plans.results import results_path, write_results
 from pairflow.sources.tables import read_table
+from pairflow.storage import shared_dir
 
 
 def questions(numbers: DataFrame, words: DataFrame, records: DataFrame, col: str = "n",
@@ -32,7 +33,7 @@ def questions(numbers: DataFrame, words: DataFrame, records: DataFrame, col: str
     present = words.where(F.col("word").isNotNull() & (F.col("word") != ""))
     keyed = mapping.key_by(present, first_char("word"), "word")
     answers = {
-        "last_characters": mapping.rekey(keyed, F.lit(1).cast("bigint"), last_char("value")).distinct(),
+        "last_characters": mapping.rekey(keyed, F.lit(1).cast("bigint"), last_char("value")),
         "mark_collisions": reducers.mark_collisions(keyed),
         "row_count": reducers.row_count(numbers),
         "mean": reducers.global_mean(numbers, col),
@@ -41,7 +42,9 @@ def questions(numbers: DataFrame, words: DataFrame, records: DataFrame, col: str
         "empty_reduce": reducers.empty_reduce(numbers.select(F.col(col).cast("string").alias("key"))),
         "difference_by_key": reducers.difference_by_key(numbers, mod3, col),
     }
-    chunked = reducers.chunked_difference(numbers, mod3, col, [2, 5, 10])
+    # A few rows, stored once and read for three answers.
+    shared_dir(numbers.sparkSession)
+    chunked = reducers.chunked_difference(numbers, mod3, col, [2, 5, 10]).checkpoint()
     for c in (2, 5, 10):
         answers[f"chunked_reduce_{c}"] = chunked.where(F.col("c") == c).drop("c")
     ordered = records.where(F.col("value").isNotNull() & F.col("ord").isNotNull())
@@ -73,9 +76,7 @@ def run_suite(spark: SparkSession, answers: dict[str, DataFrame], path: str, pre
 
 def answer_suite(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
     """The suite over numbers.n, word_list and nested_records, logged and read back."""
+    numbers = read_table(spark, tables_dir, "numbers")
     answers = questions(
-        read_table(spark, tables_dir, "numbers"),
-        read_table(spark, tables_dir, "word_list"),
-        read_table(spark, tables_dir, "nested_records"),
-    )
+        numbers, read_table(spark, tables_dir, "word_list"), read_table(spark, tables_dir, "nested_records"), large=numbers)
     return run_suite(spark, answers, path or results_path(spark, tables_dir))

@@ -57,9 +57,9 @@ KEY_BY_SQL = "SELECT word_id, left(word, 1) AS key, word AS value FROM word_list
 
 def rekey(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every present word re-keyed to (1, last character), sorted."""
-    keyed = mapping.key_by(_present(spark, tables_dir), first_char("word"), "word")
-    pairs = mapping.rekey(keyed, F.lit(1).cast("bigint"), last_char("value"))
-    return mapping.sort_pairs(pairs)
+    words = _present(spark, tables_dir).select(F.lit(1).cast("bigint").alias("key"), last_char("word").alias("value"), "word_id")
+    # The row id breaks ties, so that the rows of one frequent character are sorted in many tasks.
+    return words.orderBy("key", "value", "word_id").drop("word_id")
 
 
 REKEY_SQL = "SELECT 1::BIGINT AS key, right(word, 1) AS value FROM word_list WHERE word <> '' ORDER BY key, value"

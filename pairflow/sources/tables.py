@@ -48,12 +48,12 @@ def read_declared(spark: SparkSession, path: str, schema: StructType | str) -> D
     """Read Parquet at ``path`` with a declared schema, failing on any mismatch.
 
     The stored schema comes from the file footers (no data is read), and each
-    declared column must be present with exactly the declared type.
+    declared column must be present with exactly the declared type, and no other.
     """
     declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     stored = spark.read.parquet(path).schema
     stored_types = {f.name: f.dataType for f in stored.fields}
-    problems = []
+    problems = [f"undeclared column {name}" for name in stored_types if name not in declared.fieldNames()]
     for field in declared.fields:
         if field.name not in stored_types:
             problems.append(f"missing column {field.name}")

@@ -67,3 +67,17 @@ def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a single file (not a folder), on any file system Spark can reach."""
     fs, hpath = _hadoop_path(spark, path)
     return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isFile())
+
+
+def stored_files(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """Data files at ``path`` (a file or a folder) as (name, bytes, modification time), by name."""
+    fs, hpath = _hadoop_path(spark, path)
+    found = fs.listStatus(hpath) if fs.exists(hpath) else []
+    files = [(f.getPath().getName(), f.getLen(), f.getModificationTime()) for f in found if f.isFile()]
+    return sorted(f for f in files if not f[0].startswith(("_", ".")))
+
+
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in ``path``; none if it doesn't exist."""
+    fs, hpath = _hadoop_path(spark, path)
+    return sorted(f.getPath().getName() for f in (fs.listStatus(hpath) if fs.exists(hpath) else []) if f.isDirectory())

@@ -16,16 +16,16 @@ partition.
 
 from __future__ import annotations
 
-import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairflow.sources.tables import SCHEMAS, table_path
-from pairflow.storage import job_dir, path_exists
+from pairflow.storage import job_dir, path_exists, run_key
 from pairflow.streaming.runner import (
-    event_time, file_stream, latest_rows, run_until_caught_up, sink_rows, to_wall_clock,
+    batch_writer, check_arrival_order, current_rows, event_time, file_stream, merge_writer, run_folder,
+    run_until_caught_up, sink_rows, to_wall_clock,
 )
 
 PAIRS = SCHEMAS["kv_pairs"]
@@ -91,13 +91,12 @@ def hourly_distinct_counts(pairs: DataFrame, lateness: str = LATENESS) -> DataFr
 
 # Bumped whenever a job's state layout changes, so a new layout never
 # resumes from a checkpoint written by an older one.
-STATE_VERSION = "1"
+STATE_VERSION = "2"
 
 
 def _folders(spark: SparkSession, job: str, source: str) -> tuple[str, str]:
-    """Sink and checkpoint folders for ``job`` over ``source``; reruns resume there."""
-    run = hashlib.sha1(f"{STATE_VERSION}:{source}".encode()).hexdigest()[:16]
-    base = job_dir(spark, job, run=run)
+    """Sink and checkpoint folders for ``job`` over ``source``; reruns resume there while the files read are unchanged."""
+    base = run_folder(spark, job_dir(spark, job, run=run_key(STATE_VERSION, source)), source)
     return os.path.join(base, "sink"), os.path.join(base, "checkpoint")
 
 
@@ -108,22 +107,22 @@ def _pairs_stream(spark: SparkSession, source: str, max_files_per_trigger: int |
 def count_job(spark: SparkSession, source: str, sink: str, checkpoint: str,
               max_files_per_trigger: int | None = None) -> DataFrame:
     run_until_caught_up(running_counts(_pairs_stream(spark, source, max_files_per_trigger)),
-                        "update", sink, checkpoint)
-    return latest_rows(spark, sink, ["key"], "key string, freq bigint")
+                        "update", merge_writer(sink, ["key"]), checkpoint)
+    return current_rows(spark, sink, "key string, freq bigint")
 
 
 def dedup_sum_job(spark: SparkSession, source: str, sink: str, checkpoint: str,
                   max_files_per_trigger: int | None = None) -> DataFrame:
     run_until_caught_up(distinct_pair_totals(_pairs_stream(spark, source, max_files_per_trigger)),
-                        "update", sink, checkpoint)
-    return latest_rows(spark, sink, ["key"], "key string, n_pairs bigint, value_sum decimal(38,0), last_seq bigint")
+                        "update", merge_writer(sink, ["key"]), checkpoint)
+    return current_rows(spark, sink, "key string, n_pairs bigint, value_sum decimal(38,0), last_seq bigint")
 
 
 def latest_word_job(spark: SparkSession, source: str, sink: str, checkpoint: str,
                     max_files_per_trigger: int | None = None) -> DataFrame:
     run_until_caught_up(latest_words(_pairs_stream(spark, source, max_files_per_trigger)),
-                        "update", sink, checkpoint)
-    return latest_rows(spark, sink, ["key"], "key string, word string, ts timestamp_ntz")
+                        "update", merge_writer(sink, ["key"]), checkpoint)
+    return current_rows(spark, sink, "key string, word string, ts timestamp_ntz")
 
 
 WINDOW_SCHEMA = "key string, window_start timestamp_ntz, window_end timestamp_ntz, n_pairs bigint"
@@ -138,8 +137,9 @@ def window_count_job(spark: SparkSession, source: str, sink: str, checkpoint: st
     from the checkpoint's state (Spark's ``statestore`` data source), so the
     result covers every window without waiting for more data.
     """
+    check_arrival_order(spark, source)
     run_until_caught_up(hourly_distinct_counts(_pairs_stream(spark, source, max_files_per_trigger)),
-                        "append", sink, checkpoint)
+                        "append", batch_writer(sink), checkpoint)
     closed = sink_rows(spark, sink, WINDOW_SCHEMA).select("key", "window_start", "window_end", "n_pairs")
     if not path_exists(spark, os.path.join(checkpoint, "state")):
         return closed

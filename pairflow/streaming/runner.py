@@ -1,29 +1,36 @@
 """Sources, sinks and the run loop shared by the streaming jobs.
 
-Sinks are Parquet tables written by ``foreachBatch``: each micro-batch lands
-in its own ``batch_id=N`` partition with dynamic partition overwrite, so a
-batch replayed after a failure replaces its own earlier attempt and the sink
-is exactly-once together with the checkpoint.  A keyed sink in update mode
-holds every version of a key's row; ``latest_rows`` reads the newest one.
+Sinks are Parquet tables written by ``foreachBatch``, exactly-once together
+with the checkpoint.  Rows that are final when emitted land in a ``batch_id=N``
+partition of their batch.  Keyed rows that later batches revise are merged into
+one table with a row per key: batch N writes version N from the version before
+it, so a replayed batch replaces its own attempt and readers never see half a table.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from pairflow.storage import is_file, path_exists
+from pairflow.storage import is_file, path_exists, stored_files, subfolders
 
 # An instant for a timestamp_ntz read as UTC wall-clock time, whatever the
 # session time zone; watermarks and windows need an instant.
 EPOCH_NTZ = "1970-01-01 00:00:00"
 
 
+# Files of one micro-batch; with files of 128 MB about 4 GB.
+MAX_FILES = 32
+
+
 def event_time(ts: str = "ts") -> Column:
     """The stored wall-clock ``ts`` as an instant (UTC), second precision."""
     return F.timestamp_seconds(F.unix_timestamp(F.col(ts)))
@@ -42,9 +49,7 @@ def file_stream(spark: SparkSession, path: str, schema: StructType | str,
 
     A single file is read through a glob that matches only it.
     """
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger or MAX_FILES)
     if is_file(spark, path):
         folder, name = os.path.split(path)
         reader = reader.option("basePath", folder)
@@ -61,10 +66,70 @@ def batch_writer(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def run_until_caught_up(stream: DataFrame, output_mode: str, sink: str, checkpoint: str) -> StreamingQuery:
+def _version(name: str) -> int:
+    return int(name.removeprefix("version="))
+
+
+def merge_writer(path: str, keys: Sequence[str]) -> Callable[[DataFrame, int], None]:
+    """foreachBatch function that keeps one current row per key of ``keys`` in a versioned table."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        older = [v for v in map(_version, subfolders(spark, path)) if v < batch_id]
+        changed = os.path.join(f"{path}-changes", f"batch={batch_id}")
+        batch.write.mode("overwrite").parquet(changed)  # the stream's plan runs once, not per use
+        merged = current = spark.read.schema(batch.schema).parquet(changed)
+        if older:
+            before = spark.read.schema(batch.schema).parquet(os.path.join(path, f"version={max(older)}"))
+            same = reduce(and_, (before[k].eqNullSafe(current[k]) for k in keys))
+            merged = before.join(current, same, "left_anti").unionByName(current)
+        merged.write.mode("overwrite").parquet(os.path.join(path, f"version={batch_id}"))
+    return write
+
+
+def current_rows(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """The newest version of a merged table; no rows with ``schema`` before the first batch."""
+    versions = subfolders(spark, path)
+    if not versions:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(os.path.join(path, f"version={max(map(_version, versions))}"))
+
+
+def run_folder(spark: SparkSession, base: str, source: str) -> str:
+    """The folder below ``base`` in which to process the files at ``source``.
+
+    The last run's folder is resumed while every file it was given is still
+    there unchanged; after a replaced or removed file a new run starts afresh.
+    """
+    files = stored_files(spark, source)
+    runs = subfolders(spark, base)
+    last = runs[-1] if runs else "run-000000"
+    listing = os.path.join(base, last, "files")
+    schema = "name string, bytes bigint, changed bigint"
+    known = {tuple(r) for f in subfolders(spark, listing) for r in spark.read.schema(schema).parquet(os.path.join(listing, f)).collect()}
+    if not known <= set(files):
+        last = f"run-{int(last.removeprefix('run-')) + 1:06d}"
+        known = set()
+    if new := [f for f in files if f not in known]:
+        spark.createDataFrame(new, schema).coalesce(1).write.parquet(os.path.join(base, last, "files", uuid.uuid4().hex))
+    return os.path.join(base, last)
+
+
+def check_arrival_order(spark: SparkSession, source: str) -> None:
+    """Raise if files, in the order of their names, have decreasing modification times.
+
+    A file stream reads the oldest first; with another stored order the
+    watermark would pass rows that have yet to be read.
+    """
+    times = [changed for _, _, changed in stored_files(spark, source)]
+    if times != sorted(times):
+        raise ValueError(f"{source}: files were not modified in the order of their names")
+
+
+def run_until_caught_up(stream: DataFrame, output_mode: str, write: Callable[[DataFrame, int], None],
+                        checkpoint: str) -> StreamingQuery:
     """Process everything available now, then stop; resumes from ``checkpoint``."""
     query = (stream.writeStream.outputMode(output_mode)
-             .foreachBatch(batch_writer(sink))
+             .foreachBatch(write)
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True)
              .start())
@@ -79,15 +144,3 @@ def sink_rows(spark: SparkSession, sink: str, schema: StructType | str) -> DataF
         return spark.createDataFrame([], schema)
     return spark.read.parquet(sink)
 
-
-def latest_rows(spark: SparkSession, sink: str, keys: Sequence[str], schema: StructType | str) -> DataFrame:
-    """The newest row per key of an update-mode sink."""
-    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    rows = sink_rows(spark, sink, schema)
-    if "batch_id" not in rows.columns:
-        return rows
-    values = [f.name for f in schema.fields if f.name not in keys]
-    latest = rows.groupBy(*keys).agg(
-        F.max_by(F.struct(*values), F.col("batch_id")).alias("r")
-    )
-    return latest.select(*keys, *[F.col("r").getField(v).alias(v) for v in values])

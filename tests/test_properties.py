@@ -13,24 +13,19 @@ LONGS = st.integers(min_value=-(2 ** 63), max_value=2 ** 63 - 1)
 SETTINGS = settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
 
 
-def _plain_name(n):
-    """Plain-style English name, written independently of the Column expression."""
-    units, tens = spelling.UNITS, spelling.TENS
-
-    def below_thousand(x):
-        if x < 20:
-            return units[x]
-        if x < 100:
-            return tens[x // 10] + ("" if x % 10 == 0 else "-" + units[x % 10])
-        rest = x % 100
-        return units[x // 100] + " hundred" + ("" if rest == 0 else " " + below_thousand(rest))
-
-    if n is None or n < 0 or n > 999_999:
+TEN = ["zero", "one", "two", "three", "four", "five", "six", "seven", "eight", "nine"]
+TEENS = "ten eleven twelve thirteen fourteen fifteen sixteen seventeen eighteen nineteen".split()
+DECADES = "twenty thirty forty fifty sixty seventy eighty ninety".split()
+# Names of 0..99, then of 0..999, then of whole thousands: each table joins the one before.
+TWO_DIGITS = TEN + TEENS + [f"{d}-{u}".removesuffix("-zero") for d in DECADES for u in TEN]
+THREE_DIGITS = TWO_DIGITS + [f"{h} hundred {r}".removesuffix(" zero") for h in TEN[1:] for r in TWO_DIGITS]
+
+
+def expected_name(n):
+    """The documented name: thousands, then the rest; nothing outside 0..999,999."""
+    if n is None or not 0 <= n <= 999_999:
         return ""
-    if n < 1000:
-        return below_thousand(n)
-    head = below_thousand(n // 1000) + " thousand"
-    return head if n % 1000 == 0 else head + " " + below_thousand(n % 1000)
+    return f"{THREE_DIGITS[n // 1000]} thousand {THREE_DIGITS[n % 1000]}".removeprefix("zero thousand ").removesuffix(" zero") or "zero"
 
 
 @SETTINGS
@@ -51,11 +46,11 @@ def test_digit_counts(spark, values, parts):
 def test_plain_names_and_letters(spark, values):
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, n bigint")
     names = {r["i"]: r["w"] for r in df.select("i", spelling.spell("n").alias("w")).collect()}
-    assert names == {i: _plain_name(v) for i, v in enumerate(values)}
+    assert names == {i: expected_name(v) for i, v in enumerate(values)}
     letters = {r["item"]: r["freq"] for r in frequency.spelled_letter_frequencies(df, "n").collect()}
     expected = {}
     for v in values:
-        for c in _plain_name(v):
+        for c in expected_name(v):
             if c.isalpha():
                 expected[c] = expected.get(c, 0) + 1
     assert letters == expected

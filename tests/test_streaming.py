@@ -109,3 +109,44 @@ def test_window_counts_within_lateness_bounds(spark, arrivals, tmp_path):
         assert w in got and got[w][0] >= len(pids), w
     for w, (n, end) in got.items():
         assert n <= len(full[w]) and end == w[1] + dt.timedelta(hours=1)
+
+
+def test_job_follows_its_input(spark, tmp_path):
+    """A replaced table starts afresh, an added file resumes, and the stored table has one row per key (made-up pairs)."""
+    tables = tmp_path / "tables"
+    folder = tables / "kv_pairs.parquet"
+    folder.mkdir(parents=True)
+
+    def put(name, keys, changed):
+        import pandas as pd
+        rows = pd.DataFrame({
+            "pair_id": range(changed, changed + len(keys)), "key": keys, "value": 1, "word": "w",
+            "seq": range(changed, changed + len(keys)), "ts": pd.Timestamp("2026-01-05")})
+        rows.astype({"pair_id": "int64", "value": "int64", "seq": "int64", "ts": "datetime64[us]"}).to_parquet(folder / name)
+        os.utime(folder / name, (1_700_000_000 + changed,) * 2)
+
+    def counts():
+        rows = keyed.streaming_count_by_key(spark, str(tables)).collect()
+        assert len(rows) == len({r["key"] for r in rows})
+        return {r["key"]: r["freq"] for r in rows}
+
+    put("a.parquet", ["x", "x", None], 100)
+    assert counts() == {"x": 2, None: 1}
+    put("b.parquet", ["x", "y"], 200)
+    assert counts() == {"x": 3, None: 1, "y": 1}
+    assert counts() == {"x": 3, None: 1, "y": 1}
+    put("a.parquet", ["z"], 150)
+    assert counts() == {"x": 1, "y": 1, "z": 1}
+    os.utime(folder / "a.parquet", (1_700_009_999,) * 2)
+    with pytest.raises(ValueError, match="order of their names"):
+        keyed.streaming_window_counts(spark, str(tables))
+
+
+def test_replayed_batch_replaces_its_own_version(spark, tmp_path):
+    from pairflow.streaming.runner import current_rows, merge_writer
+
+    schema, path = "key string, n int", str(tmp_path / "totals")
+    write = merge_writer(path, ["key"])
+    for batch_id, rows in [(0, [("a", 1), (None, 1)]), (1, [("a", 2)]), (1, [("a", 2)]), (2, [(None, 5), ("b", 1)])]:
+        write(spark.createDataFrame(rows, schema), batch_id)
+    assert sorted(map(tuple, current_rows(spark, path, schema).collect()), key=str) == [("a", 2), ("b", 1), (None, 5)]
