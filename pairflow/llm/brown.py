@@ -159,7 +159,9 @@ def exchange(pairs: np.ndarray, classes: int = CLASSES, sweeps: int = SWEEPS) ->
             corner = np.diag(joint)
             gain = rows.sum(axis=1) - np.diag(rows) + columns.sum(axis=0) - np.diag(columns)
             gain += _entropy(corner + out + into + own) - _entropy(corner)
-            for total, more in ((joint.sum(axis=1), out.sum() + own), (joint.sum(axis=0), into.sum() + own)):
+            # The other words' totals as first and second of a pair; those pairs that hold this unit are out of ``joint``.
+            firsts, seconds = joint.sum(axis=1) + into, joint.sum(axis=0) + out
+            for total, more in ((firsts, out.sum() + own), (seconds, into.sum() + own)):
                 gain -= _entropy(total + more) - _entropy(total)
             gain[0] = -np.inf
             b = int(np.argmax(gain)) if gain.max() > gain[a] + 1e-6 else a
