@@ -137,7 +137,7 @@ def test_tree_difference(spark, n):
     rows = [(v,) for v in values] + [(None,)]
     df = inline_table(spark, rows, "n bigint")
     got = {r["key"]: (int(r["value"]), r["levels"]) for r in
-           reducers.tree_difference(df, F.pmod("n", F.lit(3)), "n", buckets=7).collect()}
+           reducers.tree_difference(df, F.pmod("n", F.lit(3)), "n", bits=8).collect()}
     groups = {}
     for v in values:
         groups.setdefault(v % 3, []).append(v)
