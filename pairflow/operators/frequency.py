@@ -210,14 +210,16 @@ def block_letter_table(spark, style: str = "plain") -> DataFrame:
     return exploded.groupBy("code", "item").agg(F.count(F.lit(1)).alias("k"))
 
 
-def spelled_letter_frequencies(df: DataFrame, col: Column | str, style: str = "plain") -> DataFrame:
-    """Letters a..z in the English names of an integer column: (item, freq)."""
-    codes = df.select(F.explode(F.array(*spelling.blocks(col, style))).alias("code"))
-    per_code = codes.where(F.col("code").isNotNull()).groupBy("code").agg(F.count(F.lit(1)).alias("rows"))
+def spelled_letter_frequencies(df: DataFrame, col: Column | str, style: str = "plain",
+                               group_cols: list[str] | None = None) -> DataFrame:
+    """Letters a..z in the English names of an integer column: (item, freq), per group or overall."""
+    group_cols = group_cols or []
+    codes = df.select(*group_cols, F.explode(F.array(*spelling.blocks(col, style))).alias("code"))
+    per_code = codes.where(F.col("code").isNotNull()).groupBy(*group_cols, "code").agg(F.count(F.lit(1)).alias("rows"))
     table = block_letter_table(df.sparkSession, style)
-    # per_code has at most 3,000 rows by construction.
-    joined = table.join(F.broadcast(per_code), "code")
-    return joined.groupBy("item").agg(F.sum(F.col("rows") * F.col("k")).alias("freq"))
+    # Without groups per_code has at most 3,000 rows by construction; the letter table always stays below 80,000.
+    joined = per_code.join(F.broadcast(table), "code") if group_cols else table.join(F.broadcast(per_code), "code")
+    return joined.groupBy(*group_cols, "item").agg(F.sum(F.col("rows") * F.col("k")).alias("freq"))
 
 
 def letter_extremes(df: DataFrame, col: Column | str, style: str = "plain") -> DataFrame:

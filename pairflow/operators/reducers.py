@@ -15,8 +15,10 @@ partially before the shuffle and a hot key is never gathered in one task:
 * concatenation: associative, so chunks of the order range are joined first
   and the chunk strings joined after.
 
-``fold_by_key`` takes any Column function; it keeps a key's values in one
-sorted array, so it is for keys of bounded size.
+``merge_by_key`` takes any associative and commutative Column function and
+merges partial results, however large a key is.  ``fold_by_key`` takes any
+Column function at all; it keeps a key's values in one sorted array, so it is
+for keys of bounded size.
 """
 
 from __future__ import annotations
@@ -376,6 +378,32 @@ def fold_by_key(
     return agg.select("key", folded.alias("value"))
 
 
+def merge_by_key(
+    df: DataFrame,
+    key: str,
+    value: Column,
+    merge: Callable[[Column, Column], Column],
+    row_id: str,
+    group_rows: int = 4096,
+) -> DataFrame:
+    """Each key's non-null values merged by an associative and commutative Column function: (key, value).
+
+    Rows of a key are dealt by a hash of ``row_id`` into groups of about
+    ``group_rows``; each group is merged, then groups of partial results, until
+    one is left.  A hot key is shared by many tasks, and none holds more than
+    such a group.
+    """
+    rows = df.select(F.col(key).alias("key"), F.xxhash64(row_id).alias("part"), value.alias("value")).where(F.col("value").isNotNull())
+    parts = df.count()
+    while True:
+        parts = -(-parts // group_rows) or 1
+        grouped = rows.groupBy("key", F.pmod("part", F.lit(parts)).alias("part")).agg(F.collect_list("value").alias("a"))
+        merged = F.reduce(F.slice("a", 2, F.size("a")), F.get("a", F.lit(0)), merge)
+        rows = grouped.select("key", "part", merged.alias("value"))
+        if parts == 1:
+            return rows.drop("part")
+
+
 # --- level-by-level subtraction ---------------------------------------------
 
 def _block_sum(b: int) -> int:

@@ -73,9 +73,15 @@ FROM f GROUP BY batch
 
 def column_profile_by_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per batch: counts, exact sum and mean of n, and its digit extremes."""
-    df = _numbers(spark, tables_dir)
-    per_row = frequency.with_digit_counts(df, "n", ["batch", "n"])
+    return profile_batches(_numbers(spark, tables_dir))
+
+
+def profile_batches(df: DataFrame, times: str | None = None) -> DataFrame:
+    """The profile of n per batch; with ``times`` also that column's range, as loaded_from and loaded_to."""
+    span = [F.min(times).alias("loaded_from"), F.max(times).alias("loaded_to")] if times else []
+    per_row = frequency.with_digit_counts(df, "n", ["batch", "n", *([times] if times else [])])
     wide = per_row.groupBy("batch").agg(
+        *span,
         F.count(F.lit(1)).alias("n_rows"),
         F.count("n").alias("n_values"),
         *exact_sum_parts("n", "s"),
@@ -83,7 +89,7 @@ def column_profile_by_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     names = ("digit_most", "digit_most_freq", "digit_least", "digit_least_freq")
     return wide.select(
-        "batch", "n_rows", "n_values",
+        "batch", *(["loaded_from", "loaded_to"] if times else []), "n_rows", "n_values",
         exact_sum_of("s").alias("total"),
         exact_mean(exact_sum_of("s"), F.col("n_values")).alias("mean"),
         *frequency.wide_extremes(names=names),

@@ -100,8 +100,12 @@ def _word_terms(word, pair_id):
     return [(piece, pair_id) for piece in word.split(" ") if piece]
 
 
-def _hash_step(a, b):
-    return (31 * a + b) % 1_000_003
+def _chain(first, second):
+    """Two hash folds one after the other; ``factor`` is what the second multiplies an earlier result by."""
+    return {
+        "factor": first["factor"] * second["factor"] % 1_000_003,
+        "value": (first["value"] * second["factor"] + second["value"]) % 1_000_003,
+    }
 
 
 def python_map(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -118,7 +122,28 @@ def python_flat_map(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def python_reduce(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The hash fold through a user Python function in (seq, pair_id) order; equals ``reduce_by_key``."""
-    return callables.python_reduce(_pairs(spark, tables_dir), "key", "value", _hash_step, ORDER, "bigint")
+    return reduce_by_key_python_associative(spark, tables_dir).select("key", "value")
+
+
+def reduce_by_key_python_associative(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The hash fold as an associative Python function on (factor, value), so that stretches of a hot key run in parallel.
+
+    A value v enters as (31, v); a key with one value keeps it unchanged.
+    """
+    entry = F.when(F.col("value").isNotNull(), F.struct(F.lit(31).cast("bigint").alias("factor"), "value"))
+    rows = _pairs(spark, tables_dir).select("key", entry.alias("entry"), *ORDER)
+    folded = callables.python_reduce(rows, "key", "entry", _chain, ORDER, "struct<factor: bigint, value: bigint>", associative=True)
+    return folded.select("key", "value.factor", "value.value")
+
+
+HASH_FOLD_FACTORS_SQL = """
+WITH n AS (SELECT key, count(value) AS n FROM kv_pairs WHERE value IS NOT NULL GROUP BY key),
+f AS (SELECT key, list_reduce(list_transform(range(n), lambda i: 31::BIGINT), lambda a, b: a * b % 1000003) AS factor FROM n),
+v AS (SELECT key, list_reduce(list(value ORDER BY seq, pair_id),
+                              lambda a, b: (((31::HUGEINT * a + b) % 1000003 + 1000003) % 1000003)::BIGINT) AS value
+      FROM kv_pairs WHERE value IS NOT NULL GROUP BY key)
+SELECT f.key, factor, value FROM f JOIN v ON f.key IS NOT DISTINCT FROM v.key
+"""
 
 
 # --- reductions -------------------------------------------------------------
@@ -277,6 +302,30 @@ QUALIFY rank <= 10
 """
 
 
+def top_values_by_key(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` greatest values of each key (ties by pair_id): (key, rank, value, pair_id).
+
+    Short sorted lists are merged like any other reduce; equal entries are
+    copies of one pair and count once.
+    """
+    # The complement orders values downwards without overflow.
+    entry = F.when(F.col("value").isNotNull(), F.array(F.struct(F.bitwise_not("value").alias("down"), "pair_id")))
+
+    def merge(a, b):
+        return F.slice(F.array_sort(F.array_distinct(F.concat(a, b))), 1, k)
+
+    best = reducers.merge_by_key(_pairs(spark, tables_dir), "key", entry, merge, "pair_id")
+    return best.select("key", F.posexplode("value").alias("at", "e")).select(
+        "key", (F.col("at") + 1).alias("rank"), F.bitwise_not("e.down").alias("value"), "e.pair_id")
+
+
+TOP_VALUES_BY_KEY_SQL = """
+SELECT key, (row_number() OVER (PARTITION BY key ORDER BY value DESC, pair_id))::INTEGER AS rank, value, pair_id
+FROM (SELECT DISTINCT key, value, pair_id FROM kv_pairs WHERE value IS NOT NULL)
+QUALIFY rank <= 10
+"""
+
+
 # --- approximate summaries ----------------------------------------------------
 
 def approx_distinct_keys(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from pairflow.functions.exact import exact_mean, exact_sum_of, exact_sum_parts
 from pairflow.operators import frequency
-from pairflow.plans.results import read_results, results_path, write_results
+from pairflow.plans import numbers
+from pairflow.plans.results import read_results, results_path, write_each, write_results
 from pairflow.sources.tables import read_table
 
 PROFILE_SCHEMA = (
@@ -54,9 +55,48 @@ def column_profile(spark: SparkSession, tables_dir: str, path: str | None = None
     return read_results(spark, path, PROFILE_SCHEMA, ["column_profile"]).drop("name")
 
 
-def _profile_sql() -> str:
-    from pairflow.plans import numbers
+HISTORY = "column_profile_history."
+
 
+def record_batches(rows: DataFrame, path: str) -> None:
+    """Record the profile of n for every batch in ``rows``; a batch recorded before is replaced, all others stay.
+
+    Each batch is a result of its own, named by a digest that tells a null
+    batch from every label.
+    """
+    letters = frequency.extremes(frequency.spelled_letter_frequencies(rows, "n", "plain", ["batch"]), group_cols=["batch"])
+    letters = letters.select(F.col("batch").alias("b"), *(
+        F.col(f"{side}_{part}").alias(f"letter_{side}{end}") for side in ("most", "least") for part, end in (("item", ""), ("freq", "_freq"))))
+    batches = numbers.profile_batches(rows, "loaded_at")
+    batches = batches.join(letters, batches["batch"].eqNullSafe(letters["b"]), "left").drop("b")
+    # As text, the times keep their microseconds in JSON.
+    texts = {c: F.col(c).cast("string") for c in ("loaded_from", "loaded_to")}
+    write_each(batches.withColumns(texts), F.concat(F.lit(HISTORY), F.md5(F.to_json(F.struct("batch")))), path)
+
+
+def column_profile_history(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """The recorded profiles of numbers.n, one per load batch, after recording those of the stored table."""
+    path = path or results_path(spark, tables_dir)
+    record_batches(read_table(spark, tables_dir, "numbers"), path)
+    history = read_results(spark, path, f"batch string, loaded_from string, loaded_to string, {PROFILE_SCHEMA}")
+    times = {c: F.col(c).cast("timestamp_ntz") for c in ("loaded_from", "loaded_to")}
+    return history.where(F.col("name").startswith(HISTORY)).drop("name").withColumns(times)
+
+
+COLUMN_PROFILE_HISTORY_SQL = f"""
+WITH p AS ({numbers.COLUMN_PROFILE_BY_BATCH_SQL}),
+t AS (SELECT batch, min(loaded_at) AS loaded_from, max(loaded_at) AS loaded_to FROM numbers GROUP BY batch),
+s AS ({numbers.SPELL_NUMBERS_SQL}),
+f AS (SELECT batch, c AS item, count(*) AS freq
+      FROM (SELECT batch, unnest(regexp_extract_all(words, '[a-z]')) AS c FROM s JOIN numbers USING (num_id)) GROUP BY 1, 2),
+l AS (SELECT batch, arg_min(item, (-freq, item)) AS letter_most, max(freq) AS letter_most_freq,
+             arg_min(item, (freq, item)) AS letter_least, min(freq) AS letter_least_freq FROM f GROUP BY batch)
+SELECT p.batch, loaded_from, loaded_to, p.* EXCLUDE (batch), l.* EXCLUDE (batch)
+FROM p JOIN t ON p.batch IS NOT DISTINCT FROM t.batch LEFT JOIN l ON p.batch IS NOT DISTINCT FROM l.batch
+"""
+
+
+def _profile_sql() -> str:
     return f"""
 SELECT b.n_rows, b.n_values, b.total, b.mean,
        d.most_item AS digit_most, d.most_freq AS digit_most_freq,

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -38,8 +38,16 @@ def write_results(spark: SparkSession, results: dict[str, DataFrame], path: str,
         rows = df.select(F.to_json(F.struct(*df.columns)).alias("payload"))
         marker = spark.range(1).select(F.lit(None).cast("string").alias("payload"))
         parts.append(rows.unionByName(marker).withColumn("name", F.lit(name)))
-    combined = reduce(DataFrame.unionByName, parts)
-    writer = combined.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("name")
+    _write_named(reduce(DataFrame.unionByName, parts), path, fmt)
+
+
+def write_each(rows: DataFrame, name: Column, path: str, fmt: str = "parquet") -> None:
+    """Write rows under the result ``name`` that each has, replacing the names that occur."""
+    _write_named(rows.select(F.to_json(F.struct(*rows.columns)).alias("payload"), name.alias("name")), path, fmt)
+
+
+def _write_named(rows: DataFrame, path: str, fmt: str) -> None:
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("name")
     if fmt == "csv":
         writer = writer.option("header", "true").option("escape", '"')
     writer.format(fmt).save(path)

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from compare import differences, duck
-from pairflow.plans import ingest, numbers, pairs, profile, records, results, runs, shared, words
+from pairflow.plans import ingest, numbers, pairs, profile, records, results, runs, shared, terms, words
 from pairflow.streaming import keyed
 
 CASES = [
@@ -67,6 +67,13 @@ CASES = [
     (shared.entry_digit_extremes, shared.ENTRY_DIGIT_EXTREMES_SQL, False),
     (results.results_sink, results.RESULTS_SINK_SQL, False),
     (profile.column_profile, profile.COLUMN_PROFILE_SQL, False),
+    (profile.column_profile_history, profile.COLUMN_PROFILE_HISTORY_SQL, False),
+    (pairs.top_values_by_key, pairs.TOP_VALUES_BY_KEY_SQL, False),
+    (pairs.reduce_by_key_python_associative, pairs.HASH_FOLD_FACTORS_SQL, False),
+    (runs.latency_trend, runs.LATENCY_TREND_SQL, False),
+    (terms.key_terms, terms.KEY_TERMS_SQL, False),
+    (terms.word_list_coverage, terms.WORD_LIST_COVERAGE_SQL, False),
+    (terms.term_index, terms.TERM_INDEX_SQL, False),
     (ingest.ingest_pairs, ingest.INGEST_PAIRS_SQL, False),
     (ingest.ingest_runs, ingest.INGEST_RUNS_SQL, False),
     (keyed.streaming_count_by_key, keyed.STREAM_COUNTS_SQL, False),
