@@ -73,6 +73,7 @@ def central_terms(texts: DataFrame, text: str, damping: float = 0.85, tolerance:
         F.least(x, F.get("t", i + 1)).alias("a"), F.greatest(x, F.get("t", i + 1)).alias("b")))
     met = words.select(F.inline(sides)).where("a <> b").groupBy("a", "b").agg(F.count("*").alias("n"))
     links = met.select(F.inline(F.array(F.struct("a", "b", "n"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"), "n")))).checkpoint()
+    by_first = links.repartition("a").persist()  # dealt once for all steps
     terms = links.groupBy("b").agg(F.count("*").alias("n_neighbours"), F.sum("n").alias("total"))
     n_terms, everything = terms.agg(F.count("*"), F.sum("total")).first()
     # The iteration runs on rank / total, where a step shrinks the greatest error by ``damping``.
@@ -80,7 +81,7 @@ def central_terms(texts: DataFrame, text: str, damping: float = 0.85, tolerance:
     state = state.withColumn("next", F.col("x")).checkpoint()
     omega = 1.0
     while n_terms:
-        reached = links.join(state.select(F.col("b").alias("a"), "x"), "a").groupBy("b").agg(F.sum(F.col("x") * F.col("n")).alias("got"))
+        reached = by_first.join(state.select(F.col("b").alias("a"), "x"), "a").groupBy("b").agg(F.sum(F.col("x") * F.col("n")).alias("got"))
         plain = ((1 - damping) / n_terms + damping * F.col("got")) / F.col("total")
         state = state.drop("next").join(reached, "b").withColumn("next", plain).drop("got").checkpoint()
         change, least = state.agg(F.max(F.abs(F.col("next") - F.col("x"))), F.min("x")).first()
@@ -89,6 +90,7 @@ def central_terms(texts: DataFrame, text: str, damping: float = 0.85, tolerance:
         state = state.select("b", "n_neighbours", "total", F.col("x").alias("before"),
                              (omega * (F.col("next") - F.col("before")) + F.col("before")).alias("x"), "next")
         omega = 1 / (1 - damping ** 2 * omega / (2 if omega == 1.0 else 4))
+    by_first.unpersist()
     return state.select(F.col("b").alias("term"), "n_neighbours", (F.col("next") * F.col("total")).alias("rank"))
 
 
@@ -126,7 +128,9 @@ def write_index(docs: DataFrame, path: str, id_col: str = "doc_id", text_col: st
     Files and their row groups hold neighbouring terms, so a lookup by term
     skips all others by their Parquet statistics.
     """
-    found = docs.select(id_col, F.posexplode(F.regexp_extract_all(text_col, F.lit(r"\p{L}+"), 0)).alias("at", "term"))
+    # Dealt by document, the texts move once and their terms are grouped where they are.
+    found = docs.select(id_col, text_col).repartition(id_col).select(
+        id_col, F.posexplode(F.regexp_extract_all(text_col, F.lit(r"\p{L}+"), 0)).alias("at", "term"))
     entries = found.groupBy(F.lower("term").alias("term"), id_col).agg(
         F.count("*").alias("freq"), F.sort_array(F.collect_list(F.col("at") + 1)).alias("positions"))
     ordered = entries.repartitionByRange("term", id_col).sortWithinPartitions("term", id_col)
