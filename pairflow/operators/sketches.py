@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+SKETCH_GROUPS = 256
 
 def approx_distinct(df: DataFrame, col: str, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of the distinct non-null values: (distinct_keys double)."""
@@ -25,48 +26,25 @@ def approx_quantiles(df: DataFrame, col: str, probabilities: Sequence[float], ac
     return agg.select("values", rows).select("q", F.get("values", F.col("i")).alias("value"))
 
 
-def heavy_hitters(df: DataFrame, key: str, share: float = 0.01, counters: int = 2000) -> DataFrame:
-    """Keys holding at least ``share`` of the rows, with estimated counts.
+def heavy_hitters(df: DataFrame, key: str, share: float = 0.01, tracked: int = 10_000) -> DataFrame:
+    """Keys holding at least ``share`` of the rows, with estimated counts: (key, est_freq).
 
-    Each partition keeps a Misra-Gries summary of ``counters`` entries, which
-    under-counts a key by at most n_p / (counters + 1); summing the partition
-    summaries under-counts by at most N / (counters + 1).  A key is reported
-    when its estimate reaches ``share * N - N / (counters + 1)``, so every key
-    holding ``share`` of the rows is reported, and the estimate plus half the
-    error bound is returned.  Null keys are skipped.  Memory per task is
-    ``counters`` entries; only the summaries are shuffled.
+    Spark's frequent-items sketch follows ``tracked`` keys and over-counts one
+    by at most 2.7 / tracked of all rows, so every key with ``share`` of the
+    rows is reported.  Null keys are skipped.  Sketches of partitions are
+    combined in groups first, then across groups.
     """
-    k = int(counters)
-
-    def summarise(batches):
-        import pyarrow as pa
-        import pandas as pd
-
-        summary = pd.Series(dtype="int64")
-        for batch in batches:
-            keys = batch.column(0).to_pandas()
-            counts = keys.dropna().value_counts()
-            summary = summary.add(counts, fill_value=0).astype("int64")
-            if len(summary) > k:
-                cut = summary.nlargest(k + 1).iloc[-1]
-                summary = summary[summary > cut] - cut
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(list(summary.index), type=pa.string()),
-             pa.array(summary.to_numpy(dtype="int64"), type=pa.int64())],
-            names=["key", "c"],
-        )
-
-    partial = df.select(F.col(key).cast("string").alias("key")).mapInArrow(
-        summarise, "key string, c bigint"
-    )
-    merged = partial.where(F.col("key").isNotNull()).groupBy("key").agg(F.sum("c").alias("c"))
+    keys = df.select(F.col(key).cast("string").alias("key")).where(F.col("key").isNotNull())
+    groups = keys.groupBy(F.pmod(F.spark_partition_id(), F.lit(SKETCH_GROUPS)).alias("part")).agg(
+        F.expr(f"approx_top_k_accumulate(key, {tracked})").alias("sketch"))
+    # At most 1 / share keys hold that much; twice as many leave room for over-counting.
+    # Grouped by a constant, no keys give no row instead of a sketch without a type.
+    best = groups.groupBy(F.lit("all")).agg(F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch")).select(
+        F.explode(F.expr(f"approx_top_k_estimate(sketch, {min(tracked, int(2 / share))})")).alias("top"))
     # A row count needs no columns: on Parquet it reads file metadata only.
-    # As a scalar subquery it is computed once and read as a constant.
     total = df.agg(F.count(F.lit(1)).alias("n")).scalar()
-    with_n = merged.withColumn("n", total)
-    slack = F.col("n") / F.lit(k + 1)
-    reported = with_n.where(F.col("c") >= F.lit(share) * F.col("n") - slack)
-    return reported.select("key", F.round(F.col("c") + slack / 2).cast("bigint").alias("est_freq"))
+    return best.where(F.col("top.count") >= F.lit(share) * total).select(
+        F.col("top.item").alias("key"), F.col("top.count").alias("est_freq"))
 
 
 def bernoulli_sample(df: DataFrame, fraction: float, seed: int) -> DataFrame:

@@ -35,15 +35,22 @@ def test_heavy_hitters_guarantees(spark, tables_dir):
 
 
 def test_heavy_hitters_with_tiny_summaries(spark):
-    """Forty counters over a skewed bag still keep the hot keys (made-up keys)."""
+    """Forty tracked keys over a skewed bag still keep the hot ones (made-up keys)."""
     from pairflow.operators.sketches import heavy_hitters
 
     rows = [("hot",)] * 3000 + [("warm",)] * 800 + [(f"k{i}",) for i in range(6000)]
     df = spark.createDataFrame(rows, "key string").repartition(7)
-    got = {r["key"]: r["est_freq"] for r in heavy_hitters(df, "key", share=0.05, counters=40).collect()}
+    got = {r["key"]: r["est_freq"] for r in heavy_hitters(df, "key", share=0.05, tracked=40).collect()}
     assert set(got) == {"hot", "warm"}
     n = len(rows)
-    assert abs(got["hot"] - 3000) <= n / 41 and abs(got["warm"] - 800) <= n / 41
+    assert abs(got["hot"] - 3000) <= 2.7 / 40 * n and abs(got["warm"] - 800) <= 2.7 / 40 * n
+
+
+def test_heavy_hitters_without_keys(spark):
+    from pairflow.operators.sketches import heavy_hitters
+
+    for rows in ([], [(None,), (None,)]):
+        assert heavy_hitters(spark.createDataFrame(rows, "key string"), "key").collect() == []
 
 
 def test_quantiles_rank_error(spark, tables_dir):
