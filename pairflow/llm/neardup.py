@@ -9,8 +9,9 @@ branch again, and ``TREES`` independent trees bring the chance to miss a pair
 at the threshold below 0.1%.
 
 The comparison by short sketches only gathers candidates.  Links are confirmed
-on the full shingle sets, for large groups in pairs of blocks, and reported as
-a spanning set of links, never as all pairs.
+on the full shingle sets and reported as a spanning set of links, never as all
+pairs.  A large group is compared in blocks that share some documents, which
+joins most of it; only documents that stay outside meet all of its blocks.
 """
 
 from __future__ import annotations
@@ -32,6 +33,7 @@ TREES = 8
 DEPTH = 3
 TOKENS = 128
 SMALL_NODE = 256
+HELD_ROWS = 1 << 15  # of one node; a larger node is read in overlapping stretches of neighbours
 BLOCK_DOCS = 512
 _SEEDS = np.random.default_rng(20260105).integers(1, 1 << 63, TOKENS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -146,7 +148,7 @@ def _similar(tokens: np.ndarray, least: int, groups: _Groups, rows: np.ndarray,
             _similar(tokens, least, groups, order[at:at + SMALL_NODE])
 
 
-def candidates(classes: DataFrame, similarity: float) -> DataFrame:
+def candidates(classes: DataFrame, similarity: float, held_rows: int = HELD_ROWS) -> DataFrame:
     """Links (a, b) between classes (id, sketch, nodes) whose sketches suggest the similarity; a spanning set per node."""
     chance = similarity + (1 - similarity) / 16
     least = int(TOKENS * chance - 4 * (TOKENS * chance * (1 - chance)) ** 0.5)
@@ -158,7 +160,11 @@ def candidates(classes: DataFrame, similarity: float) -> DataFrame:
             node = table.column(0).to_numpy()
             heads = np.flatnonzero(np.append(True, node[1:] != node[:-1]))
             yield links(table.slice(0, heads[-1]), heads) if len(node) else links(table, [])
-            held = table.slice(heads[-1]).to_batches() if len(node) else []
+            last = table.slice(heads[-1]) if len(node) else table
+            if len(last) > held_rows:
+                yield links(last, [0])
+                last = last.slice(len(last) - held_rows // 2)
+            held = last.to_batches()
         if held:
             yield links(pa.Table.from_batches(held).combine_chunks(), [0])
 
@@ -177,16 +183,13 @@ def candidates(classes: DataFrame, similarity: float) -> DataFrame:
         return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
 
     rows = classes.select(F.explode("nodes").alias("node"), "id", "sketch")
-    return rows.repartition("node").sortWithinPartitions("node", "id").mapInArrow(run, "a bigint, b bigint")
+    # Within a node similar sketches are neighbours, by other tokens in each node.
+    order = F.substring("sketch", (F.pmod("node", F.lit(TOKENS // 2 - 8)) + 1).cast("int"), F.lit(8))
+    return rows.repartition("node").sortWithinPartitions("node", order, "id").mapInArrow(run, "a bigint, b bigint")
 
 
-def confirmed(docs: DataFrame, groups: DataFrame, width: int, percent: int) -> DataFrame:
-    """Links (a, b) confirmed on full shingle sets of (id, text) within each group (id, component).
-
-    A group of more than ``BLOCK_DOCS`` documents is compared in pairs of blocks.
-    """
-    sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_DOCS).cast("int").alias("n_blocks"))
-    members = small_side(groups.join(sizes, "component").checkpoint())
+def _compared(docs: DataFrame, members: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links (a, b) between the documents of (id, text) that share a block in ``members`` (id, component, blocks)."""
 
     def sets(batches):
         for batch in batches:
@@ -196,13 +199,7 @@ def confirmed(docs: DataFrame, groups: DataFrame, width: int, percent: int) -> D
                 yield pa.RecordBatch.from_arrays([
                     *(batch.column(i).slice(block.first, n) for i in (0, 1, 3)),
                     arrays.slices(value.view(np.uint8), bounds[:-1] * 8, bounds[1:] * 8, pa.binary()),
-                ], names=["component", "id", "n_blocks", "shingles"])
-
-    full = docs.join(members, "id").select("component", "id", "text", "n_blocks")
-    full = full.mapInArrow(sets, "component bigint, id bigint, n_blocks int, shingles binary")
-    own = F.pmod(F.xxhash64("id"), "n_blocks").cast("int")
-    spread = full.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))).select(
-        "component", F.least(own, "other").alias("i"), F.greatest(own, "other").alias("j"), "id", "shingles")
+                ], names=["component", "id", "blocks", "shingles"])
 
     def compare(table: pa.Table) -> pa.Table:
         ids = table.column("id").to_numpy()
@@ -222,7 +219,49 @@ def confirmed(docs: DataFrame, groups: DataFrame, width: int, percent: int) -> D
         a, b = zip(*found) if (found := groups.links(ids)) else ((), ())
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
-    return spread.groupBy("component", "i", "j").applyInArrow(compare, "a bigint, b bigint")
+    full = docs.join(small_side(members), "id").select("component", "id", "text", "blocks")
+    full = full.mapInArrow(sets, "component bigint, id bigint, blocks array<struct<i: int, j: int>>, shingles binary")
+    spread = full.select("component", F.explode("blocks").alias("block"), "id", "shingles")
+    return spread.groupBy("component", "block").applyInArrow(compare, "a bigint, b bigint")
+
+
+def confirmed(docs: DataFrame, groups: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links (a, b) confirmed on full shingle sets of (id, text) within each group (id, component).
+
+    They connect all documents of a group that any chain of similar ones connects.
+    """
+    def blocks(i, j):
+        return F.struct(F.lit(i).cast("int").alias("i"), F.lit(j).cast("int").alias("j"))
+
+    def each(count, block):
+        return F.transform(F.sequence(F.lit(0), count - 1), block)
+
+    def dealt(count):
+        return F.pmod(F.xxhash64("id"), count).cast("int")
+
+    n = F.col("n_blocks")
+    sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_DOCS).cast("int").alias("n_blocks"))
+    members = groups.join(sizes, "component").checkpoint()
+    # One document in eight of a block's size stands in all blocks of its group and so joins their parts.
+    everywhere = F.pmod(F.xxhash64("id", F.lit(1)), 8 * n) == 0
+    first = members.select("id", "component", F.when(everywhere, each(n, lambda i: blocks(i, 0))).otherwise(
+        F.array(blocks(dealt(n), 0))).alias("blocks"))
+    parts = components(_compared(docs, first.checkpoint(), width, percent))
+    # What isn't in the largest part of a group of several blocks may still be linked with any of its documents.
+    split = members.where("n_blocks > 1").join(parts.withColumnRenamed("component", "part"), "id", "left").withColumn(
+        "part", F.coalesce("part", "id"))
+    counts = split.groupBy("component", "part").agg(F.count("*").alias("docs"))
+    counts = counts.groupBy("component").agg(
+        F.max_by("part", F.struct("docs", "part")).alias("largest"),
+        F.ceil((F.sum("docs") - F.max("docs")) / BLOCK_DOCS).cast("int").alias("n_outside")).where("n_outside > 0")
+    outside = F.col("n_outside")
+    own = dealt(outside)
+    second = split.join(counts, "component").select("id", "component", F.when(
+        F.col("part") == F.col("largest"), each(outside, lambda j: blocks(dealt(n), j))).otherwise(F.concat(
+            each(n, lambda i: blocks(i, own)),
+            each(outside, lambda j: blocks(-1 - F.least(own, j), F.greatest(own, j))))).alias("blocks"))
+    rest = _compared(docs, second.checkpoint(), width, percent)
+    return parts.select(F.col("id").alias("a"), F.col("component").alias("b")).unionByName(rest)
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

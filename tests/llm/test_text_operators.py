@@ -12,6 +12,7 @@ import pytest
 import tiktoken
 
 from pairflow.llm import arrays, bpe, brown, lines, neardup, passages, privacy
+from pairflow.llm.components import components
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -127,6 +128,21 @@ def test_near_duplicates(docs, nothing, made_up_docs, monkeypatch):
     assert neardup.near_duplicates(nothing).count() == 0
 
 
+def test_large_node_of_near_copies(spark):
+    """Made-up near copies that meet in every node, which is read in stretches of a few rows."""
+    rnd = random.Random(9)
+    base = [f"w{i}" for i in range(300)]
+    rows = [(i, " ".join(w if rnd.random() > 0.01 else f"x{rnd.random()}" for w in base)) for i in range(500)]
+    rows += [(i, " ".join(f"y{rnd.random()}" for _ in range(50))) for i in range(500, 600)]
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 40)
+    try:
+        marked = neardup.signatures(spark.createDataFrame(rows, "id bigint, text string"), 5)
+        found = components(neardup.candidates(marked.select("id", "sketch", "nodes"), 0.8, held_rows=64)).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert {tuple(r) for r in found} == {(i, 0) for i in range(500)}
+
+
 def test_entities():
     """Made-up personal data: the card number is a well-known test number."""
     text = "a.b+c@x-1.example.org, @no.example 1.2.3.4.5 300.1.1.1, 4111-1111 1111 1111, 4111111111111112, +1 (555) 010-9999 +12"
