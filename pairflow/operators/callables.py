@@ -24,6 +24,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType, _parse_datatype_string
 
+HELD_KEYS = 100_000  # of a partition, with their partial results, before these are sent on
+
 
 def python_map(df: DataFrame, fn: Callable, return_type: DataType | str, inputs: Sequence[str], output: str,
                keep: Sequence[str] = ()) -> DataFrame:
@@ -73,7 +75,7 @@ def python_reduce(df: DataFrame, key: str, value: str, fn: Callable, order_by: S
     of ``chunk_width`` values that are folded separately and then combined.
     With ``commutative=True`` (which implies associative) order does not
     matter: each partition combines its rows per key before the shuffle, so
-    only one partial per key and partition crosses the network.
+    little more than one partial per key and partition crosses the network.
     """
     order_cols = [f"o{i}" for i in range(len(order_by))]
     live = df.where(F.col(value).isNotNull()).select(
@@ -93,22 +95,28 @@ def python_reduce(df: DataFrame, key: str, value: str, fn: Callable, order_by: S
     return _sequential_fold(partial, ["key"], ["o0"], fn, key_type, value_type)
 
 
-def _combine_locally(live: DataFrame, fn: Callable, key_type: str, value_type: str) -> DataFrame:
-    """One (key, partial) row per key and partition, folding in arrival order."""
+def _combine_locally(live: DataFrame, fn: Callable, key_type: str, value_type: str, held_keys: int = HELD_KEYS) -> DataFrame:
+    """Partial results (key, value) of each partition, folded in arrival order; at most HELD_KEYS keys are held."""
     out_type = _parse_datatype_string(f"key {key_type}, value {value_type}")
 
     def run(batches):
         import pyarrow as pa
 
+        def partials():
+            return pa.RecordBatch.from_arrays(
+                [pa.array(list(acc), type=_arrow_type(out_type.fields[0].dataType)),
+                 pa.array(list(acc.values()), type=_arrow_type(out_type.fields[1].dataType))],
+                names=["key", "value"],
+            )
+
         acc: dict = {}
         for batch in batches:
             for k, v in zip(batch.column("key").to_pylist(), batch.column("v").to_pylist()):
                 acc[k] = fn(acc[k], v) if k in acc else v
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(list(acc), type=_arrow_type(out_type.fields[0].dataType)),
-             pa.array(list(acc.values()), type=_arrow_type(out_type.fields[1].dataType))],
-            names=["key", "value"],
-        )
+            if len(acc) > held_keys:
+                yield partials()
+                acc = {}
+        yield partials()
 
     return live.select("key", "v").mapInArrow(run, out_type)
 
