@@ -30,8 +30,8 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 
 
 def clean_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents without the lines that many of them share."""
-    kept = lines.drop_repeated_lines(docs).select(*docs.columns)
+    """Documents in which a line that many of them share stays only where it stands first."""
+    kept = lines.drop_repeated_lines(docs, keep_first=True).select(*docs.columns)
     return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 

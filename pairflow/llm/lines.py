@@ -98,9 +98,13 @@ def suspected_lines(docs: DataFrame, seen_again: np.ndarray) -> DataFrame:
     return docs.mapInArrow(run, f"id {docs.schema[0].dataType.simpleString()}, line string")
 
 
-def drop_repeated_lines(docs: DataFrame, least_docs: int = 10, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def drop_repeated_lines(
+        docs: DataFrame, least_docs: int = 10, id_col: str = "doc_id", text_col: str = "text", keep_first: bool = False) -> DataFrame:
     """``docs`` without the lines that at least ``least_docs`` of its rows have.
 
+    With ``keep_first`` each such line stays in the document with the smallest
+    id that has it, so no text is lost from the whole; a null id comes last.
+
     Lines are compared without outer white space and with A-Z lower-cased;
     empty lines stay.  All columns are kept; ``n_lines`` (before) and
     ``n_dropped`` are added, or replaced where ``docs`` has columns of those
@@ -109,8 +113,11 @@ def drop_repeated_lines(docs: DataFrame, least_docs: int = 10, id_col: str = "do
     """
     pairs = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     suspected = suspected_lines(pairs, repeated_filter(pairs.select("text")))
-    frequent = suspected.groupBy("line").count().where(F.col("count") >= least_docs).select("line")
-    doomed = suspected.join(frequent, "line").groupBy("id").agg(F.collect_set("line").alias("doomed"))
+    frequent = suspected.groupBy("line").agg(F.count("*").alias("count"), F.min("id").alias("first")).where(F.col("count") >= least_docs)
+    lost = suspected.join(frequent, "line")
+    if keep_first:
+        lost = lost.where(~F.col("id").eqNullSafe(F.col("first")))
+    doomed = lost.groupBy("id").agg(F.collect_set("line").alias("doomed"))
     kept = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
     rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in kept)).alias("row"))
     rows = rows.join(doomed, rows["row"][id_col].eqNullSafe(doomed["id"]), "left").select("row.*", F.col("doomed").alias("\0doomed"))
