@@ -18,36 +18,66 @@ from pairflow.sources.tables import read_table
 from pairflow.storage import job_dir
 
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """``docs`` less the rows whose doc_id is in ``ids``."""
-    gone = small_side(ids.select(F.col("doc_id").alias("gone")).checkpoint())
-    return docs.join(gone, docs["doc_id"].eqNullSafe(gone["gone"]), "left_anti")
+ROW = "row_number"
+
+
+def numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``docs`` with ROW: the rows counted in order of doc_id, those without one last.
+
+    It tells rows apart whose doc_id is missing or repeated.  The rows are
+    stored with it, so that verdicts find the row they were made for; a table
+    that has it already is returned as it is.
+    """
+    if ROW in docs.columns:
+        return docs
+    path = job_dir(spark, "rows")
+    ordered = docs.orderBy(F.col("doc_id").asc_nulls_last(), F.xxhash64("text"))
+    ordered.withColumn(ROW, F.monotonically_increasing_id()).write.parquet(path)
+    stored = spark.read.parquet(path)
+    # The upper bits are the number of the part that wrote the row, the lower 33 its place there.
+    part = F.shiftright(ROW, 33)
+    sizes = dict(stored.groupBy(part.alias("part")).count().collect())
+    before = [0]
+    for i in range(max(sizes, default=0)):
+        before.append(before[-1] + sizes.get(i, 0))
+    earlier = F.get(F.lit(before).cast("array<bigint>"), part.cast("int"))
+    return stored.withColumn(ROW, earlier + F.col(ROW).bitwiseAND(F.lit((1 << 33) - 1)))
+
+
+def _without(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    """``docs`` less those of ``rows``."""
+    gone = small_side(rows.select(F.col(ROW).alias("gone")).checkpoint())
+    return docs.join(gone, docs[ROW] == gone["gone"], "left_anti")
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that neither break the quality rules nor lie far outside their language and source."""
+    docs = numbered(spark, docs)
     return _without(docs, quality.judge(docs).where("NOT kept"))
 
 
 def clean_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents in which a line that many of them share stays only where it stands first."""
-    kept = lines.drop_repeated_lines(docs, keep_first=True).select(*docs.columns)
+    docs = numbered(spark, docs)
+    kept = lines.drop_repeated_lines(docs, id_col=ROW, keep_first=True).select(*docs.columns)
     return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document, that with the smallest id, of each group of near-copies."""
-    return _without(docs, neardup.near_duplicates(docs).where("NOT kept"))
+    docs = numbered(spark, docs)
+    return _without(docs, neardup.near_duplicates(docs, id_col=ROW).where("NOT kept"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents as often as the mix takes them, the last of a source in full if half of it is taken."""
-    taken = mixing.mix(docs, mixing.text_size(F.col("text")), mixing.text_quality(F.col("text")))
+    docs = numbered(spark, docs)
+    taken = mixing.mix(docs, mixing.text_size(F.col("text")), mixing.text_quality(F.col("text")), id_col=ROW)
     times = taken.where("size > 0").select(
-        F.col("doc_id").alias("id"), F.round(F.col("taken") / F.col("size")).cast("int").alias("times"))
+        F.col(ROW).alias("row"), F.round(F.col("taken") / F.col("size")).cast("int").alias("times"))
     times = small_side(times.where("times > 0").checkpoint())
-    joined = docs.join(times, docs["doc_id"].eqNullSafe(times["id"]))
-    return joined.withColumn("copy", F.explode(F.sequence(F.lit(1), "times"))).select(*docs.columns)
+    joined = docs.join(times, docs[ROW] == times["row"])
+    return joined.withColumn("copy", F.explode(F.sequence(F.lit(1), "times"))).select(*(c for c in docs.columns if c != ROW))
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
