@@ -21,8 +21,9 @@ LEAST_WORDS = 50
 MOST_REPEATED = 50  # per cent of the words
 CORE = 0.75  # share of a group that its estimate comes from
 STEPS = 3
-# Least standard deviation of each statistic: differences below it are no sign of bad quality.
-FLOORS = {"x0": 0.15, "x1": 0.4, "x2": 0.4, "x3": 0.5}
+# Least standard deviation of each statistic beside those before it.  A group's own estimate decides wherever it is
+# larger; these are for statistics that are the same in all regular documents, or follow from the others.
+FLOORS = {"x0": 0.04, "x1": 0.15, "x2": 0.3, "x3": 0.3}
 # Rejected beyond this squared distance; of normally distributed documents about one in 80,000 lies there.
 FAR = 28.0
 SENT_GROUPS = 1 << 16  # estimates of up to so many groups (10 MB) are sent to the documents
@@ -92,10 +93,10 @@ def _whitened(groups: DataFrame) -> DataFrame:
     n = len(_AXES)
     for j in range(n):
         for i in range(j, n):
-            rest = F.col(f"c{i}_{j}") + (F.lit(FLOORS[_AXES[i]] ** 2) if i == j else F.lit(0.0))
+            rest = F.col(f"c{i}_{j}")
             for k in range(j):
                 rest -= F.col(f"l{i}_{k}") * F.col(f"l{j}_{k}")
-            groups = groups.withColumn(f"l{i}_{j}", F.sqrt(rest) if i == j else rest / F.col(f"l{j}_{j}"))
+            groups = groups.withColumn(f"l{i}_{j}", F.sqrt(F.greatest(rest, F.lit(FLOORS[_AXES[i]] ** 2))) if i == j else rest / F.col(f"l{j}_{j}"))
     for j in range(n):
         for i in range(j, n):
             rest = F.lit(1.0 if i == j else 0.0)

@@ -63,6 +63,14 @@ def test_quality(spark, docs, nothing, made_up_docs):
     assert [r["doc_id"] for r in judged.where("NOT kept").collect()] == [99]
 
 
+def test_menus_are_outliers(spark):
+    """Made up: among plain texts, one that is a menu with a bar after every two words."""
+    rows = [(i, " ".join(f"word{(i * j) % 97}" for j in range(1, 90)), "en", "a") for i in range(1, 21)]
+    rows.append((99, " ".join(f"word{j} word{j + 1} |" for j in range(10, 90, 2)), "en", "a"))
+    judged = quality.judge(spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string"))
+    assert [r["doc_id"] for r in judged.where("NOT kept").collect()] == [99]
+
+
 def test_mix(docs, nothing, made_up_docs, monkeypatch):
     monkeypatch.setattr(mixing, "BUCKET_DOCS", 7)
     size = mixing.text_size(F.col("text"))
