@@ -15,6 +15,9 @@ The tree is never built whole:
 
 Exact copies of a text are found by digest first, so a group of copies of any
 size takes part as one document.
+
+The id only orders documents.  What is found in a text belongs to its id and
+``key``, a hash of the text, so texts without an id or with the same one stay apart.
 """
 
 from __future__ import annotations
@@ -47,44 +50,43 @@ def _runs(block: arrays.Block, w: arrays.Words) -> tuple[np.ndarray, np.ndarray,
 
 
 def _prefixes(texts: DataFrame) -> DataFrame:
-    """Rows (id, prefix) of (id, text, copy): the prefix ends of all suffixes of texts that aren't copies."""
+    """Rows (id, key, prefix) of (id, text, copy, key): the prefix ends of all suffixes of texts that aren't copies."""
 
     def run(batches):
         for batch in batches:
             batch = batch.filter(pa.compute.invert(batch.column(2)))
             for block in arrays.blocks(batch.column(1)):
                 key, owner, _, _ = _runs(block, arrays.words(block))
-                ids = batch.column(0).slice(block.first, len(block.offsets) - 1)
-                yield pa.RecordBatch.from_arrays([ids.take(pa.array(owner)), pa.array(key)], names=["id", "prefix"])
+                ids, keys = (batch.column(c).slice(block.first, len(block.offsets) - 1).take(pa.array(owner)) for c in (0, 3))
+                yield pa.RecordBatch.from_arrays([ids, keys, pa.array(key)], names=["id", "key", "prefix"])
 
-    return texts.mapInArrow(run, "id bigint, prefix bigint")
+    return texts.mapInArrow(run, "id bigint, key bigint, prefix bigint")
 
 
 def _shared(prefixes: DataFrame) -> DataFrame:
-    """The distinct rows whose prefix two or more documents have; one row is held at a time."""
+    """The distinct rows whose prefix two or more texts have; one row is held at a time."""
 
     def run(batches):
-        held, told = (np.zeros(0, np.int64), np.zeros(0, np.int64)), False
+        held, told = np.zeros((3, 0), np.int64), False
         for batch in batches:
-            ids = np.concatenate([held[0], batch.column(0).to_numpy()])
-            key = np.concatenate([held[1], batch.column(1).to_numpy()])
-            if not len(ids):
+            rows = np.concatenate([held, np.stack([c.to_numpy() for c in batch.columns])], axis=1)
+            if not rows.shape[1]:
                 continue
-            new = np.append(True, (ids[1:] != ids[:-1]) | (key[1:] != key[:-1]))
-            ids, key = ids[new], key[new]
-            same = key[1:] == key[:-1]
+            rows = rows[:, np.append(True, (rows[:, 1:] != rows[:, :-1]).any(axis=0))]
+            same = rows[2, 1:] == rows[2, :-1]
             share = np.append(False, same) | np.append(same, False)
             share[0] |= told
-            held, last = (ids[-1:], key[-1:]), bool(share[-1])
+            held, last = rows[:, -1:], bool(share[-1])
             share[0] &= not told
-            yield pa.RecordBatch.from_arrays([pa.array(ids[share]), pa.array(key[share])], names=["id", "prefix"])
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in rows[:, share]], names=["id", "key", "prefix"])
             told = last
 
-    return prefixes.repartition("prefix").sortWithinPartitions("prefix", "id").mapInArrow(run, "id bigint, prefix bigint")
+    ordered = prefixes.repartition("prefix").sortWithinPartitions("prefix", "id", "key")
+    return ordered.mapInArrow(run, "id bigint, key bigint, prefix bigint")
 
 
 def _suffixes(texts: DataFrame) -> DataFrame:
-    """Rows (prefix, id, start, words) of (id, text, prefixes): the words of neighbouring suffixes, joined by spaces."""
+    """Rows (prefix, id, key, start, words) of (id, text, prefixes, key): the words of neighbouring suffixes, joined by spaces."""
 
     def run(batches):
         for batch in batches:
@@ -105,16 +107,16 @@ def _suffixes(texts: DataFrame) -> DataFrame:
                 ends = np.cumsum(sizes)
                 spaced[ends - 1] = 32
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(key), batch.column(0).slice(block.first, n).take(pa.array(owner)),
+                    pa.array(key), *(batch.column(c).slice(block.first, n).take(pa.array(owner)) for c in (0, 3)),
                     pa.array((start - w.bounds[owner]).astype(np.int32)),
                     arrays.slices(spaced, ends[start] - sizes[start], ends[start + count + WIDTH - 2] - 1, pa.binary()),
-                ], names=["prefix", "id", "start", "words"])
+                ], names=["prefix", "id", "key", "start", "words"])
 
-    return texts.mapInArrow(run, "prefix bigint, id bigint, start int, words binary")
+    return texts.mapInArrow(run, "prefix bigint, id bigint, key bigint, start int, words binary")
 
 
 def _repeats(suffixes: DataFrame) -> DataFrame:
-    """Rows (id, start, stop): words covered by suffixes whose node a smaller document reached first."""
+    """Rows (id, key, start, stop): words covered by suffixes whose node a smaller document reached first."""
 
     def rows(batches):
         for batch in batches:
@@ -123,35 +125,35 @@ def _repeats(suffixes: DataFrame) -> DataFrame:
     def subtree(group):
         nodes: dict[bytes, int] = {}  # node at depth WIDTH, by its path -> smallest document
         whole: dict[bytes, int] = {}  # neighbouring suffixes met before
-        for _, doc, start, text in group:
+        for _, doc, key, start, text in group:
             if whole.setdefault(text, doc) < doc:
-                yield doc, start, start + text.count(b" ") + 1
+                yield doc, key, start, start + text.count(b" ") + 1
                 continue
             words = text.split(b" ")
             for i in range(len(words) - WIDTH + 1):
                 if nodes.setdefault(b" ".join(words[i:i + WIDTH]), doc) < doc:
-                    yield doc, start + i, start + i + WIDTH
+                    yield doc, key, start + i, start + i + WIDTH
 
     def batch_of(found):
-        ids, starts, stops = zip(*found) if found else ((), (), ())
-        return pa.RecordBatch.from_arrays(
-            [pa.array(ids, pa.int64()), pa.array(starts, pa.int32()), pa.array(stops, pa.int32())], names=["id", "start", "stop"])
+        columns = zip(*found) if found else ((), (), (), ())
+        kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int32())
+        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=["id", "key", "start", "stop"])
 
     def run(batches):
         found = []
         for _, group in groupby(rows(batches), key=lambda r: r[0]):
-            for doc, start, stop in subtree(group):
-                if found and found[-1][0] == doc and found[-1][1] <= start <= found[-1][2]:
-                    found[-1] = (doc, found[-1][1], max(stop, found[-1][2]))
+            for doc, key, start, stop in subtree(group):
+                if found and found[-1][:2] == (doc, key) and found[-1][2] <= start <= found[-1][3]:
+                    found[-1] = (doc, key, found[-1][2], max(stop, found[-1][3]))
                     continue
                 if len(found) >= 50_000:
                     yield batch_of(found)
                     found = []
-                found.append((doc, start, stop))
+                found.append((doc, key, start, stop))
         yield batch_of(found)
 
     ordered = suffixes.repartition("prefix").sortWithinPartitions("prefix", "id")
-    return ordered.mapInArrow(run, "id bigint, start int, stop int")
+    return ordered.mapInArrow(run, "id bigint, key bigint, start int, stop int")
 
 
 def _kept(texts: DataFrame) -> DataFrame:
@@ -197,17 +199,21 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     texts as given.  A null text has no words; rows with the same id are one
     document and lose nothing to each other; a null id comes last.
     """
-    texts = docs.select(F.coalesce(F.col(id_col), F.lit(_NO_ID)).cast("bigint").alias("id"), F.col(text_col).cast("string").alias("text"))
-    digests = texts.select("id", F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256).alias("digest"))
+    text = F.col(text_col).cast("string")
+    texts = docs.select(
+        F.coalesce(F.col(id_col), F.lit(_NO_ID)).cast("bigint").alias("id"), text.alias("text"),
+        F.xxhash64(F.coalesce(text, F.lit(""))).alias("key"))
+    digests = texts.select("id", "key", F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256).alias("digest"))
     firsts = digests.groupBy("digest").agg(F.min("id").alias("first"))
-    copies = digests.join(firsts, "digest").where(F.col("id") > F.col("first")).select("id").distinct().withColumn("copy", F.lit(True))
-    # Left joins on the id alone, so that the shuffled texts are one exchange used three times.
+    copies = digests.join(firsts, "digest").where(F.col("id") > F.col("first")).select("id", "key").distinct().withColumn("copy", F.lit(True))
+    # Left joins on the same two columns, so that the shuffled texts are one exchange used three times.
+    own = ["id", "key"]
     copy = F.coalesce("copy", F.lit(False)).alias("copy")
-    first_pass = texts.join(copies, "id", "left").select("id", "text", copy)
-    shared = _shared(_prefixes(first_pass)).groupBy("id").agg(F.collect_list("prefix").alias("prefixes"))
-    found = _repeats(_suffixes(texts.join(shared, "id", "left").select("id", "text", "prefixes")))
-    spans = found.groupBy("id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
-    last = texts.join(copies, "id", "left").join(spans, "id", "left").select("id", "text", copy, "spans")
+    first_pass = texts.join(copies, own, "left").select("id", "text", copy, "key")
+    shared = _shared(_prefixes(first_pass)).groupBy(own).agg(F.collect_list("prefix").alias("prefixes"))
+    found = _repeats(_suffixes(texts.join(shared, own, "left").select("id", "text", "prefixes", "key")))
+    spans = found.groupBy(own).agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
+    last = texts.join(copies, own, "left").join(spans, own, "left").select("id", "text", copy, "spans")
     return _kept(last).select(F.when(F.col("id") != _NO_ID, F.col("id")).alias(id_col), "text", "n_words", "n_removed")
 
 

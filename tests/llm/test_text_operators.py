@@ -92,6 +92,15 @@ def test_repeated_passages(docs, nothing, made_up_docs):
     assert removed > 1000 and passages.drop_repeated_passages(nothing).count() == 0
 
 
+def test_passages_of_texts_without_an_id(spark):
+    """Made-up texts without an id or with a repeated one: only those that repeat an earlier text lose words."""
+    first, other, third, fourth = (" ".join(f"{c}{i}" for i in range(20)) for c in "abcd")
+    rows = [(1, first), (None, first), (None, other), (None, "x " * 30 + first), (5, third), (5, first), (5, fourth)]
+    got = passages.drop_repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted((r["doc_id"] or 0, r["n_words"], r["n_removed"]) for r in got) == [
+        (0, 20, 0), (0, 20, 20), (0, 50, 20), (1, 20, 0), (5, 20, 0), (5, 20, 0), (5, 20, 20)]
+
+
 def test_repeated_lines(docs, nothing, made_up_docs):
     def key(line):
         return line.strip(arrays.WHITE_SPACE).lower()
