@@ -70,6 +70,16 @@ def words(block: Block) -> Words:
     return Words(starts, ends, np.searchsorted(starts, block.offsets))
 
 
+def runs(inside: np.ndarray, offsets: np.ndarray) -> Words:
+    """Positions of the runs of marked bytes of every text; none continues into the next text."""
+    before, after = np.append(False, inside[:-1])[:len(inside)], np.append(inside[1:], False)[:len(inside)]
+    inner = offsets[:-1][np.diff(offsets) > 0]
+    before[inner] = False
+    after[inner[1:] - 1] = False
+    starts = np.flatnonzero(inside & ~before)
+    return Words(starts, np.flatnonzero(inside & ~after) + 1, np.searchsorted(starts, offsets))
+
+
 def hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each slice ``data[start:end]``, eight bytes at a time over all slices."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
