@@ -26,8 +26,9 @@ from pairflow.storage import job_dir, shared_dir
 
 BYTE_FILE, PIECE_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
 SMALL = 16
-ROWS_TOKENS = 1 << 19  # of the texts whose links are looked at together
-PAIRS_HELD = 1 << 22  # counts in a task before they are added up
+BLOCK_BYTES = 1 << 19  # of texts encoded together; each byte takes about 100 in passing
+ROWS_TOKENS = 1 << 17  # of the texts whose links are looked at together
+PAIRS_HELD = 1 << 20  # counts in a task before they are added up
 PAIRS_SENT = 1 << 20  # counts sent to every task, about 20 MB
 SPACE = "▁"  # how pieces write a space
 
@@ -130,15 +131,47 @@ def _lists(values: np.ndarray, counts: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)), pa.array(values.astype(np.int32)))
 
 
+def group_digests(a: np.ndarray, n_a: np.ndarray, a_groups: np.ndarray, b: np.ndarray, b_groups: np.ndarray) -> list[str]:
+    """SHA-256 of each text's groups, written as ``a1,a2|b1;a3|b2``; empty for a text without tokens."""
+    tokens = np.empty(len(a) + len(b), np.int64)
+    before_a = np.repeat(np.cumsum(b_groups) - b_groups, a_groups)
+    before_b = np.repeat(np.cumsum(a_groups), b_groups)
+    tokens[np.arange(len(a)) + before_a] = a
+    tokens[np.arange(len(b)) + before_b] = b
+    size = np.ones(len(tokens), np.int64)
+    for power in range(1, 10):
+        size += tokens >= 10 ** power
+    ends = np.cumsum(size + 1)
+    out = np.full(int(ends[-1]) if len(ends) else 0, ord(","), np.uint8)
+    for place in range(int(size.max(initial=0))):
+        has = size > place
+        out[ends[has] - 2 - place] = 48 + tokens[has] // 10 ** place % 10
+    last = np.cumsum(a_groups + b_groups)
+    out[ends[last - b_groups - 1] - 1] = ord("|")
+    out[ends[last - 1] - 1] = ord(";")
+    whole = np.concatenate([[0], ends[last - 1]])
+    ends = whole[np.searchsorted(np.cumsum(a_groups), np.cumsum(n_a), "right")]
+    starts = np.append(0, ends[:-1])[:len(ends)]
+    return [sha256(out[i:j - 1]).hexdigest() if j > i else "" for i, j in zip(starts.tolist(), ends.tolist())]
+
+
 class Tokenizers:
-    """Both encoders of one task, and the bytes of their tokens."""
+    """Both encoders, and the bytes of their tokens.
+
+    A Python worker that gets one in a broadcast keeps it, with the words it
+    has encoded, for all its tasks.
+    """
 
-    def __init__(self, tables: dict, tokens: dict[int, bytes], model: bytes):
-        self.a, self.b = bpe.Encoder(tables), PieceEncoder(model)
-        self.a_bytes, self.b_bytes = Vocabulary(tokens), Vocabulary(dict(enumerate(self.b.bytes)))
+    def __init__(self, ranks: dict[bytes, int], model: bytes):
+        self.files = ranks, model
+        self.a, self.b = bpe.Encoder(bpe.build_tables(ranks)), PieceEncoder(model)
+        self.a_bytes, self.b_bytes = Vocabulary({i: t for t, i in ranks.items()}), Vocabulary(dict(enumerate(self.b.bytes)))
 
-    def align(self, block: arrays.Block) -> list[pa.ListArray]:
-        """Per text: ids of both tokenizers, and how many tokens of each every group has."""
+    def __reduce__(self):
+        return Tokenizers, self.files
+
+    def align(self, block: arrays.Block) -> list[pa.Array]:
+        """Per text: ids of both tokenizers, how many tokens of each every group has, and a digest of the groups."""
         out, sizes = [], []
         for encoder, known in ((self.a, self.a_bytes), (self.b, self.b_bytes)):
             ids, counts = encoder.encode(block)
@@ -150,7 +183,9 @@ class Tokenizers:
         a_cuts = shared_cuts(a_ends, b_ends)
         b_cuts = np.searchsorted(b_ends, a_ends[a_cuts])
         groups = np.diff(np.searchsorted(a_cuts, np.concatenate([[0], np.cumsum(a[1])])))
-        return [_lists(*a), _lists(*b), _lists(np.diff(a_cuts, prepend=-1), groups), _lists(np.diff(b_cuts, prepend=-1), groups)]
+        a_sizes, b_sizes = np.diff(a_cuts, prepend=-1), np.diff(b_cuts, prepend=-1)
+        digests = group_digests(a[0], a[1], a_sizes, b[0], b_sizes)
+        return [_lists(*a), _lists(*b), _lists(a_sizes, groups), _lists(b_sizes, groups), pa.array(digests, pa.string())]
 
 
 def align(docs: DataFrame, byte_file: str, piece_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -158,30 +193,32 @@ def align(docs: DataFrame, byte_file: str, piece_file: str, id_col: str = "doc_i
 
     Columns: the id, ``row`` (a number of its own for every row), ``a`` and
     ``b`` (ids of the byte-level and of the piece vocabulary), ``a_sizes`` and
-    ``b_sizes`` (tokens in each group).  Both encode the text behind one
+    ``b_sizes`` (tokens in each group), ``digest``, by which the groups of two
+    runs can be compared, and the lengths ``n_a``, ``n_b`` and ``n_groups``.  Both encode the text behind one
     space.  Null and empty texts have no tokens, nor has a text that either
     tokenizer doesn't give back byte for byte.  The table is stored, so later
     steps don't encode again; other columns are not carried.
     """
     spark = docs.sparkSession
-    ranks = load_byte_level(byte_file)
     with open(piece_file, "rb") as fh:
-        sent = spark.sparkContext.broadcast((bpe.build_tables(ranks), {i: t for t, i in ranks.items()}, fh.read()))
+        sent = spark.sparkContext.broadcast(Tokenizers(load_byte_level(byte_file), fh.read()))
 
     def run(batches):
-        both = Tokenizers(*sent.value)
+        both = sent.value
         for batch in batches:
-            for block in arrays.blocks(batch.column(1)):
+            for block in arrays.blocks(batch.column(1), BLOCK_BYTES):
                 ids = batch.column(0).slice(block.first, len(block.offsets) - 1)
-                yield pa.RecordBatch.from_arrays([ids, *both.align(block)], names=["id", "a", "b", "a_sizes", "b_sizes"])
+                yield pa.RecordBatch.from_arrays([ids, *both.align(block)], names=["id", "a", "b", "a_sizes", "b_sizes", "digest"])
 
     text = F.col(text_col).cast("string")
-    source = docs.select(F.col(id_col).alias("id"), F.when(F.length(text) > 0, F.concat(F.lit(" "), text)).alias("text"))
+    source = docs.select(F.col(id_col).alias("id"), F.when(F.length(text) > 0, F.concat(F.lit(" "), text)).otherwise("").alias("text"))
     kind = source.schema["id"].dataType.simpleString()
     path = job_dir(spark, "alignment")
-    found = source.mapInArrow(run, f"id {kind}, a array<int>, b array<int>, a_sizes array<int>, b_sizes array<int>")
-    found.select(F.col("id").alias(id_col), F.monotonically_increasing_id().alias("row"), "a", "b", "a_sizes", "b_sizes").write.option(
-        "compression", "zstd").parquet(path)
+    found = source.mapInArrow(run, f"id {kind}, a array<int>, b array<int>, a_sizes array<int>, b_sizes array<int>, digest string")
+    sizes = (F.size(c).cast("bigint").alias(n) for c, n in (("a", "n_a"), ("b", "n_b"), ("a_sizes", "n_groups")))
+    found.select(
+        F.col("id").alias(id_col), F.monotonically_increasing_id().alias("row"), "a", "b", "a_sizes", "b_sizes", "digest", *sizes
+    ).write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -259,33 +296,10 @@ def count_links(aligned: DataFrame, a_sizes: np.ndarray, b_sizes: np.ndarray) ->
     return rows.select("pair", "docs", (F.col("docs") == most).alias("best"))
 
 
-def write_groups(a, n_a, a_groups, b, b_groups) -> tuple[np.ndarray, np.ndarray]:
-    """The groups of texts as ``a1,a2|b1;a3|b2``, in bytes, and where each text ends (with one separator too many)."""
-    tokens = np.empty(len(a) + len(b), np.int64)
-    before_a = np.repeat(np.cumsum(b_groups) - b_groups, a_groups)
-    before_b = np.repeat(np.cumsum(a_groups), b_groups)
-    tokens[np.arange(len(a)) + before_a] = a
-    tokens[np.arange(len(b)) + before_b] = b
-    size = np.ones(len(tokens), np.int64)
-    for power in range(1, 10):
-        size += tokens >= 10 ** power
-    ends = np.cumsum(size + 1)
-    out = np.full(int(ends[-1]) if len(ends) else 0, ord(","), np.uint8)
-    for place in range(int(size.max(initial=0))):
-        has = size > place
-        out[ends[has] - 2 - place] = 48 + tokens[has] // 10 ** place % 10
-    last = np.cumsum(a_groups + b_groups)
-    out[ends[last - b_groups - 1] - 1] = ord("|")
-    out[ends[last - 1] - 1] = ord(";")
-    whole = np.concatenate([[0], ends[last - 1]])
-    return out, whole[np.searchsorted(np.cumsum(a_groups), np.cumsum(n_a), "right")]
-
-
 def link_texts(aligned: DataFrame, pairs: DataFrame, a_sizes: np.ndarray, b_sizes: np.ndarray) -> DataFrame:
-    """Per row of ``aligned``: its links, how many are best ones, their summed counts, and a digest of its groups.
+    """Per row of ``aligned``: its links, how many are best ones, and their summed counts.
 
-    Columns: ``row``, ``n_links``, ``n_best``, ``count_sum`` and
-    ``groups_sha256`` (empty without tokens).  Counts of frequent pairs are
+    Columns: ``row``, ``n_links``, ``n_best`` and ``count_sum``.  Counts of frequent pairs are
     looked up in place; only rarer pairs meet ``pairs`` in a join.
     """
     total = pairs.count()
@@ -293,11 +307,11 @@ def link_texts(aligned: DataFrame, pairs: DataFrame, a_sizes: np.ndarray, b_size
     least = pairs.agg(F.percentile_approx("docs", share, 10000)).first()[0] if share > 0 else 0
     frequent = pairs.where(F.col("docs") > least).orderBy("pair").toArrow()
     sent = aligned.sparkSession.sparkContext.broadcast(tuple(frequent[c].to_numpy() for c in ("pair", "docs", "best")))
-    names = ["row", "pair", "n_links", "n_best", "count_sum", "groups_sha256"]
+    names = ["row", "pair", "n_links", "n_best", "count_sum"]
 
     def run(batches):
         known, docs, best = sent.value
-        for part, ((a, n_a), (b, _), (a_groups, _), (b_groups, _)) in _parts(batches, (1, 2, 3, 4)):
+        for part, ((a, n_a), (b, _)) in _parts(batches, (1, 2)):
             key, n = _links(a, b, a_sizes, b_sizes)
             key, number = np.unique(key, return_inverse=True)
             at = np.minimum(np.searchsorted(known, key), max(len(known) - 1, 0))
@@ -306,28 +320,23 @@ def link_texts(aligned: DataFrame, pairs: DataFrame, a_sizes: np.ndarray, b_size
             links = _owners(n, n_a)
             heads = np.concatenate([[0], np.cumsum(links)])
             sums = [np.diff(np.concatenate([[0], np.cumsum(x[number])])[heads]) for x in (top.astype(np.int64), count)]
-            text, ends = write_groups(a, n_a, a_groups, b, b_groups)
-            starts = np.append(0, ends[:-1])[:len(ends)]
-            digests = [sha256(text[i:j - 1]).hexdigest() if j > i else "" for i, j in zip(starts.tolist(), ends.tolist())]
             row = part.column(0).to_numpy()
             yield pa.RecordBatch.from_arrays([
-                part.column(0), pa.array(-1 - row), pa.array(links), pa.array(sums[0]), pa.array(sums[1]), pa.array(digests)], names=names)
+                part.column(0), pa.array(-1 - row), pa.array(links), pa.array(sums[0]), pa.array(sums[1])], names=names)
             rare = np.flatnonzero(~held[number])
             owner = np.searchsorted(heads, rare, "right") - 1
             one = pa.array(np.ones(len(rare), np.int64))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(row[owner]), pa.array(key[number[rare]]), one, one, one, pa.nulls(len(rare), pa.string())], names=names)
+            yield pa.RecordBatch.from_arrays([pa.array(row[owner]), pa.array(key[number[rare]]), one, one, one], names=names)
 
-    rows = aligned.select("row", "a", "b", "a_sizes", "b_sizes").mapInArrow(
-        run, "row bigint, pair bigint, n_links bigint, n_best bigint, count_sum bigint, groups_sha256 string")
+    rows = aligned.select("row", "a", "b").mapInArrow(
+        run, "row bigint, pair bigint, n_links bigint, n_best bigint, count_sum bigint")
     # A text's own row has a negative pair, which no count has; all others are links.
     joined = rows.join(pairs, "pair", "left")
     own = F.col("pair") < 0
     return joined.groupBy("row").agg(
         F.sum(F.when(own, F.col("n_links"))).alias("n_links"),
         F.sum(F.when(own, F.col("n_best")).otherwise(F.col("best").cast("bigint"))).alias("n_best"),
-        F.sum(F.when(own, F.col("count_sum")).otherwise(F.col("docs"))).alias("count_sum"),
-        F.max("groups_sha256").alias("groups_sha256"))
+        F.sum(F.when(own, F.col("count_sum")).otherwise(F.col("docs"))).alias("count_sum"))
 
 
 def document_alignment(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -338,7 +347,6 @@ def document_alignment(spark: SparkSession, tables_dir: str, tokenizer_dir: str
     aligned = align(read_table(spark, tables_dir, "documents"), *files)
     sizes = token_sizes(*files)
     pairs = count_links(aligned, *sizes).checkpoint()
-    counted = aligned.select(
-        "doc_id", "row", *(F.size(c).cast("bigint").alias(n) for c, n in (("a", "n_a"), ("b", "n_b"), ("a_sizes", "n_groups"))))
+    counted = aligned.select("doc_id", "row", "n_a", "n_b", "n_groups", F.col("digest").alias("groups_sha256"))
     return counted.join(link_texts(aligned, pairs, *sizes), "row").select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

@@ -77,7 +77,7 @@ def test_equals_plain_python(spark, made_up_docs, files, libraries, monkeypatch,
             groups.append(([x[0] for x in a if done < x[2] <= cut], [y[0] for y in b if done < y[2] <= cut], cut))
         assert (r["a_sizes"], r["b_sizes"]) == ([len(g[0]) for g in groups], [len(g[1]) for g in groups])
         told = ";".join("|".join(",".join(map(str, side)) for side in g[:2]) for g in groups)
-        assert r["groups_sha256"] == (sha256(told.encode()).hexdigest() if told else "")
+        assert r["digest"] == (sha256(told.encode()).hexdigest() if told else "")
         assert (r["n_links"], r["n_best"], r["count_sum"]) == (
             len(links[i]), sum(docs_of[p] == highest[p[0]] for p in links[i]), sum(docs_of[p] for p in links[i]))
     assert not got[len(texts) - 1]["a"] and len(got) == len(texts)
