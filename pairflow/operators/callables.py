@@ -14,16 +14,24 @@ A left fold of an arbitrary binary function is sequential by definition, so
 one key's rows are folded by one task.  If the function is associative, pass
 ``associative=True``: each contiguous chunk of the order range is folded in
 parallel and the chunk results folded after, which splits a hot key.
+``fold_in_stretches`` is for any other function over long keys: it stores every
+key's running result after each stretch of the order, so that a stopped run
+goes on from there.
 """
 
 from __future__ import annotations
 
+import os
+import uuid
 from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType, _parse_datatype_string
 
+from pairflow.storage import path_exists, subfolders
+
+STRETCH_ROWS = 1 << 28  # folded before the running results are stored
 HELD_KEYS = 100_000  # of a partition, with their partial results, before these are sent on
 
 
@@ -95,6 +103,58 @@ def python_reduce(df: DataFrame, key: str, value: str, fn: Callable, order_by: S
     return _sequential_fold(partial, ["key"], ["o0"], fn, key_type, value_type)
 
 
+def _finished(spark, folder: str) -> dict[str, str]:
+    """The complete tables in ``folder`` by the part of their name before the dash."""
+    names = subfolders(spark, folder)
+    return {n.split("-")[0]: os.path.join(folder, n) for n in names if path_exists(spark, os.path.join(folder, n, "_SUCCESS"))}
+
+
+def fold_in_stretches(df: DataFrame, key: str, value: str, fn: Callable, order_by: Sequence[str],
+                      value_type: str, folder: str, stretch_rows: int = STRETCH_ROWS) -> DataFrame:
+    """The left fold of ``python_reduce`` for any function, stretch by stretch: (key, value).
+
+    The first order column (a number) is cut into stretches of about
+    ``stretch_rows`` rows; rows with an equal first order value stay together.
+    Each stretch goes on from every key's running result and stores the new
+    ones in ``folder``.  Called again with the same folder, a stopped run
+    resumes after its last complete stretch.  The folder belongs to one input
+    and one function; what an interrupted attempt left there is passed over.
+    """
+    spark = df.sparkSession
+    order_cols = [f"o{i}" for i in range(len(order_by))]
+    live = df.where(F.col(value).isNotNull()).select(
+        F.col(key).alias("key"), F.col(value).cast(value_type).alias("v"), *[F.col(o).alias(n) for o, n in zip(order_by, order_cols)])
+
+    def store(rows: DataFrame, name: str) -> DataFrame:
+        path = os.path.join(folder, f"{name}-{uuid.uuid4().hex}")
+        rows.write.parquet(path)
+        return spark.read.schema(rows.schema).parquet(path)
+
+    done = _finished(spark, folder)
+    if "cuts" in done:
+        cuts = spark.read.parquet(done["cuts"])
+    else:
+        n = max(1, -(-df.count() // stretch_rows))
+        places = F.percentile_approx("o0", F.lit([i / n for i in range(1, n)] or [0.5]), F.lit(10 * n))
+        found = live.agg(places.alias("cuts")).select(F.array_distinct("cuts").alias("cuts"))
+        cuts = store(found.withColumn("cuts", F.when(F.lit(n > 1), F.col("cuts"))), "cuts")
+    inner = cuts.first()["cuts"] or []
+    results = None
+    for i, (after, last) in enumerate(zip([None, *inner], [*inner, None])):
+        name = f"stretch{i:06d}"
+        if name in done:
+            results = spark.read.parquet(done[name])
+            continue
+        rows = live if after is None else live.where(F.col("o0") > after)
+        if last is not None:
+            rows = rows.where((F.col("o0") <= last) | F.col("o0").isNull())
+        if results is not None:  # a running result has no order values, so it comes before the stretch
+            earlier = results.select("key", F.col("value").alias("v"), *(F.lit(None).cast(live.schema[o].dataType).alias(o) for o in order_cols))
+            rows = rows.unionByName(earlier)
+        results = store(_sequential_fold(rows, ["key"], order_cols, fn, dict(live.dtypes)["key"], value_type), name)
+    return results
+
+
 def _combine_locally(live: DataFrame, fn: Callable, key_type: str, value_type: str, held_keys: int = HELD_KEYS) -> DataFrame:
     """Partial results (key, value) of each partition, folded in arrival order; at most HELD_KEYS keys are held."""
     out_type = _parse_datatype_string(f"key {key_type}, value {value_type}")

@@ -15,8 +15,10 @@ partially before the shuffle and a hot key is never gathered in one task:
 * concatenation: associative, so chunks of the order range are joined first
   and the chunk strings joined after.
 
-``merge_by_key`` takes any associative and commutative Column function and
-merges partial results, however large a key is.  ``fold_by_key`` takes any
+``merge_by_key`` takes any associative and commutative Column function,
+combines each task's rows before the shuffle and merges partial results,
+however large a key is.  ``merge_in_order_by_key`` does so for functions that
+need the order, neighbours first.  ``fold_by_key`` takes any
 Column function at all; it keeps a key's values in one sorted array, so it is
 for keys of bounded size.
 """
@@ -26,8 +28,10 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from pairflow.functions.exact import EXACT, chunk_index, exact_mean, exact_sum_of, exact_sum_parts, literal_array
 
@@ -378,6 +382,25 @@ def fold_by_key(
     return agg.select("key", folded.alias("value"))
 
 
+def _merged(values: Column, merge: Callable[[Column, Column], Column]) -> Column:
+    return F.reduce(F.slice(values, 2, F.size(values)), F.get(values, F.lit(0)), merge)
+
+
+def _gathered(rows: DataFrame) -> DataFrame:
+    """``rows`` (key, value) with the values of equal keys of each Arrow batch in one array, without a shuffle."""
+
+    def run(batches):
+        for batch in batches:
+            places = pa.table({"key": batch.column(0), "place": pa.array(range(batch.num_rows), pa.int64())})
+            groups = places.group_by("key", use_threads=False).aggregate([("place", "list")]).combine_chunks()
+            lists = groups["place_list"].combine_chunks()
+            values = pa.ListArray.from_arrays(lists.offsets, batch.column(1).take(lists.values))
+            yield pa.RecordBatch.from_arrays([groups["key"].combine_chunks(), values], names=["key", "a"])
+
+    key, value = (rows.schema[c].dataType for c in ("key", "value"))
+    return rows.select("key", "value").mapInArrow(run, StructType().add("key", key).add("a", ArrayType(value)))
+
+
 def merge_by_key(
     df: DataFrame,
     key: str,
@@ -388,22 +411,55 @@ def merge_by_key(
 ) -> DataFrame:
     """Each key's non-null values merged by an associative and commutative Column function: (key, value).
 
-    Rows of a key are dealt by a hash of ``row_id`` into groups of about
-    ``group_rows``; each group is merged, then groups of partial results, until
-    one is left.  A hot key is shared by many tasks, and none holds more than
-    such a group.
+    Every task first merges the rows of a key that it reads together, so a hot
+    key sends few rows through the shuffle.  These partial results are dealt
+    into groups of about ``group_rows`` by a hash of ``row_id``, each group is
+    merged, then groups of groups, until one is left: no task holds more than
+    such a group of a key.
     """
-    rows = df.select(F.col(key).alias("key"), F.xxhash64(row_id).alias("part"), value.alias("value")).where(F.col("value").isNotNull())
+    rows = df.select(F.col(key).alias("key"), F.struct(F.xxhash64(row_id).alias("part"), value.alias("value")).alias("value"))
+    rows = _gathered(rows.where(F.col("value.value").isNotNull()))
+    rows = rows.select("key", F.get("a", F.lit(0))["part"].alias("part"), _merged(F.transform("a", lambda x: x["value"]), merge).alias("value"))
     parts = df.count()
     while True:
         parts = -(-parts // group_rows) or 1
         grouped = rows.groupBy("key", F.pmod("part", F.lit(parts)).alias("part")).agg(F.collect_list("value").alias("a"))
-        merged = F.reduce(F.slice("a", 2, F.size("a")), F.get("a", F.lit(0)), merge)
-        rows = grouped.select("key", "part", merged.alias("value"))
+        rows = grouped.select("key", "part", _merged(F.col("a"), merge).alias("value"))
         if parts == 1:
             return rows.drop("part")
 
 
+def merge_in_order_by_key(
+    df: DataFrame,
+    key: str,
+    value: Column,
+    merge: Callable[[Column, Column], Column],
+    order_by: Sequence[str],
+    chunk_width: int = 4096,
+) -> DataFrame:
+    """Each key's non-null values merged in ``order_by`` order by an associative Column function: (key, value).
+
+    The function needn't be commutative.  Values whose first order column (an
+    integer; null comes first) lies in the same chunk of ``chunk_width`` are
+    merged first, then ``chunk_width`` neighbouring chunks, and so on, so the
+    rows of a hot key are shared by many tasks.
+    """
+    first = F.col(order_by[0])
+    rows = df.select(F.col(key).alias("key"), first.cast("bigint").alias("place"), _order_struct(order_by).alias("o"), value.alias("value"))
+    rows = rows.where(F.col("value").isNotNull())
+    low, high = df.agg(F.min(first), F.max(first)).first()
+    span = (high - low) if low is not None else 0
+    rows = rows.withColumn("place", F.col("place") - F.lit(low or 0))
+    while True:
+        span //= chunk_width
+        rows = rows.withColumn("place", F.floor(F.col("place") / F.lit(chunk_width)) if span else F.lit(0))
+        grouped = rows.groupBy("key", "place").agg(F.sort_array(F.collect_list(F.struct("o", "value"))).alias("a"))
+        merged = _merged(F.transform("a", lambda x: x["value"]), merge)
+        rows = grouped.select("key", "place", F.get("a", F.lit(0))["o"].alias("o"), merged.alias("value"))
+        if not span:
+            return rows.select("key", "value")
+
+
 # --- level-by-level subtraction ---------------------------------------------
 
 def _block_sum(b: int) -> int:

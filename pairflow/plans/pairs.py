@@ -15,6 +15,7 @@ from pairflow.operators import callables, mapping, reducers, sketches
 from pairflow.operators.frequency import count_by, extremes
 from pairflow.operators.reducers import AffineModFold
 from pairflow.sources.tables import read_table
+from pairflow.storage import job_dir
 
 ORDER = ["seq", "pair_id"]
 # The fixed-order reducer of the reduce jobs: f(a, b) = (31 a + b) mod 1000003.
@@ -100,6 +101,10 @@ def _word_terms(word, pair_id):
     return [(piece, pair_id) for piece in word.split(" ") if piece]
 
 
+def _hash_step(result, value):
+    return (31 * result + value) % 1_000_003
+
+
 def _chain(first, second):
     """Two hash folds one after the other; ``factor`` is what the second multiplies an earlier result by."""
     return {
@@ -120,9 +125,13 @@ def python_flat_map(spark: SparkSession, tables_dir: str) -> DataFrame:
                                      "key string, value bigint")
 
 
-def python_reduce(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The hash fold through a user Python function in (seq, pair_id) order; equals ``reduce_by_key``."""
-    return reduce_by_key_python_associative(spark, tables_dir).select("key", "value")
+def python_reduce(spark: SparkSession, tables_dir: str, run: str | None = None) -> DataFrame:
+    """The hash fold through a user Python function in (seq, pair_id) order; equals ``reduce_by_key``.
+
+    With the name of a ``run`` that was stopped, it goes on after that run's last stored results.
+    """
+    folder = job_dir(spark, "python_reduce", run)
+    return callables.fold_in_stretches(_pairs(spark, tables_dir), "key", "value", _hash_step, ORDER, "bigint", folder)
 
 
 def reduce_by_key_python_associative(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -142,5 +142,5 @@ def sink_rows(spark: SparkSession, sink: str, schema: StructType | str) -> DataF
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     if not path_exists(spark, sink):
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(sink)
+    return spark.read.schema(schema).parquet(sink)  # no file need exist yet
 

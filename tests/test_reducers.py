@@ -166,3 +166,54 @@ def test_results_do_not_depend_on_partitioning(spark, pairs_rows):
         df = inline_table(spark, list(reversed(pairs_rows)), SCHEMA).repartition(parts)
         outs.append(as_dict(reducers.affine_fold_by_key(df, "key", "value", ["seq", "pair_id"], fold, chunk_width=64)))
     assert outs[0] == outs[1] == outs[2]
+
+
+def _unlike_any_order(a, b):
+    return (31 * a - b) % 1_000_003
+
+
+@pytest.mark.parametrize("stretch_rows", [10**6, 700])
+def test_fold_in_stretches(pairs, pairs_rows, stretch_rows, tmp_path):
+    got = as_dict(callables.fold_in_stretches(
+        pairs, "key", "value", _unlike_any_order, ["seq", "pair_id"], "bigint", str(tmp_path), stretch_rows))
+    assert got == python_fold(pairs_rows, _unlike_any_order)
+
+
+def test_stopped_fold_goes_on_after_its_last_stretch(spark, tmp_path):
+    """A made-up function that fails at one value; then only the rows from that stretch on are folded again."""
+    rows = [("k", i, i, i) for i in range(1000)]
+    df = inline_table(spark, rows, SCHEMA)
+    calls = spark.sparkContext.accumulator(0)
+
+    def failing(a, b):
+        if b == 777:
+            raise ValueError("made-up failure")
+        return a + b
+
+    def counted(a, b):
+        calls.add(1)
+        return a + b
+
+    with pytest.raises(Exception, match="made-up failure"):
+        callables.fold_in_stretches(df, "key", "value", failing, ["seq"], "bigint", str(tmp_path), 250)
+    assert as_dict(callables.fold_in_stretches(df, "key", "value", counted, ["seq"], "bigint", str(tmp_path), 250)) == {"k": 499500}
+    assert 0 < calls.value <= 510
+
+
+@pytest.mark.parametrize("width", [2, 50, 4096])
+def test_merge_in_order(spark, pairs, pairs_rows, width):
+    """Joining strings needs the order; a hot key is shared by many groups."""
+    joined = reducers.merge_in_order_by_key(
+        pairs, "key", F.concat(F.col("value").cast("string"), F.lit(",")), lambda a, b: F.concat(a, b), ["seq", "pair_id"], width)
+    expected = python_fold([(k, None if v is None else f"{v},", s, p) for k, v, s, p in pairs_rows], lambda a, b: a + b)
+    assert as_dict(joined) == expected
+    assert reducers.merge_in_order_by_key(pairs.limit(0), "key", F.col("value"), lambda a, b: a, ["seq"]).count() == 0
+
+
+def test_merge_combines_before_the_shuffle(spark):
+    """200,000 rows of one key: few partial results are left for the first shuffle."""
+    df = spark.range(200_000).select(F.lit("hot").alias("key"), "id").repartition(4).persist()
+    rows = reducers._gathered(df.select("key", F.col("id").alias("value")))
+    assert rows.count() <= 24
+    assert as_dict(reducers.merge_by_key(df, "key", F.col("id"), lambda a, b: a + b, "id")) == {"hot": 200_000 * 199_999 // 2}
+    df.unpersist()

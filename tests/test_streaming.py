@@ -150,3 +150,12 @@ def test_replayed_batch_replaces_its_own_version(spark, tmp_path):
     for batch_id, rows in [(0, [("a", 1), (None, 1)]), (1, [("a", 2)]), (1, [("a", 2)]), (2, [(None, 5), ("b", 1)])]:
         write(spark.createDataFrame(rows, schema), batch_id)
     assert sorted(map(tuple, current_rows(spark, path, schema).collect()), key=str) == [("a", 2), ("b", 1), (None, 5)]
+
+
+def test_windows_that_are_all_still_open(spark, tmp_path):
+    """Two made-up rows within an hour: no window has closed when the stream ends."""
+    rows = [(i, "k", i, "w", i, dt.datetime(2026, 1, 5, 10, 20 * i)) for i in range(2)]
+    inbox, sink, ckpt = (str(tmp_path / d) for d in ("inbox", "sink", "ckpt"))
+    spark.createDataFrame(rows, "pair_id bigint, key string, value bigint, word string, seq bigint, ts timestamp_ntz").coalesce(1).write.parquet(inbox)
+    got = keyed.window_count_job(spark, inbox, sink, ckpt).collect()
+    assert [(r["key"], r["window_start"].hour, r["n_pairs"]) for r in got] == [("k", 10, 2)]
