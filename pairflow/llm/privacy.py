@@ -1,10 +1,9 @@
-"""Personal data in texts, and the terms around it that give it away.
+"""Personal data in texts, and the terms that give it away.
 
-Patterns find e-mail and IP addresses, card and phone numbers.  A term near
-such an entity discloses it when knowing the term tells most of what there is
-to know about the entity: their pointwise mutual information over the corpus,
-as a share of the entity's own information, reaches ``DISCLOSURE``.  Such
-terms are marked like the entity itself, and only next to it.
+Patterns find e-mail and IP addresses, card and phone numbers.  How strongly a
+term reveals such an entity is estimated from the texts that hold both: if
+knowing the term leaves almost no doubt about the entity, the term is marked
+wherever it stands in a text with the entity.
 """
 
 from __future__ import annotations
@@ -21,9 +20,8 @@ from pairflow.sources.tables import read_table
 from pairflow.storage import shared_dir
 
 KINDS = ("email", "ip", "card", "phone", "term")
-NEAR_WORDS = 5  # on either side of an entity
-DISCLOSURE = 0.9
-LEAST_CONTEXTS = 3  # different surroundings in which term and entity must meet
+DOUBT_LEFT = 0.6  # bits that a disclosing term may leave open about its entity
+LEAST_TOLD = 2.0  # bits that it must tell
 FILTER_SLOTS = 1 << 22
 
 _LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
@@ -72,52 +70,47 @@ def _lower(text: str) -> str:
     return text.encode("utf-8", "surrogatepass").lower().decode("utf-8", "surrogatepass")
 
 
-def surroundings(text: str, found: list[tuple[int, int, str]]):
-    """For each entity its value and the words near it, as (value, [(word, start, end)])."""
-    words = [(m.start(), m.end()) for m in _WORD.finditer(text)]
-    starts = np.array([w[0] for w in words])
-    ends = np.array([w[1] for w in words])
-    for start, end, kind in found:
-        first, last = np.searchsorted(ends, start, "right"), np.searchsorted(starts, end)
-        near = [*words[max(0, first - NEAR_WORDS):first], *words[last:last + NEAR_WORDS]]
-        free = [(a, b) for a, b in near if not any(a < f[1] and f[0] < b for f in found)]
-        yield f"{kind}:{_lower(text[start:end])}", [(_lower(text[a:b]), a, b) for a, b in free]
+def words_around(text: str, found: list[tuple[int, int, str]]) -> list[tuple[str, int, int]]:
+    """The words (A-Z lower-cased, start, end) of a text that don't touch an entity."""
+    places = [m.span() for m in _WORD.finditer(text)]
+    ends = np.array([b for _, b in places])
+    free = np.ones(len(places), bool)
+    starts = np.array([a for a, _ in places])
+    for start, end, _ in found:
+        free[np.searchsorted(ends, start, "right"):np.searchsorted(starts, end)] = False
+    return [(_lower(text[a:b]), a, b) for (a, b), ok in zip(places, free) if ok]
 
 
-_FOUND = ("id bigint, spans array<struct<start: int, end: int, kind: string>>, "
-          "near array<struct<entity: string, context: bigint, words: array<struct<term: string, start: int, end: int>>>>")
+_SPAN = pa.struct([("start", pa.int32()), ("end", pa.int32()), ("kind", pa.string())])
+_PLACED = pa.struct([("term", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
+_FOUND = ("spans array<struct<start: int, end: int, kind: string>>, entities array<string>, text bigint, "
+          "words array<struct<term: string, start: int, end: int>>")
 
 
 def find_entities(docs: DataFrame) -> DataFrame:
-    """Rows (id, spans, near) of (id, text): each text's entities and what surrounds them."""
+    """Each text of (id, text): its entities' spans and distinct values, a hash of the text, and its other words.
+
+    Words are listed only for texts with an entity.
+    """
 
     def run(batches):
-        spans_type, near_type = (pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("kind", pa.string())])),
-                                 pa.list_(pa.struct([("entity", pa.string()), ("context", pa.int64()), ("words", pa.list_(
-                                     pa.struct([("term", pa.string()), ("start", pa.int32()), ("end", pa.int32())])))])))
         for batch in batches:
             for block in arrays.blocks(batch.column(1)):
                 marks = np.flatnonzero((block.data == ord("@")) | ((block.data >= 48) & (block.data <= 57)))
                 n = len(block.offsets) - 1
-                spans, near = [[]] * n, [[]] * n
+                spans, entity, words = [[]] * n, [[]] * n, [[]] * n
                 for i in np.flatnonzero(np.diff(np.searchsorted(marks, block.offsets))):
                     text = block.data[block.offsets[i]:block.offsets[i + 1]].tobytes().decode("utf-8", "replace")
                     if found := entities(text):
                         spans[i] = [{"start": a, "end": b, "kind": k} for a, b, k in found]
-                        near[i] = [{
-                            "entity": value, "words": [{"term": w, "start": a, "end": b} for w, a, b in words],
-                            "context": int(arrays.hashes(*_slice(" ".join(w for w, _, _ in words))).view(np.int64)[0]),
-                        } for value, words in surroundings(text, found)]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(block.first, n), pa.array(spans, spans_type), pa.array(near, near_type)],
-                    names=["id", "spans", "near"])
-
-    return docs.mapInArrow(run, _FOUND)
+                        entity[i] = sorted({f"{k}:{_lower(text[a:b])}" for a, b, k in found})
+                        words[i] = [{"term": w, "start": a, "end": b} for w, a, b in words_around(text, found)]
+                text = arrays.hashes(block.data, block.offsets[:-1], block.offsets[1:]).view(np.int64)
+                yield pa.RecordBatch.from_arrays([
+                    batch.column(0).slice(block.first, n), pa.array(spans, pa.list_(_SPAN)), pa.array(entity, pa.list_(pa.string())),
+                    pa.array(text), pa.array(words, pa.list_(_PLACED))], names=["id", "spans", "entities", "text", "words"])
 
-
-def _slice(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    data = np.frombuffer(text.encode("utf-8", "surrogatepass"), np.uint8)
-    return data, np.array([0]), np.array([len(data)])
+    return docs.mapInArrow(run, f"id bigint, {_FOUND}")
 
 
 def document_counts(texts: DataFrame, terms: DataFrame) -> DataFrame:
@@ -144,15 +137,42 @@ def document_counts(texts: DataFrame, terms: DataFrame) -> DataFrame:
                 w = arrays.words(block)
                 hit = np.flatnonzero(sent.value[arrays.hashes(data, w.starts, w.ends) % np.uint64(FILTER_SLOTS)])
                 owner = np.searchsorted(w.bounds, hit, "right") - 1
-                yield pa.RecordBatch.from_arrays(
-                    [arrays.slices(data, w.starts[hit], w.ends[hit], pa.string()), pa.array(owner + block.first)],
-                    names=["term", "row"])
-
-    if not slots.any():
-        return terms.select("term", F.lit(0).cast("bigint").alias("docs")).limit(0)
-    # The same word of one text arrives from one batch: (partition, row) stands for the text.
-    rows = texts.mapInArrow(count, "term string, row bigint").withColumn("part", F.spark_partition_id())
-    return rows.groupBy("term", "part", "row").count().groupBy("term").agg(F.count("*").alias("docs"))
+                key, first, number = np.unique(
+                    arrays.hashes(data, w.starts[hit], w.ends[hit]), return_index=True, return_inverse=True)
+                once = np.unique(owner * max(len(key), 1) + number) % max(len(key), 1)  # each word once a text
+                at = hit[first]
+                yield pa.RecordBatch.from_arrays([
+                    arrays.slices(data, w.starts[at], w.ends[at], pa.string()), pa.array(np.bincount(once, minlength=len(key)))],
+                    names=["term", "docs"])
+
+    rows = texts.mapInArrow(count, "term string, docs bigint").groupBy("term").agg(F.sum("docs").alias("docs"))
+    return rows.join(terms, "term", "left_semi")
+
+
+def disclosing_terms(found: DataFrame, texts: DataFrame) -> DataFrame:
+    """Rows (entity, term): the terms that reveal an entity, by how the corpus uses them.
+
+    With a term in w rows, d of them with the entity in n different texts, the
+    entity's probability given the term is estimated as d / w * n / (n + 1):
+    copies of a text are no further evidence, and one text alone, all of whose
+    words meet the entity once, never suffices.  ``found`` comes, stored, from
+    ``find_entities`` with a ``row`` number.
+    """
+    share = 2 ** -DOUBT_LEFT
+    held = found.select("row", "text", F.explode("entities").alias("entity"))
+    of_entity = held.groupBy("entity").agg(F.count("*").alias("entity_docs"), F.count_distinct("text").alias("texts")).where("texts > 1")
+    held = held.join(of_entity.drop("texts"), "entity")
+    words = found.select("row", "text", F.explode(F.array_distinct(F.transform("words", lambda w: w["term"]))).alias("term"))
+    repeated = words.groupBy("term").agg(F.min("text").alias("a"), F.max("text").alias("b")).where("a < b").select("term").checkpoint()
+    counts = document_counts(texts, repeated).checkpoint()
+    # A term in far more texts than the entity can't reveal it, so common words meet only common entities.
+    near = F.col("docs") * share <= F.col("entity_docs")
+    met = held.join(words.drop("text").join(counts, "term"), "row").where(near)
+    met = met.groupBy("entity", "term", "entity_docs", "docs", "text").agg(F.count("*").alias("rows"))
+    met = met.groupBy("entity", "term", "entity_docs", "docs").agg(F.sum("rows").alias("rows"), F.count("*").alias("n"))
+    likely = F.col("rows") / F.col("docs") * F.col("n") / (F.col("n") + 1)
+    told = F.log2(likely) + F.log2(F.lit(found.count()) / F.col("entity_docs"))
+    return met.where((likely >= share) & (told >= LEAST_TOLD)).select("entity", "term")
 
 
 def find_private(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -160,24 +180,15 @@ def find_private(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     Kinds are those of ``KINDS``; ``term`` marks disclosing terms, all others
     are entities.  A null or empty text has none.  Other columns are not
-    carried.  Surroundings that are equal word for word count once, so copies
-    of a text are no evidence; rows with the same id share their terms.
+    carried; every row is judged for itself, also with a repeated id.
     """
     shared_dir(docs.sparkSession)
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).cast("string").alias("text"))
-    found = find_entities(texts).checkpoint()
-    near = found.select("id", F.explode("near").alias("n")).select("id", "n.*")
-    met = near.select("entity", "context", F.explode("words.term").alias("term")).distinct()
-    met = met.groupBy("entity", "term").agg(F.count("*").alias("together")).where(F.col("together") >= LEAST_CONTEXTS)
-    of_entity = near.groupBy("entity").agg(F.count_distinct("context").alias("contexts"))
-    met = met.checkpoint()
-    terms = document_counts(texts.select("text"), met.select("term").distinct())
-    total = found.count()
-    own = -F.log(F.col("contexts") / total)
-    shared = F.log(F.col("together") * F.lit(total) / (F.col("contexts") * F.greatest("docs", "together")))
-    told = met.join(of_entity, "entity").join(terms, "term").where(shared >= DISCLOSURE * own).select("entity", "term")
-    words = near.select("id", "entity", F.explode("words").alias("w")).select("id", "entity", "w.*")
-    extra = words.join(told, ["entity", "term"]).groupBy("id").agg(
+    found = find_entities(texts).withColumn("row", F.monotonically_increasing_id()).checkpoint()
+    told = disclosing_terms(found, texts.select("text"))
+    held = found.select("row", F.explode("entities").alias("entity")).join(told, "entity").select("row", "term").distinct()
+    words = found.select("row", F.explode("words").alias("w")).select("row", "w.*")
+    extra = words.join(held, ["row", "term"]).groupBy("row").agg(
         F.collect_set(F.struct("start", "end", F.lit("term").alias("kind"))).alias("terms"))
     order = F.create_map(*(F.lit(x) for i, k in enumerate(KINDS) for x in (k, i)))
     spans = F.transform(
@@ -185,7 +196,7 @@ def find_private(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
             F.concat("spans", F.coalesce("terms", F.array().cast("array<struct<start: int, end: int, kind: string>>"))),
             lambda s: F.struct(s["start"], order[s["kind"]], s["end"], s["kind"]))),
         lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind")))
-    return found.join(extra, "id", "left").select(F.col("id").alias(id_col), spans.alias("spans"))
+    return found.join(extra, "row", "left").select(F.col("id").alias(id_col), spans.alias("spans"))
 
 
 def redact(text: str, spans: list[tuple[int, int, str]]) -> str:

@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 
 from pairflow.llm import arrays, bpe, brown, lines, neardup, passages, privacy
 from pairflow.llm.components import components
@@ -170,3 +171,35 @@ def test_disclosing_terms(spark):
     clean = privacy.redact_private(spark.createDataFrame(rows, "doc_id bigint, text string"), found)
     assert clean.where("doc_id = 1").first()["text"] == "y1 wrote to [term] at [email] about word1"
 
+
+def test_disclosing_terms_equal_plain_counts(spark):
+    """Made-up contacts; all texts are counted whole, copies add no evidence, and the batch size doesn't matter."""
+    rnd = random.Random(8)
+    contacts = [(f"Person{i}", f"person{i}@example.org") for i in range(12)]
+    texts = []
+    for i in range(150):
+        words = [f"w{min(rnd.randrange(60), rnd.randrange(60))}" for _ in range(30)]
+        for name, address in rnd.sample(contacts, rnd.choice([0, 0, 1, 2])):
+            words[0:0] = [name] * (rnd.random() < 0.9)
+            words.append(address)
+        texts += [" ".join(words)] * rnd.choice([1, 1, 1, 4])
+    texts += [None, "", "only once at lonely@example.org"] + ["copied thrice of copied@example.org"] * 3
+    parts = [({w for w in (t or "").lower().split()}, t) for t in texts]
+    expected = set()
+    for address in {w for words, _ in parts for w in words if "@" in w}:
+        held = [p for p in parts if address in p[0]]
+        for term in {w for words, _ in held for w in words if "@" not in w}:
+            both, n = [t for words, t in held if term in words], sum(term in words for words, _ in parts)
+            likely = len(both) / n * len(set(both)) / (len(set(both)) + 1)
+            if likely >= 2 ** -privacy.DOUBT_LEFT and np.log2(likely * len(parts) / len(held)) >= privacy.LEAST_TOLD:
+                expected.add((f"email:{address}", term))
+    docs = spark.createDataFrame([(i % 7, t) for i, t in enumerate(texts)], "id bigint, text string").repartition(3)
+    for size in (10_000, 9):
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", size)
+        try:
+            found = privacy.find_entities(docs).withColumn("row", F.monotonically_increasing_id()).checkpoint()
+            assert {tuple(r) for r in privacy.disclosing_terms(found, docs.select("text")).collect()} == expected
+        finally:
+            spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert len({e for e, _ in expected}) > 6 and not any("copied" in e or "lonely" in e for e, _ in expected)
+    assert privacy.find_private(docs.limit(0), "id").count() == 0
