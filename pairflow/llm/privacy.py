@@ -20,6 +20,7 @@ from pairflow.sources.tables import read_table
 from pairflow.storage import shared_dir
 
 KINDS = ("email", "ip", "card", "phone", "term")
+NEAR_WORDS = 5  # on either side of an entity
 DOUBT_LEFT = 0.6  # bits that a disclosing term may leave open about its entity
 LEAST_TOLD = 2.0  # bits that it must tell
 FILTER_SLOTS = 1 << 22
@@ -70,25 +71,32 @@ def _lower(text: str) -> str:
     return text.encode("utf-8", "surrogatepass").lower().decode("utf-8", "surrogatepass")
 
 
-def words_around(text: str, found: list[tuple[int, int, str]]) -> list[tuple[str, int, int]]:
-    """The words (A-Z lower-cased, start, end) of a text that don't touch an entity."""
+def words_around(text: str, found: list[tuple[int, int, str]]) -> tuple[list[tuple[str, int, int]], set[tuple[str, str]]]:
+    """The words (A-Z lower-cased, start, end) of a text that don't touch an entity, and which stand near one (entity, word)."""
     places = [m.span() for m in _WORD.finditer(text)]
-    ends = np.array([b for _, b in places])
-    free = np.ones(len(places), bool)
-    starts = np.array([a for a, _ in places])
-    for start, end, _ in found:
-        free[np.searchsorted(ends, start, "right"):np.searchsorted(starts, end)] = False
-    return [(_lower(text[a:b]), a, b) for (a, b), ok in zip(places, free) if ok]
+    starts, ends = np.array([a for a, _ in places]), np.array([b for _, b in places])
+    free, around = np.ones(len(places), bool), []
+    for start, end, kind in found:
+        first, last = np.searchsorted(ends, start, "right"), np.searchsorted(starts, end)
+        free[first:last] = False
+        around.append((entity_value(text, start, end, kind), [*range(max(0, first - NEAR_WORDS), first), *range(last, min(len(places), last + NEAR_WORDS))]))
+    near = {(value, _lower(text[slice(*places[i])])) for value, at in around for i in at if free[i]}
+    return [(_lower(text[a:b]), a, b) for (a, b), ok in zip(places, free) if ok], near
+
+
+def entity_value(text: str, start: int, end: int, kind: str) -> str:
+    return f"{kind}:{_lower(text[start:end])}"
 
 
 _SPAN = pa.struct([("start", pa.int32()), ("end", pa.int32()), ("kind", pa.string())])
 _PLACED = pa.struct([("term", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
 _FOUND = ("spans array<struct<start: int, end: int, kind: string>>, entities array<string>, text bigint, "
-          "words array<struct<term: string, start: int, end: int>>")
+          "words array<struct<term: string, start: int, end: int>>, near array<struct<entity: string, term: string>>")
+_NEAR = pa.struct([("entity", pa.string()), ("term", pa.string())])
 
 
 def find_entities(docs: DataFrame) -> DataFrame:
-    """Each text of (id, text): its entities' spans and distinct values, a hash of the text, and its other words.
+    """Each text of (id, text): its entities' spans and distinct values, a hash of the text, its other words, and which stand near an entity.
 
     Words are listed only for texts with an entity.
     """
@@ -98,17 +106,20 @@ def find_entities(docs: DataFrame) -> DataFrame:
             for block in arrays.blocks(batch.column(1)):
                 marks = np.flatnonzero((block.data == ord("@")) | ((block.data >= 48) & (block.data <= 57)))
                 n = len(block.offsets) - 1
-                spans, entity, words = [[]] * n, [[]] * n, [[]] * n
+                spans, entity, words, near = ([[]] * n for _ in range(4))
                 for i in np.flatnonzero(np.diff(np.searchsorted(marks, block.offsets))):
                     text = block.data[block.offsets[i]:block.offsets[i + 1]].tobytes().decode("utf-8", "replace")
                     if found := entities(text):
                         spans[i] = [{"start": a, "end": b, "kind": k} for a, b, k in found]
-                        entity[i] = sorted({f"{k}:{_lower(text[a:b])}" for a, b, k in found})
-                        words[i] = [{"term": w, "start": a, "end": b} for w, a, b in words_around(text, found)]
+                        entity[i] = sorted({entity_value(text, *f) for f in found})
+                        placed, close = words_around(text, found)
+                        words[i] = [{"term": w, "start": a, "end": b} for w, a, b in placed]
+                        near[i] = [{"entity": e, "term": w} for e, w in sorted(close)]
                 text = arrays.hashes(block.data, block.offsets[:-1], block.offsets[1:]).view(np.int64)
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).slice(block.first, n), pa.array(spans, pa.list_(_SPAN)), pa.array(entity, pa.list_(pa.string())),
-                    pa.array(text), pa.array(words, pa.list_(_PLACED))], names=["id", "spans", "entities", "text", "words"])
+                    pa.array(text), pa.array(words, pa.list_(_PLACED)), pa.array(near, pa.list_(_NEAR))],
+                    names=["id", "spans", "entities", "text", "words", "near"])
 
     return docs.mapInArrow(run, f"id bigint, {_FOUND}")
 
@@ -153,26 +164,29 @@ def disclosing_terms(found: DataFrame, texts: DataFrame) -> DataFrame:
     """Rows (entity, term): the terms that reveal an entity, by how the corpus uses them.
 
     With a term in w rows, d of them with the entity in n different texts, the
-    entity's probability given the term is estimated as d / w * n / (n + 1):
-    copies of a text are no further evidence, and one text alone, all of whose
-    words meet the entity once, never suffices.  ``found`` comes, stored, from
-    ``find_entities`` with a ``row`` number.
+    entity's probability given the term is estimated as d / w * n / (n + 1), so
+    copies of a text are no further evidence.  A term that stands near the
+    entity in each of its texts has one text more to its credit; for any other
+    term a single text, all of whose words meet the entity once, is not enough.
+    ``found`` comes, stored, from ``find_entities`` with a ``row`` number.
     """
     share = 2 ** -DOUBT_LEFT
     held = found.select("row", "text", F.explode("entities").alias("entity"))
-    of_entity = held.groupBy("entity").agg(F.count("*").alias("entity_docs"), F.count_distinct("text").alias("texts")).where("texts > 1")
-    held = held.join(of_entity.drop("texts"), "entity")
+    of_entity = held.groupBy("entity").agg(F.count("*").alias("entity_docs"), F.count_distinct("text").alias("texts"))
+    close = found.select("text", F.explode("near").alias("n")).select("text", "n.*").distinct().groupBy("entity", "term").agg(
+        F.count("*").alias("near")).join(of_entity, "entity").where("near = texts").select("entity", "term", F.lit(1).alias("near"))
     words = found.select("row", "text", F.explode(F.array_distinct(F.transform("words", lambda w: w["term"]))).alias("term"))
-    repeated = words.groupBy("term").agg(F.min("text").alias("a"), F.max("text").alias("b")).where("a < b").select("term").checkpoint()
-    counts = document_counts(texts, repeated).checkpoint()
+    repeated = words.groupBy("term").agg(F.min("text").alias("a"), F.max("text").alias("b")).where("a < b").select("term")
+    counts = document_counts(texts, repeated.union(close.select("term")).distinct().checkpoint()).checkpoint()
     # A term in far more texts than the entity can't reveal it, so common words meet only common entities.
-    near = F.col("docs") * share <= F.col("entity_docs")
-    met = held.join(words.drop("text").join(counts, "term"), "row").where(near)
+    fitting = F.col("docs") * share <= F.col("entity_docs")
+    met = held.join(of_entity.drop("texts"), "entity").join(words.drop("text").join(counts, "term"), "row").where(fitting)
     met = met.groupBy("entity", "term", "entity_docs", "docs", "text").agg(F.count("*").alias("rows"))
     met = met.groupBy("entity", "term", "entity_docs", "docs").agg(F.sum("rows").alias("rows"), F.count("*").alias("n"))
-    likely = F.col("rows") / F.col("docs") * F.col("n") / (F.col("n") + 1)
+    n = F.col("n") + F.coalesce("near", F.lit(0))
+    likely = F.col("rows") / F.col("docs") * n / (n + 1)
     told = F.log2(likely) + F.log2(F.lit(found.count()) / F.col("entity_docs"))
-    return met.where((likely >= share) & (told >= LEAST_TOLD)).select("entity", "term")
+    return met.join(close, ["entity", "term"], "left").where((likely >= share) & (told >= LEAST_TOLD)).select("entity", "term")
 
 
 def find_private(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -185,12 +185,17 @@ def test_disclosing_terms_equal_plain_counts(spark):
         texts += [" ".join(words)] * rnd.choice([1, 1, 1, 4])
     texts += [None, "", "only once at lonely@example.org"] + ["copied thrice of copied@example.org"] * 3
     parts = [({w for w in (t or "").lower().split()}, t) for t in texts]
+
+    def near(words, address, term):
+        return any(term in words[max(0, i - 5):i + 6] for i, w in enumerate(words) if w == address)
+
     expected = set()
     for address in {w for words, _ in parts for w in words if "@" in w}:
         held = [p for p in parts if address in p[0]]
         for term in {w for words, _ in held for w in words if "@" not in w}:
             both, n = [t for words, t in held if term in words], sum(term in words for words, _ in parts)
-            likely = len(both) / n * len(set(both)) / (len(set(both)) + 1)
+            texts_with = len(set(both)) + all(near(t.lower().split(), address, term) for _, t in held)
+            likely = len(both) / n * texts_with / (texts_with + 1)
             if likely >= 2 ** -privacy.DOUBT_LEFT and np.log2(likely * len(parts) / len(held)) >= privacy.LEAST_TOLD:
                 expected.add((f"email:{address}", term))
     docs = spark.createDataFrame([(i % 7, t) for i, t in enumerate(texts)], "id bigint, text string").repartition(3)
@@ -201,5 +206,5 @@ def test_disclosing_terms_equal_plain_counts(spark):
             assert {tuple(r) for r in privacy.disclosing_terms(found, docs.select("text")).collect()} == expected
         finally:
             spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
-    assert len({e for e, _ in expected}) > 6 and not any("copied" in e or "lonely" in e for e, _ in expected)
+    assert len({e for e, _ in expected}) > 6 and ("email:lonely@example.org", "once") in expected
     assert privacy.find_private(docs.limit(0), "id").count() == 0
