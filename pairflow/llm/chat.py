@@ -2,8 +2,8 @@
 
 Running token counts cut a conversation between turns.  Every window starts
 with the system turn and the last turns before it, up to a limit, so that the
-model sees what came before; only turns that are new in a window count for
-the loss, so each answer is learnt once.  Everything is built-in DataFrame
+model sees what came before; the new turns take what these leave of the
+budget.  Only they count for the loss, so each answer is learnt once.  Everything is built-in DataFrame
 functions.
 
 A turn is written as ``### role: text</turn>`` and a newline.  A backslash
@@ -16,8 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-BUDGET = 1024  # new tokens of a window; a longer turn has a window of its own
-HISTORY = 256  # repeated tokens, the system turn not counted
+BUDGET = 1024  # tokens of a window; a longer turn has a window of its own
+HISTORY = 256  # repeated tokens, the system turn not counted; at most half the budget
 END = "</turn>\n"
 # Escaped strings in the order of escaping; the backslash comes first.
 ESCAPES = (("\\", "\\b"), ("</turn>", "\\e"), ("###", "\\h"), (":", "\\c"))
@@ -46,7 +46,13 @@ def format_windows(turns: DataFrame, tokens: Column, budget: int = BUDGET, histo
     Turns come in order of ``turn`` (null first), then role and text; repeated
     rows are turns of their own.  Null roles and texts count as empty.  Other
     columns are not carried.
+
+    The tokens of a window's turns add up to at most ``budget``, unless one new
+    turn doesn't fit beside the system turn; it then stands alone with it.  A
+    system turn of more than a quarter of the budget isn't repeated.
     """
+    if not 0 <= history <= budget / 2:
+        raise ValueError("history may take at most half the budget")
     talk = Window.partitionBy("conv_id")
     order = talk.orderBy("place")
     role, text = escape(F.col("role"), role=True), escape(F.col("text"))
@@ -55,18 +61,28 @@ def format_windows(turns: DataFrame, tokens: Column, budget: int = BUDGET, histo
         F.concat(F.lit("### "), role, F.lit(": ")).alias("head"), text.alias("body"),
         F.row_number().over(talk.orderBy("turn", "role", "text")).alias("place"))
     rows = rows.withColumn("before", F.sum("tokens").over(order) - F.col("tokens"))
-    rows = rows.withColumn("window", F.dense_rank().over(talk.orderBy(F.floor(F.col("before") / budget))))
+    system = (F.col("place") == 1) & (F.col("role") == "system") & (F.col("tokens") <= budget / 4)
+    rows = rows.withColumn("system", system).withColumn(
+        "room", F.lit(budget - history) - F.max(F.when(system, F.col("tokens")).otherwise(0)).over(talk))
+    # Turns that start in the same half of the room and are no longer than it fill at most the room.
+    half = F.col("room") / 2
+    rows = rows.withColumn("cell", F.floor(F.col("before") / half)).withColumn("long", F.col("tokens") > half)
+    begins = F.col("long") | F.lag("long", 1, True).over(order) | (F.col("cell") != F.lag("cell", 1, -1).over(order))
+    rows = rows.withColumn("begins", begins.cast("int")).withColumn("window", F.sum("begins").over(order).cast("int"))
     rows = rows.withColumn("last", F.max("window").over(talk)).withColumn(
         "stop", F.max(F.col("before") + F.col("tokens")).over(Window.partitionBy("conv_id", "window")))
     following = F.col("window") + 1
     again = F.when(F.col("window") == F.col("last"), F.array().cast("array<int>")).when(
-        (F.col("place") == 1) & (F.col("role") == "system"), F.sequence(following, "last")).when(
+        F.col("system"), F.sequence(following, "last")).when(
         F.col("stop") - F.col("before") <= history, F.array(following)).otherwise(F.array().cast("array<int>"))
     rows = rows.withColumn("own", F.col("window")).withColumn("window", F.explode(F.concat(F.array("window"), again)))
+    repeated = F.col("window") > F.col("own")
+    new = F.sum(F.when(~repeated, F.col("tokens"))).over(Window.partitionBy("conv_id", "window"))
+    rows = rows.withColumn("new", new).where(~repeated | F.col("system") | (F.col("new") <= F.col("room")))
     piece = F.concat("head", "body", F.lit(END))
     within = Window.partitionBy("conv_id", "window").orderBy("place")
     rows = rows.select(
-        "conv_id", "window", "place", (F.col("window") > F.col("own")).alias("repeated"), piece.alias("piece"), "role",
+        "conv_id", "window", "place", repeated.alias("repeated"), piece.alias("piece"), "role",
         (F.sum(F.length(piece)).over(within) - F.length("body") - len(END)).alias("start"), F.length("body").alias("size"))
     learnt = ~F.col("repeated") & (F.col("role") == "assistant")
     pieces = F.sort_array(F.collect_list(F.struct("place", "piece")))

@@ -104,3 +104,26 @@ def test_better_documents_are_taken_more_often(spark):
     sampled = taken.join(df, "doc_id").where("source = 'b'").groupBy("good").agg(F.sum("taken").alias("n"))
     n = {r["good"]: r["n"] for r in sampled.collect()}
     assert n[1] > 1.2 * n[0]
+
+
+def test_windows_keep_to_their_budget(spark):
+    """Made-up chats with short and very long turns: only a window with one new, longer turn passes the budget."""
+    draw = np.random.default_rng(7)
+    sizes = {c: [int(n) for n in draw.choice([0, 1, 5, 20, 45, 60, 99, 130, 900], 40)] for c in range(12)}
+    sizes |= {20: [10, 500], 21: [500, 10], 22: [26, 60], 23: [100], 24: [0, 0]}
+    rows = [(c, t, ["system", "user", "assistant"][(t > 0) + (t > 0 and t % 2 == 0)] if c % 3 else "user", " ".join(["w"] * n))
+            for c, turns in sizes.items() for t, n in enumerate(turns)]
+    df = spark.createDataFrame(rows, "conv_id bigint, turn bigint, role string, text string")
+    words = F.when(F.col("text") == "", 0).otherwise(F.size(F.split("text", " ")))
+    windows, repeated = chat.format_windows(df, words, budget=100, history=25).collect(), 0
+    for w in windows:
+        turns = [(t[4:].split(": ")[0], len(t.split(": ", 1)[1].split())) for t in w["text"].split(chat.END)[:-1]]
+        new, total = turns[w["n_repeated"]:], sum(n for _, n in turns)
+        repeated += w["n_repeated"]
+        system = [n for r, n in turns[:w["n_repeated"]] if r == "system"]
+        assert new and (total <= 100 or len(new) == 1 and new[0][1] + sum(system) > 100 and len(turns) == 1 + len(system))
+        if w["window"] > 1 and w["conv_id"] % 3 and sizes[w["conv_id"]][0] <= 25:
+            assert system == [sizes[w["conv_id"]][0]]
+    assert repeated > 100 and len(windows) < len(rows)
+    with pytest.raises(ValueError, match="half the budget"):
+        chat.format_windows(df, words, budget=100, history=51)
