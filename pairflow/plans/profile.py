@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import json
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pairflow.functions.exact import exact_mean, exact_sum_of, exact_sum_parts
+from pairflow.functions.exact import EXACT, exact_mean, exact_sum_of, exact_sum_parts
 from pairflow.operators import frequency
 from pairflow.plans import numbers
 from pairflow.plans.results import read_results, results_path, write_each, write_results
-from pairflow.sources.tables import read_table
+from pairflow.sources.tables import read_table, table_path
+from pairflow.storage import is_file, stored_files, subfolders
 
 PROFILE_SCHEMA = (
     "n_rows bigint, n_values bigint, total decimal(38,0), mean double, "
@@ -47,10 +51,63 @@ def profile(df: DataFrame, col: str) -> DataFrame:
     )
 
 
-def column_profile(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
-    """Profile of numbers.n, recorded as result 'column_profile' and read back."""
+def partial_profile(df: DataFrame, col: str) -> DataFrame:
+    """One row of counts and sums of ``col`` from which profiles of larger tables can be put together."""
+    per_row = frequency.with_digit_counts(df.select(F.col(col).cast("bigint").alias("v")), "v", ["v"])
+    letters = frequency.spelled_letter_frequencies(df, col, "plain")
+    letters = letters.agg(F.map_from_entries(F.collect_list(F.struct("item", "freq"))).alias("m")).scalar()
+    return per_row.agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count("v").alias("n_values"), *exact_sum_parts("v", "s"),
+        *[F.sum(f"d{d}").alias(f"d{d}") for d in "0123456789"],
+    ).select("n_rows", "n_values", exact_sum_of("s").alias("total"), *(f"d{d}" for d in "0123456789"), letters.alias("letters"))
+
+
+def merged_profile(parts: DataFrame) -> DataFrame:
+    """The profile of all rows behind the partial profiles in ``parts``, as ``profile`` gives it."""
+    sums = ["n_rows", "n_values", *(f"d{d}" for d in "0123456789")]
+    main = parts.agg(*(F.sum(c).alias(c) for c in sums), F.sum("total").cast(EXACT).alias("total")).select(
+        *(F.coalesce(c, F.lit(0).cast("bigint")).alias(c) for c in sums[:2]), "total",
+        exact_mean(F.col("total"), F.col("n_values")).alias("mean"),
+        *frequency.wide_extremes(names=("digit_most", "digit_most_freq", "digit_least", "digit_least_freq")))
+    letters = parts.select(F.explode("letters").alias("item", "n")).groupBy("item").agg(F.sum("n").alias("freq"))
+    found = frequency.extremes(letters).select(F.struct("*").alias("e")).scalar()
+    return main.select("*", *(
+        found[f"{side}_{part}"].alias(f"letter_{side}{end}") for side in ("most", "least") for part, end in (("item", ""), ("freq", "_freq"))))
+
+
+def updated_profile(spark: SparkSession, source: str, col: str, folder: str) -> DataFrame:
+    """The profile of ``col`` in the Parquet files at ``source``; only files that came since the last call are read.
+
+    Each call stores the partial profile of the new files, with their names,
+    in ``folder``.  Once a file that was counted has changed or gone, all are
+    read anew.
+    """
+    files = stored_files(spark, source)
+    listed = "array<struct<name: string, bytes: bigint, changed: bigint>>"
+    runs = subfolders(spark, folder)
+    run = runs[-1] if runs else "run-000000"
+    path = os.path.join(folder, run)
+    known = {tuple(f) for r in (spark.read.parquet(path).select("files").collect() if runs else []) for f in r[0]}
+    if not known <= set(files):
+        path, known = os.path.join(folder, f"run-{int(run.removeprefix('run-')) + 1:06d}"), set()
+    new = [f for f in files if f not in known]
+    if new:
+        paths = [source] if is_file(spark, source) else [os.path.join(source, name) for name, _, _ in new]
+        names = F.from_json(F.lit(json.dumps([dict(zip(("name", "bytes", "changed"), f)) for f in new])), listed)
+        partial_profile(spark.read.parquet(*paths), col).withColumn("files", names).coalesce(1).write.mode("append").parquet(path)
+    return merged_profile(spark.read.parquet(path))
+
+
+def column_profile(spark: SparkSession, tables_dir: str, path: str | None = None, partials: str | None = None) -> DataFrame:
+    """Profile of numbers.n, recorded as result 'column_profile' and read back.
+
+    With a folder for ``partials``, later runs read only the files added since.
+    """
     path = path or results_path(spark, tables_dir)
-    result = profile(read_table(spark, tables_dir, "numbers"), "n")
+    if partials:
+        result = updated_profile(spark, table_path(tables_dir, "numbers"), "n", partials)
+    else:
+        result = profile(read_table(spark, tables_dir, "numbers"), "n")
     write_results(spark, {"column_profile": result}, path)
     return read_results(spark, path, PROFILE_SCHEMA, ["column_profile"]).drop("name")
 

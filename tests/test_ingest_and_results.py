@@ -6,7 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from pairflow.plans import ingest, results
+from pairflow.plans import ingest, profile, results
 from pairflow.sources.tables import SchemaMismatch, read_declared, schema_of
 
 T0 = dt.datetime(2026, 1, 5, 12, 0)
@@ -111,3 +111,26 @@ def test_results_in_text_formats(spark, tmp_path, fmt):
     results.write_results(spark, {"a": a}, path, fmt)
     got = sorted(map(tuple, results.read_results(spark, path, "item string, freq bigint", fmt=fmt).collect()), key=repr)
     assert got == sorted([("a", 'x,"y"', 1), ("a", "line\nbreak", 2), ("a", None, 3)], key=repr)
+
+
+def test_profile_reads_only_new_files(spark, tmp_path):
+    """Made-up numbers arrive in two files; the first is then made unreadable, which nothing may notice."""
+    source, folder = str(tmp_path / "numbers"), str(tmp_path / "partials")
+    parts = [[5, None, -17, 2**62, 999_999], [100, 100, -(2**62), 20]]
+    frames = [spark.createDataFrame([(n,) for n in p], "n bigint").coalesce(1) for p in parts]
+    whole = [tuple(profile.profile(f, "n").first()) for f in (frames[0], frames[0].union(frames[1]), frames[1])]
+
+    def updated():
+        return tuple(profile.updated_profile(spark, source, "n", folder).first())
+
+    frames[0].write.parquet(source)
+    assert updated() == whole[0]
+    first = next(p for p in (tmp_path / "numbers").glob("part-*.parquet"))
+    kept, times = first.read_bytes(), first.stat()
+    first.write_bytes(b"x" * len(kept))
+    (tmp_path / "numbers" / f".{first.name}.crc").unlink()
+    os.utime(first, ns=(times.st_atime_ns, times.st_mtime_ns))
+    frames[1].write.mode("append").parquet(source)
+    assert updated() == whole[1] and updated() == whole[1]
+    first.unlink()  # a counted file is gone: all others are read again
+    assert updated() == whole[2]
