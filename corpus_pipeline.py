@@ -3,6 +3,11 @@
 ``STAGES`` lists the steps in order.  Each takes (spark, docs, tables_dir) and
 returns a table that is written as Parquet and read again as the next step's
 ``docs``.
+
+Every step judges each row for itself, also with a null or repeated doc_id, and
+an empty table gives an empty one.  A null or empty text breaks the quality
+rules.  Columns besides those of ``documents`` are kept as they are up to the
+last step; only names that begin with ``_corpus_`` are the pipeline's own.
 """
 
 from __future__ import annotations
@@ -18,7 +23,7 @@ from pairflow.sources.tables import read_table
 from pairflow.storage import job_dir
 
 
-ROW = "row_number"
+ROW = "_corpus_row"
 
 
 def numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
@@ -59,7 +64,9 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 def clean_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents in which a line that many of them share stays only where it stands first."""
     docs = numbered(spark, docs)
-    kept = lines.drop_repeated_lines(docs, id_col=ROW, keep_first=True).select(*docs.columns)
+    own = {c: f"_corpus_{c}" for c in ("n_lines", "n_dropped") if c in docs.columns}  # names that the counts take
+    kept = lines.drop_repeated_lines(docs.withColumnsRenamed(own), id_col=ROW, keep_first=True)
+    kept = kept.select(*(F.col(own.get(c, c)).alias(c) for c in docs.columns))
     return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
@@ -74,10 +81,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
     docs = numbered(spark, docs)
     taken = mixing.mix(docs, mixing.text_size(F.col("text")), mixing.text_quality(F.col("text")), id_col=ROW)
     times = taken.where("size > 0").select(
-        F.col(ROW).alias("row"), F.round(F.col("taken") / F.col("size")).cast("int").alias("times"))
-    times = small_side(times.where("times > 0").checkpoint())
-    joined = docs.join(times, docs[ROW] == times["row"])
-    return joined.withColumn("copy", F.explode(F.sequence(F.lit(1), "times"))).select(*(c for c in docs.columns if c != ROW))
+        F.col(ROW).alias("_corpus_taken"), F.round(F.col("taken") / F.col("size")).cast("int").alias("_corpus_times"))
+    times = small_side(times.where("_corpus_times > 0").checkpoint())
+    joined = docs.join(times, docs[ROW] == times["_corpus_taken"])
+    copies = joined.withColumn("_corpus_copy", F.explode(F.sequence(F.lit(1), "_corpus_times")))
+    return copies.select(*(c for c in docs.columns if c != ROW))
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
