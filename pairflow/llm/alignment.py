@@ -27,6 +27,7 @@ from pairflow.storage import job_dir, shared_dir
 BYTE_FILE, PIECE_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
 SMALL = 16
 BLOCK_BYTES = 1 << 19  # of texts encoded together; each byte takes about 100 in passing
+ROW_GROUP_BYTES = 8 << 20  # of the stored tokens, so that several tasks share a file and each gets small batches
 ROWS_TOKENS = 1 << 17  # of the texts whose links are looked at together
 PAIRS_HELD = 1 << 20  # counts in a task before they are added up
 PAIRS_SENT = 1 << 20  # counts sent to every task, about 20 MB
@@ -218,7 +219,7 @@ def align(docs: DataFrame, byte_file: str, piece_file: str, id_col: str = "doc_i
     sizes = (F.size(c).cast("bigint").alias(n) for c, n in (("a", "n_a"), ("b", "n_b"), ("a_sizes", "n_groups")))
     found.select(
         F.col("id").alias(id_col), F.monotonically_increasing_id().alias("row"), "a", "b", "a_sizes", "b_sizes", "digest", *sizes
-    ).write.parquet(path)
+    ).write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)
     return spark.read.parquet(path)
 
 
