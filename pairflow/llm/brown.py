@@ -5,10 +5,14 @@ that of the word within its class::
 
     P(w | previous) = P(class(w) | class(previous)) * (count(w) + 1) / (N_class + V_class + 1)
 
-The most frequent words are clustered one by one; every other word, seen in
-training or not, belongs to the group of words with its last two bytes, and
-these groups are clustered like words.  So the class table is bounded while
-the word counts behind the emission probabilities cover every training word.
+Every training word has a class of its own choice.  The most frequent words
+are clustered first, one by one in memory, beside groups of all other words
+with the same last two bytes.  Then each other word leaves its group for the
+class that raises the likelihood most, by a table of how often it stands
+before and after each class.  That table and the words' classes are Spark
+tables that grow with the vocabulary; only the totals of class pairs and a
+bounded number of frequent words are held in every task.  A word never seen in
+training belongs to the class of its ending.
 
 Words are keyed by a 64-bit hash; with a billion distinct words the chance
 that any two share one is about 3%, and such a pair would share its count.
@@ -23,30 +27,38 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pairflow.functions.exact import literal_array
 from pairflow.llm import arrays
 from pairflow.sources.tables import read_table
 from pairflow.storage import shared_dir
 
 FREQUENT_WORDS = 1 << 19  # at most so many counts are sent to every task
-CLUSTERED_WORDS = 1024
+CLUSTERED_WORDS = 1024  # clustered in memory, before all others
 ENDING_GROUPS = 255
 CLASSES = 64
 SWEEPS = 5
+VOCABULARY_SWEEPS = 1  # a second one no longer helps texts outside training
+ENTRIES = 1 << 15  # counts weighed against all classes at a time
 UNIGRAM_SHARE = 0.05
 UNITS = 1 + ENDING_GROUPS + CLUSTERED_WORDS  # unit 0 is the end of a text
 END = np.uint64(0x5BD1E995)
 
 
+class Known(NamedTuple):
+    """The words that every task can look up in place; all others are in the word table."""
+
+    frequent: np.ndarray  # sorted hashes of frequent words
+    counts: np.ndarray  # the count of each
+    kinds: np.ndarray  # the class of each
+    endings: np.ndarray  # the class of each ending group, for words not in training
+
+
 class Model(NamedTuple):
     """What scoring needs in every task; its size is bounded by the module's constants."""
 
     tokens: int
     distinct: int
-    clustered: np.ndarray  # sorted hashes of the words with a unit of their own
-    units: np.ndarray  # the unit of each
-    frequent: np.ndarray  # sorted hashes of frequent words
-    counts: np.ndarray  # the count of each
-    classes: np.ndarray  # unit -> class
+    known: Known
     transition: np.ndarray  # log10 P(class | class before)
     size: np.ndarray  # log10(N + V + 1) of each class
 
@@ -175,12 +187,153 @@ def exchange(pairs: np.ndarray, classes: int = CLASSES, sweeps: int = SWEEPS) ->
     return which
 
 
+def _kinds(known: Known, word: np.ndarray, ending: np.ndarray) -> np.ndarray:
+    """The class of each token, or -1 - c for a word to look up in the table, with c the class of its ending."""
+    found = _lookup(known.frequent, known.kinds, word, -1 - known.endings[ending])
+    return np.where(ending == 0, 0, found)
+
+
+def count_contexts(texts: DataFrame, known: Known, settled: np.ndarray) -> DataFrame:
+    """How often each word stands before class c (slot c) and after it (slot CLASSES + c): (word, contexts).
+
+    Words of ``settled`` (sorted hashes) are left out.  A neighbour that tasks
+    can't look up counts with the class of its ending.
+    """
+    sent = texts.sparkSession.sparkContext.broadcast((known, settled))
+
+    def run(batches):
+        known, settled = sent.value
+        for batch in batches:
+            for block in arrays.blocks(batch.column(0)):
+                word, ending, _ = _tokens(block)
+                kind = _kinds(known, word, ending)
+                kind = np.where(kind < 0, -1 - kind, kind)
+                at = np.flatnonzero((ending > 0) & (_lookup(settled, np.ones(len(settled), bool), word, False) == 0))
+                # An end follows every word; the first word of a block follows one, too.
+                slot = np.concatenate([kind[np.minimum(at + 1, len(kind) - 1)], CLASSES + np.append(0, kind)[at]])
+                both = np.tile(word[at], 2)
+                _, first, n = np.unique(both ^ (slot.astype(np.uint64) + np.uint64(1)) * END, return_index=True, return_counts=True)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(both[first].view(np.int64)), pa.array(slot[first].astype(np.int32)), pa.array(n)],
+                    names=["word", "slot", "times"])
+
+    rows = texts.mapInArrow(run, "word bigint, slot int, times bigint")
+    summed = rows.groupBy("word", "slot").agg(F.sum("times").alias("times"))
+    return summed.groupBy("word").agg(F.collect_list(F.struct("slot", "times")).alias("contexts"))
+
+
+def best_classes(joint: np.ndarray, present: np.ndarray, owner: np.ndarray, slot: np.ndarray, times: np.ndarray) -> np.ndarray:
+    """The class that suits each word best while all others keep theirs.
+
+    ``present`` holds the words' classes; ``owner``, ``slot`` and ``times``
+    their counts beside each class, ordered by owner, with at least one for
+    each word.  Ties go to the present class, then to the smallest.
+    """
+    joint = joint.astype(np.float64)
+    side, other = np.divmod(slot, len(joint))
+    more = times[:, None].astype(np.float64)
+    here = present[owner]
+    held = np.stack([joint.T, joint])[side, other]  # a row for each count: the pairs of every class with ``other``
+    entries = np.arange(len(slot))
+    held[entries, here] = np.maximum(held[entries, here] - times, 0)
+    heads = np.searchsorted(owner, np.arange(len(present)))
+    gain = np.add.reduceat(_entropy(held + more) - _entropy(held), heads)
+    words = np.arange(len(present))
+    for which, totals in ((0, joint.sum(axis=1)), (1, joint.sum(axis=0))):
+        own = np.bincount(owner, times * (side == which), len(present))
+        rest = np.tile(totals, (len(present), 1))
+        rest[words, present] = np.maximum(rest[words, present] - own, 0)
+        gain -= _entropy(rest + own[:, None]) - _entropy(rest)
+    gain[:, 0] = -np.inf
+    best = gain.argmax(axis=1)
+    return np.where(gain[words, best] > gain[words, present] + 1e-6, best, present)
+
+
+def move_words(words: DataFrame, contexts: DataFrame, joint: np.ndarray) -> DataFrame:
+    """The word table (word, n, kind) with each word that has contexts in its best class."""
+
+    def run(batches):
+        for batch in batches:
+            lists = batch.column("contexts")
+            kind = batch.column("kind").to_numpy().copy()
+            sizes = np.array(lists.value_lengths().fill_null(0))
+            moving = np.flatnonzero(sizes)
+            flat = lists.flatten()
+            slot, times = flat.field("slot").to_numpy(), flat.field("times").to_numpy()
+            ends = np.cumsum(sizes[moving])
+            done = 0
+            while done < len(moving):
+                start = ends[done - 1] if done else 0
+                upto = max(done + 1, int(np.searchsorted(ends, start + ENTRIES, "right")))
+                part, span = moving[done:upto], slice(start, ends[upto - 1])
+                kind[part] = best_classes(joint, kind[part], np.repeat(np.arange(len(part)), sizes[part]), slot[span], times[span])
+                done = upto
+            yield pa.RecordBatch.from_arrays([batch.column("word"), batch.column("n"), pa.array(kind)], names=["word", "n", "kind"])
+
+    joined = words.join(contexts, "word", "left").select("word", "n", "kind", "contexts")
+    return joined.mapInArrow(run, "word bigint, n bigint, kind bigint")
+
+
+PAIR = "first bigint, second bigint, before bigint, after bigint"
+
+
+def _open_pairs(known: Known, word: np.ndarray, ending: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[pa.Array]]:
+    """Classes before and at each token, the tokens for which one must be looked up, and these as columns of PAIR.
+
+    The side of a pair that needs no look-up carries the other side's word, so
+    that no frequent word gathers rows in a join.
+    """
+    kind = _kinds(known, word, ending)
+    before, previous = np.append(0, kind[:-1]), np.append(END, word[:-1])
+    at = np.flatnonzero((before < 0) | (kind < 0))
+    first = np.where(before[at] < 0, previous[at], word[at])
+    second = np.where(kind[at] < 0, word[at], previous[at])
+    return before, kind, at, [pa.array(first.view(np.int64)), pa.array(second.view(np.int64)), pa.array(before[at]), pa.array(kind[at])]
+
+
+def look_up(rows: DataFrame, words: DataFrame) -> DataFrame:
+    """Rows with PAIR's columns, open classes filled in, and ``seen``: the count of an open second word, if it has one."""
+    for key, kind in (("first", "before"), ("second", "after")):
+        stored = words.select(F.col("word").alias(key), F.col("n").alias("stored_n"), F.col("kind").alias("stored_kind"))
+        is_open = F.col(kind) < 0
+        rows = rows.join(stored, key, "left").select(
+            *[c for c in rows.columns if c not in (key, kind)],
+            F.when(is_open, F.coalesce("stored_kind", -1 - F.col(kind))).otherwise(F.col(kind)).alias(kind),
+            *([F.when(is_open, F.col("stored_n")).alias("seen")] if key == "second" else []))
+    return rows
+
+
+def count_classes(texts: DataFrame, known: Known, words: DataFrame) -> np.ndarray:
+    """How often each class follows each other one, as a CLASSES x CLASSES array."""
+    sent = texts.sparkSession.sparkContext.broadcast(known)
+    names = ["first", "second", "before", "after", "times"]
+
+    def run(batches):
+        for batch in batches:
+            for block in arrays.blocks(batch.column(0)):
+                word, ending, _ = _tokens(block)
+                before, kind, at, pairs = _open_pairs(sent.value, word, ending)
+                yield pa.RecordBatch.from_arrays([*pairs, pa.array(np.ones(len(at), np.int64))], names=names)
+                closed = np.delete(np.arange(len(word)), at)
+                pair, example, n = np.unique(before[closed] * CLASSES + kind[closed], return_index=True, return_counts=True)
+                spread = pa.array((word[closed][example] + example.astype(np.uint64) * END).view(np.int64))
+                yield pa.RecordBatch.from_arrays(
+                    [spread, spread, pa.array(pair // CLASSES), pa.array(pair % CLASSES), pa.array(n)], names=names)
+
+    rows = look_up(texts.mapInArrow(run, f"{PAIR}, times bigint"), words)
+    joint = np.zeros((CLASSES, CLASSES), np.int64)
+    for r in rows.groupBy("before", "after").agg(F.sum("times")).collect():  # at most CLASSES ** 2 rows
+        joint[r[0], r[1]] = r[2]
+    return joint
+
+
 def fit(texts: DataFrame) -> tuple[Model, DataFrame]:
-    """The model of a one-column table of training texts, and its table of all word counts.
+    """The model of a one-column table of training texts, and its table of all words: (word, n, kind).
 
     Without texts every word is unseen and every class equally likely.
     """
-    shared_dir(texts.sparkSession)
+    spark = texts.sparkSession
+    shared_dir(spark)
     words = count_tokens(texts).checkpoint()
     tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     least = 1  # the smallest count with at most FREQUENT_WORDS words at or above it
@@ -190,34 +343,38 @@ def fit(texts: DataFrame) -> tuple[Model, DataFrame]:
         if held > FREQUENT_WORDS:
             least = n + 1
             break
-    head = words.where(F.col("n") >= least).toArrow()
-    frequent = head["word"].to_numpy().view(np.uint64)
-    counts = head["n"].to_numpy()
-    order = np.lexsort((frequent, -counts))
-    order = order[frequent[order] != END][:CLUSTERED_WORDS]
-    units = 1 + ENDING_GROUPS + np.arange(len(order))
-    order, units = order[np.argsort(frequent[order])], units[np.argsort(frequent[order])]
-    clustered = frequent[order]
-    pairs = count_neighbours(texts, clustered, units)
+    head = words.where(F.col("n") >= least).orderBy(F.desc("n"), "word").limit(CLUSTERED_WORDS + 1).toArrow()
+    settled = np.sort(head["word"].to_numpy().view(np.uint64))
+    settled = settled[settled != END][:CLUSTERED_WORDS]
+    units = 1 + ENDING_GROUPS + np.arange(len(settled))
+    pairs = count_neighbours(texts, settled, units)
     classes = exchange(pairs)
-    # Tokens and distinct words of each class: whole ending groups, less their words with a unit of their own.
-    own = np.zeros((UNITS, 2), np.int64)
-    for r in words.groupBy("ending").agg(F.sum("n"), F.count("*")).toLocalIterator():
-        own[r[0]] = r[1:]
-    group = head["ending"].to_numpy()[order]
-    np.subtract.at(own, group, np.stack([counts[order], np.ones(len(order), np.int64)], axis=1))
-    own[units] = np.stack([counts[order], np.ones(len(order), np.int64)], axis=1)
-    size = np.zeros((CLASSES, 2))
-    np.add.at(size, classes, own)
     member = np.eye(CLASSES)[classes]
     joint = member.T @ pairs @ member
+    endings = classes[:1 + ENDING_GROUPS]
+    own = spark.createDataFrame(
+        list(zip(settled.view(np.int64).tolist(), classes[units].tolist())), "word bigint, own bigint")
+    group = F.get(literal_array(endings), F.col("ending").cast("int")).cast("bigint")
+    words = words.join(F.broadcast(own), "word", "left").select("word", "n", F.coalesce("own", group).alias("kind"))
+
+    def known() -> Known:
+        rows = words.where(F.col("n") >= least).toArrow()
+        word = rows["word"].to_numpy().view(np.uint64)
+        order = np.argsort(word)
+        return Known(word[order], rows["n"].to_numpy()[order], rows["kind"].to_numpy()[order], endings)
+
+    sent = known()
+    for _ in range(VOCABULARY_SWEEPS):
+        words = move_words(words, count_contexts(texts, sent, settled), joint).checkpoint()
+        sent = known()
+        joint = count_classes(texts, sent, words)
+    size = np.zeros((CLASSES, 2))
+    for r in words.groupBy("kind").agg(F.sum("n"), F.count("*")).collect():
+        size[r[0]] = r[1:]
     single = (size[:, 0] + 1) / (tokens + CLASSES)
     after = joint.sum(axis=1, keepdims=True)
     likely = np.where(after > 0, (1 - UNIGRAM_SHARE) * joint / np.maximum(after, 1) + UNIGRAM_SHARE * single, single)
-    by_hash = np.argsort(frequent)
-    model = Model(tokens, distinct, clustered, units, frequent[by_hash], counts[by_hash], classes,
-                  np.log10(likely), np.log10(size.sum(axis=1) + 1))
-    return model, words
+    return Model(tokens, distinct, sent, np.log10(likely), np.log10(size.sum(axis=1) + 1)), words
 
 
 def score(docs: DataFrame, model: Model, words: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -225,50 +382,52 @@ def score(docs: DataFrame, model: Model, words: DataFrame, id_col: str = "doc_id
 
     Columns: the id, ``n_tokens``, ``n_known`` (tokens seen in training),
     ``base_score``, ``score``.  A null text is an empty one: just its end.
-    Rows with the same id are scored together.  Counts of frequent words are
-    looked up in place; only rarer words meet the count table in a join.
+    Rows with the same id are scored together.  Frequent words are looked up
+    in place; only pairs with a rarer word meet the word table in a join.
     """
-    sent = docs.sparkSession.sparkContext.broadcast(model)
-    names = ["id", "word", "rare", "n_tokens", "n_known", "counted", "given"]
+    spark = docs.sparkSession
+    sent = spark.sparkContext.broadcast(model)
+    names = ["id", "first", "second", "before", "after", "n_tokens", "n_known", "counted", "given"]
 
     def run(batches):
         m = sent.value
         for batch in batches:
             for block in arrays.blocks(batch.column(1)):
                 word, ending, bounds = _tokens(block)
-                n = _lookup(m.frequent, m.counts, word, 0)
-                kind = m.classes[_lookup(m.clustered, m.units, word, ending)]
-                given = m.transition[np.append(0, kind[:-1]), kind] - m.size[kind]
+                n = _lookup(m.known.frequent, m.known.counts, word, 0)
+                before, kind, at, pairs = _open_pairs(m.known, word, ending)
+                given = m.transition[before, kind] - m.size[kind]
+                given[at] = 0
                 heads, texts = bounds[:-1], len(bounds) - 1
                 ids = batch.column(0).slice(block.first, texts)
                 known = np.add.reduceat((n > 0).astype(np.int64), heads)
+                # The summary row of a text carries hashes only to be spread evenly, and no classes.
+                spread = pa.array((word[heads] + heads.astype(np.uint64) * END).view(np.int64))
+                none = pa.nulls(texts, pa.int64())
                 yield pa.RecordBatch.from_arrays([
-                    ids, pa.array(word[heads].view(np.int64)), pa.array(np.zeros(texts, bool)),
-                    pa.array(np.diff(bounds)), pa.array(known),
+                    ids, spread, spread, none, none, pa.array(np.diff(bounds)), pa.array(known),
                     pa.array(np.add.reduceat(np.log10(n + 1.0), heads)), pa.array(np.add.reduceat(given, heads)),
                 ], names=names)
-                rare = np.flatnonzero(n == 0)
-                none = np.zeros(len(rare))
-                owner = np.searchsorted(bounds, rare, "right") - 1
+                owner = np.searchsorted(bounds, at, "right") - 1
+                zero = np.zeros(len(at))
                 yield pa.RecordBatch.from_arrays([
-                    ids.take(pa.array(owner)), pa.array(word[rare].view(np.int64)), pa.array(np.ones(len(rare), bool)),
-                    pa.array(none.astype(np.int64)), pa.array(none.astype(np.int64)), pa.array(none), pa.array(none),
+                    ids.take(pa.array(owner)), *pairs, pa.array(zero.astype(np.int64)), pa.array(zero.astype(np.int64)),
+                    pa.array(zero), pa.array(zero),
                 ], names=names)
 
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     kind = source.schema["id"].dataType.simpleString()
-    rows = source.mapInArrow(
-        run, f"id {kind}, word bigint, rare boolean, n_tokens bigint, n_known bigint, counted double, given double")
-    seen = F.when(F.col("rare"), F.col("n"))
+    rows = source.mapInArrow(run, f"id {kind}, {PAIR}, n_tokens bigint, n_known bigint, counted double, given double")
+    likely = spark.createDataFrame(
+        [(b, a, float(model.transition[b, a] - model.size[a])) for b in range(CLASSES) for a in range(CLASSES)],
+        "before bigint, after bigint, likely double")
     return (
-        # The summary row of a text carries the hash of its first word only to be spread evenly.
-        rows.withColumn("word", F.when(F.col("rare"), F.col("word")).otherwise(F.xxhash64("id")))
-        .join(words.select("word", "n"), "word", "left")
+        look_up(rows, words).join(F.broadcast(likely), ["before", "after"], "left")
         .groupBy("id").agg(
             F.sum("n_tokens").alias("n_tokens"),
-            (F.sum("n_known") + F.count(seen)).alias("n_known"),
-            F.sum(F.col("counted") + F.coalesce(F.log10(seen + 1), F.lit(0.0))).alias("counted"),
-            F.sum("given").alias("given"))
+            (F.sum("n_known") + F.count("seen")).alias("n_known"),
+            F.sum(F.col("counted") + F.coalesce(F.log10(F.col("seen") + 1), F.lit(0.0))).alias("counted"),
+            F.sum(F.col("given") + F.coalesce("likely", F.lit(0.0))).alias("given"))
         .select(
             F.col("id").alias(id_col), "n_tokens", "n_known",
             (F.col("counted") - F.col("n_tokens") * float(np.log10(model.tokens + model.distinct + 1))).alias("base_score"),

@@ -67,6 +67,52 @@ def test_class_model(docs, nothing, made_up_docs):
     assert brown.score(docs, empty, none).where("score < 0").count() == len(made_up_docs)
 
 
+def test_class_model_equals_a_plain_one(docs, made_up_docs, monkeypatch):
+    """Every word has its class, and scores follow from plain counts, however few words tasks hold."""
+    monkeypatch.setattr(brown, "FREQUENT_WORDS", 40)
+    monkeypatch.setattr(brown, "CLUSTERED_WORDS", 20)
+
+    def hashed(text):
+        word, ending, _ = brown._tokens(next(iter(arrays.blocks(pa.array([text], pa.string())))))
+        return list(zip(word.view(np.int64).tolist(), ending.tolist()))
+
+    texts = {i: hashed(t) for i, t, *_ in made_up_docs}
+    train = [t for i, t in texts.items() if zlib.crc32(str(i).encode()) % 7 != 2]
+    model, table = brown.fit(docs.where(~brown.is_held_out()).select("text"))
+    assert len(model.known.frequent) <= 40
+    counts = Counter(w for t in train for w, _ in t)
+    kinds = {r["word"]: r["kind"] for r in table.collect()}
+    assert {r["word"]: r["n"] for r in table.collect()} == counts
+
+    def classes(text):
+        return [0] + [kinds.get(w, model.known.endings[e]) for w, e in text]
+
+    pairs = Counter(p for t in train for p in zip(classes(t), classes(t)[1:]))
+    after = Counter(a for a, _ in pairs.elements())
+    total, size, members = sum(counts.values()), Counter(), Counter(kinds.values())
+    for w, n in counts.items():
+        size[kinds[w]] += n
+
+    def likely(a, b):
+        single = (size[b] + 1) / (total + brown.CLASSES)
+        share = brown.UNIGRAM_SHARE
+        return (1 - share) * pairs[a, b] / after[a] + share * single if after[a] else single
+
+    scores = {r["doc_id"]: r["score"] for r in brown.score(docs, model, table).collect()}
+    for i, text in texts.items():
+        kind = classes(text)
+        expected = sum(log10(likely(a, b) * (counts[w] + 1) / (size[b] + members[b] + 1))
+                       for a, b, (w, _) in zip(kind, kind[1:], text))
+        assert scores[i] == pytest.approx(expected)
+
+
+def test_a_word_joins_the_class_with_its_neighbours():
+    joint = np.array([[0, 5, 5, 0], [5, 0, 90, 10], [5, 90, 0, 10], [0, 10, 10, 0]])
+    # Both words stand in class 3; the first is always before and after class 2, the second class 1.
+    owner, slot, times = np.array([0, 0, 1, 1]), np.array([2, 6, 1, 5]), np.array([4, 4, 4, 4])
+    assert brown.best_classes(joint, np.array([3, 3]), owner, slot, times).tolist() == [1, 2]
+
+
 def test_classes_separate_alternating_words():
     """Two groups of words that always alternate end up in different classes."""
     pairs = np.zeros((21, 21), int)
