@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pairflow.functions import spelling
 from pairflow.functions.exact import exact_mean, exact_sum_of, exact_sum_parts
 from pairflow.operators import frequency, reducers
+from pairflow.operators.running import in_parts, running
 from pairflow.sources.tables import read_table
 
 
@@ -277,3 +278,52 @@ WITH RECURSIVE lvl(key, level, pos, val, cnt) AS (
 )
 SELECT key, val::DECIMAL(38,0) AS value, level::INTEGER AS levels FROM lvl WHERE cnt = 1
 """
+
+
+def batch_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per load batch, the greatest gap between its distribution and that of all other batches, and where it is."""
+    return drift(_numbers(spark, tables_dir), "batch", "n")
+
+
+def drift(df: DataFrame, group: str, value: str) -> DataFrame:
+    """Per group: (group, n_values, drift, at_n, score), comparing its values with those of all other groups.
+
+    The gap at x is the share of the group's values up to x, less that of the
+    others.  It is greatest at a value of the group or at the last value before
+    one, so only these are looked at.  ``score`` makes groups of different
+    sizes comparable; without other groups the last three are null.
+    """
+    counts = in_parts(df.where(F.col(value).isNotNull()).groupBy(F.col(group).alias("g"), F.col(value).alias("v")).agg(
+        F.count(F.lit(1)).alias("k")), ["v"])
+    own = running(counts, ["g"], ["v"], sums={"own_before": "k"})
+    everything = running(counts.groupBy("v", "part").agg(F.sum("k").alias("all_k")), [], ["v"],
+                         sums={"all_before": "all_k"}, latest={"v_before": "v"}).drop("part")
+    sizes = counts.groupBy("g").agg(F.sum("k").alias("size"))
+    total = counts.agg(F.coalesce(F.sum("k"), F.lit(0))).first()[0]
+    placed = own.join(everything, "v").join(sizes.withColumnRenamed("g", "of"), F.col("g").eqNullSafe(F.col("of")))
+
+    def gap(mine, upto):
+        return F.abs(mine / F.col("size") - F.try_divide(upto - mine, total - F.col("size")))
+
+    at = gap(F.col("own_before") + F.col("k"), F.col("all_before") + F.col("all_k"))
+    before = F.when(F.col("v_before").isNotNull(), gap(F.col("own_before"), F.col("all_before")))
+    most = F.greatest(F.struct(at.alias("gap"), F.col("v")), F.struct(before.alias("gap"), F.col("v_before").alias("v")))
+    rest = total - F.col("size")
+    return placed.groupBy("g", "size").agg(F.max(most).alias("most")).select(
+        F.col("g").alias(group), F.col("size").alias("n_values"), F.col("most.gap").alias("drift"),
+        F.when(rest > 0, F.col("most.v")).alias("at_n"),
+        (F.col("most.gap") * F.sqrt(F.col("size") * F.try_divide(rest.cast("double"), F.lit(total)))).alias("score"))
+
+
+# Without at_n: several values can share the greatest gap.
+BATCH_DRIFT_SQL = """
+WITH c AS (SELECT batch, n, count(*) AS k FROM numbers WHERE n IS NOT NULL GROUP BY ALL),
+s AS (SELECT batch, sum(k) AS size, (SELECT sum(k) FROM c) - sum(k) AS rest FROM c GROUP BY batch),
+g AS (SELECT s.batch, size, rest, v.n, v.k AS all_k, coalesce(c.k, 0) AS k
+      FROM s CROSS JOIN (SELECT n, sum(k) AS k FROM c GROUP BY n) v
+      LEFT JOIN c ON c.n = v.n AND c.batch IS NOT DISTINCT FROM s.batch),
+r AS (SELECT batch, size, rest, sum(k) OVER w AS mine, sum(all_k) OVER w AS upto FROM g WINDOW w AS (PARTITION BY batch ORDER BY n))
+SELECT batch, size::BIGINT AS n_values, max(abs(mine / size - (upto - mine) / rest)) AS drift,
+       max(abs(mine / size - (upto - mine) / rest)) * sqrt(size * rest / (size + rest)) AS score
+FROM r GROUP BY batch, size, rest
+"""

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pairflow.operators import callables, mapping, reducers, sketches
+from pairflow.operators import callables, mapping, packing, reducers, sketches
 from pairflow.operators.frequency import count_by, extremes
 from pairflow.operators.reducers import AffineModFold
 from pairflow.sources.tables import read_table
@@ -426,3 +426,8 @@ SELECT norm_key, count(DISTINCT key) AS n_variants, count(*) AS n_rows
 FROM (SELECT key, lower(regexp_replace(key, '^[ \t]+|[ \t]+$', '', 'g')) AS norm_key FROM kv_pairs WHERE key IS NOT NULL)
 GROUP BY norm_key HAVING count(DISTINCT key) > 1
 """
+
+
+def partition_plan(spark: SparkSession, tables_dir: str, partitions: int = 16) -> DataFrame:
+    """A partition for each key, so that all partitions get nearly the same number of pairs."""
+    return packing.plan_partitions(_pairs(spark, tables_dir), "key", partitions)

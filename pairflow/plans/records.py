@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairflow.operators import reducers
+from pairflow.operators.running import in_parts, running
 from pairflow.sources.tables import read_table
 
 
@@ -60,3 +61,32 @@ def tag_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 TAG_COUNTS_SQL = """
 SELECT tag, count(*) AS freq FROM (SELECT unnest(tags) AS tag FROM nested_records) WHERE tag IS NOT NULL GROUP BY tag
 """
+
+
+def value_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per key, every value it has had, numbered, with the stretch of ``ord`` for which it held.
+
+    Neighbouring records with equal values are one version; ``ord_to`` is where
+    the next version begins, null for the newest.
+    """
+    order = ["ord", "rec_id"]
+    records = _ordered(spark, tables_dir).dropDuplicates(["rec_id"]).select("key", *order, "value")
+    rows = running(in_parts(records, ["key", *order]), ["key"], order, latest={"previous": "value"})
+    begins = F.when(F.col("previous").isNull() | (F.col("previous") != F.col("value")), 1).otherwise(0)
+    numbered = running(rows.withColumn("begins", begins), ["key"], order, sums={"earlier": "begins"})
+    versions = numbered.groupBy("key", (F.col("earlier") + F.col("begins")).alias("version")).agg(
+        F.first("value").alias("value"), F.count(F.lit(1)).alias("n_records"), F.min("ord").alias("ord_from"))
+    following = versions.select(
+        F.col("key").alias("next_key"), (F.col("version") - 1).alias("next_version"), F.col("ord_from").alias("ord_to"))
+    is_next = F.col("key").eqNullSafe(F.col("next_key")) & (F.col("version") == F.col("next_version"))
+    return versions.join(following, is_next, "left").select("key", "version", "value", "n_records", "ord_from", "ord_to")
+
+
+VALUE_HISTORY_SQL = """
+WITH r AS (SELECT DISTINCT rec_id, key, ord, value FROM nested_records WHERE value IS NOT NULL AND ord IS NOT NULL),
+p AS (SELECT *, lag(value) OVER w AS previous, row_number() OVER w AS i FROM r WINDOW w AS (PARTITION BY key ORDER BY ord, rec_id)),
+b AS (SELECT *, (i = 1 OR previous.name IS DISTINCT FROM value.name OR previous.n IS DISTINCT FROM value.n)::INT AS begins FROM p),
+v AS (SELECT *, sum(begins) OVER (PARTITION BY key ORDER BY ord, rec_id)::BIGINT AS version FROM b),
+g AS (SELECT key, version, arg_min(value, i) AS value, count(*) AS n_records, min(ord) AS ord_from FROM v GROUP BY ALL)
+SELECT *, lead(ord_from) OVER (PARTITION BY key ORDER BY version) AS ord_to FROM g
+"""

@@ -11,7 +11,7 @@ import duckdb
 import pandas as pd
 
 TABLES = [
-    "kv_pairs", "numbers", "word_list", "nested_records", "suite_runs", "orders", "documents",
+    "kv_pairs", "numbers", "word_list", "nested_records", "suite_runs", "question_runs", "orders", "documents",
 ]
 
 

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from compare import differences, duck
-from pairflow.plans import ingest, numbers, pairs, profile, records, results, runs, shared, terms, words
+from pairflow.plans import ingest, numbers, pairs, profile, records, results, runs, shared, terms, vocabulary, words
 from pairflow.streaming import keyed
 
 CASES = [
@@ -59,6 +59,7 @@ CASES = [
     (records.first_by_key, records.FIRST_BY_KEY_SQL, False),
     (records.nested_value_sum, records.NESTED_VALUE_SUM_SQL, False),
     (records.tag_counts, records.TAG_COUNTS_SQL, False),
+    (records.value_history, records.VALUE_HISTORY_SQL, False),
     (runs.sweep_summary, runs.SWEEP_SUMMARY_SQL, False),
     (runs.speedup_by_partitions, runs.SPEEDUP_BY_PARTITIONS_SQL, False),
     (runs.slow_runs, runs.SLOW_RUNS_SQL, False),
@@ -71,9 +72,12 @@ CASES = [
     (pairs.top_values_by_key, pairs.TOP_VALUES_BY_KEY_SQL, False),
     (pairs.reduce_by_key_python_associative, pairs.HASH_FOLD_FACTORS_SQL, False),
     (runs.latency_trend, runs.LATENCY_TREND_SQL, False),
+    (runs.question_costs, runs.QUESTION_COSTS_SQL, False),
+    (runs.slow_run_causes, runs.SLOW_RUN_CAUSES_SQL, False),
     (terms.key_terms, terms.KEY_TERMS_SQL, False),
     (terms.word_list_coverage, terms.WORD_LIST_COVERAGE_SQL, False),
     (terms.term_index, terms.TERM_INDEX_SQL, False),
+    (vocabulary.merge_word_lists, vocabulary.MERGE_WORD_LISTS_SQL, False),
     (ingest.ingest_pairs, ingest.INGEST_PAIRS_SQL, False),
     (ingest.ingest_runs, ingest.INGEST_RUNS_SQL, False),
     (keyed.streaming_count_by_key, keyed.STREAM_COUNTS_SQL, False),
