@@ -218,7 +218,8 @@ def count_contexts(texts: DataFrame, known: Known, settled: np.ndarray) -> DataF
                     names=["word", "slot", "times"])
 
     rows = texts.mapInArrow(run, "word bigint, slot int, times bigint")
-    summed = rows.groupBy("word", "slot").agg(F.sum("times").alias("times"))
+    # One shuffle, by word, serves both groupings; the words with the most rows are settled.
+    summed = rows.repartition("word").groupBy("word", "slot").agg(F.sum("times").alias("times"))
     return summed.groupBy("word").agg(F.collect_list(F.struct("slot", "times")).alias("contexts"))
 
 
