@@ -1,12 +1,12 @@
 """The results dataset: named result tables in one Parquet dataset split by name.
 
 Each result row is stored as a JSON payload under its result name, so tables
-of any shape share one dataset.  Writing uses dynamic partition overwrite: the
-names being written are replaced as a whole and every other name is left
-untouched, and Spark's commit protocol moves a name's files into place only
-when its write task set succeeds, so a rerun after a stop leaves each name's
-rows exactly once.  Every name also gets one row with a null payload, so an
-empty result still replaces the earlier rows of its name.
+of any shape share one dataset.  A write replaces the names that it writes as a
+whole and leaves every other name untouched.  All its names become current
+together, by one small file (see ``pairflow.snapshots``): a reader sees either
+all old or all new rows, and one that opened the dataset before a write keeps
+the old ones.  Every name also gets one row with a null payload, so an empty
+result still replaces the earlier rows of its name.
 """
 
 from __future__ import annotations
@@ -18,11 +18,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pairflow.operators.frequency import count_by, digit_frequencies
+from pairflow.snapshots import newest, publish, read_version, store
 from pairflow.sources.tables import read_table
 from pairflow.storage import job_dir, run_key
 
 
 FORMATS = ("parquet", "csv", "json")
+OPTIONS = {"csv": {"header": "true", "escape": '"'}}
 
 
 def write_results(spark: SparkSession, results: dict[str, DataFrame], path: str, fmt: str = "parquet") -> None:
@@ -47,25 +49,22 @@ def write_each(rows: DataFrame, name: Column, path: str, fmt: str = "parquet") -
 
 
 def _write_named(rows: DataFrame, path: str, fmt: str) -> None:
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("name")
-    if fmt == "csv":
-        writer = writer.option("header", "true").option("escape", '"')
-    writer.format(fmt).save(path)
+    publish(rows.sparkSession, path, store(rows, path, "name", fmt, **OPTIONS.get(fmt, {})))
+
+
+def stored_payloads(spark: SparkSession, path: str, names: list[str] | None = None, fmt: str = "parquet") -> DataFrame:
+    """Current rows (payload, name) of the named results (all if None), with the null payload that each name has."""
+    options = OPTIONS.get(fmt, {}) | ({"multiLine": "true"} if fmt == "csv" else {})
+    rows = read_version(spark, path, newest(spark, path), "payload string, name string", fmt, **options)
+    return rows if names is None else rows.where(F.col("name").isin(names))
 
 
 def read_results(spark: SparkSession, path: str, schema: StructType | str, names: list[str] | None = None,
                  fmt: str = "parquet") -> DataFrame:
-    """Rows of the named results (all names if None), payload parsed by ``schema``."""
+    """Rows of the named results (all names if None), payload parsed by ``schema``; none if nothing was written."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    reader = spark.read.format(fmt)
-    if fmt != "parquet":
-        reader = reader.schema("payload string, name string")
-        if fmt == "csv":
-            reader = reader.option("header", "true").option("escape", '"').option("multiLine", "true")
-    df = reader.load(path).where(F.col("payload").isNotNull())
-    if names is not None:
-        df = df.where(F.col("name").isin(names))
-    parsed = df.select("name", F.from_json("payload", schema).alias("r"))
+    rows = stored_payloads(spark, path, names, fmt).where(F.col("payload").isNotNull())
+    parsed = rows.select("name", F.from_json("payload", schema).alias("r"))
     return parsed.select("name", *[F.col("r").getField(f.name).alias(f.name) for f in schema.fields])
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from pairflow.functions.text import first_char, last_char
 from pairflow.operators import frequency, mapping, reducers
-from pairflow.plans.results import results_path, write_results
+from pairflow.plans.results import results_path, stored_payloads, write_results
 from pairflow.sources.tables import read_table
 from pairflow.storage import shared_dir
 
@@ -66,7 +66,7 @@ def run_suite(spark: SparkSession, answers: dict[str, DataFrame], path: str, pre
     """Write the answers to the results dataset at ``path`` under ``prefix.<question>``; return the log read back."""
     write_results(spark, {f"{prefix}.{name}": df for name, df in answers.items()}, path)
     names = [f"{prefix}.{name}" for name in answers]
-    stored = spark.read.parquet(path).where(F.col("name").isin(names))
+    stored = stored_payloads(spark, path, names)
     short = F.substring(F.col("name"), len(prefix) + 2, 1 << 16)
     rows = stored.where(F.col("payload").isNotNull()).select(short.alias("name"), F.col("payload").alias("answer"))
     # A question whose answer has no rows is logged once with a null answer.

@@ -12,6 +12,7 @@ import os
 import tempfile
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -81,3 +82,41 @@ def subfolders(spark: SparkSession, path: str) -> list[str]:
     """Names of the folders in ``path``; none if it doesn't exist."""
     fs, hpath = _hadoop_path(spark, path)
     return sorted(f.getPath().getName() for f in (fs.listStatus(hpath) if fs.exists(hpath) else []) if f.isDirectory())
+
+
+def read_file(spark: SparkSession, path: str) -> str:
+    """The text of one small file."""
+    fs, hpath = _hadoop_path(spark, path)
+    stream = fs.open(hpath)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def write_new_file(spark: SparkSession, path: str, text: str) -> bool:
+    """Write one small file that appears whole or not at all; False if ``path`` exists already."""
+    fs, target = _hadoop_path(spark, path)
+    if fs.exists(target):
+        return False
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    _, draft = _hadoop_path(spark, os.path.join(os.path.dirname(path), f".{uuid.uuid4().hex}"))
+    stream = fs.create(draft)
+    stream.write(bytearray(text.encode()))
+    stream.close()
+    files = hadoop.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    no_options = spark.sparkContext._gateway.new_array(getattr(hadoop, "Options$Rename"), 0)
+    try:
+        files.rename(draft, target, no_options)
+    except Py4JJavaError as error:
+        fs.delete(draft, False)
+        if "FileAlreadyExistsException" in error.java_exception.getClass().getName():
+            return False
+        raise
+    return True
+
+
+def remove_own(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller itself wrote in this run."""
+    fs, hpath = _hadoop_path(spark, folder)
+    fs.delete(hpath, True)

@@ -10,8 +10,7 @@ RocksDB provider so state lives off-heap.
 Each ``*_job`` function runs the stream until it has caught up with the
 input, then returns the current result read from the sink.  A stop at any
 point followed by a rerun resumes from the checkpoint: committed batches are
-never reprocessed, and a batch cut short is replayed into the same sink
-partition.
+never reprocessed, and a batch cut short is replayed without leaving rows twice.
 """
 
 from __future__ import annotations
@@ -91,7 +90,7 @@ def hourly_distinct_counts(pairs: DataFrame, lateness: str = LATENESS) -> DataFr
 
 # Bumped whenever a job's state layout changes, so a new layout never
 # resumes from a checkpoint written by an older one.
-STATE_VERSION = "2"
+STATE_VERSION = "3"
 
 
 def _folders(spark: SparkSession, job: str, source: str) -> tuple[str, str]:

@@ -3,8 +3,9 @@
 Sinks are Parquet tables written by ``foreachBatch``, exactly-once together
 with the checkpoint.  Rows that are final when emitted land in a ``batch_id=N``
 partition of their batch.  Keyed rows that later batches revise are merged into
-one table with a row per key: batch N writes version N from the version before
-it, so a replayed batch replaces its own attempt and readers never see half a table.
+one table with a row per key, split into parts by a hash of the key: batch N
+writes the parts that it changes and publishes them as version N, so readers
+never see half a batch.
 """
 
 from __future__ import annotations
@@ -18,9 +19,10 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructType
 
-from pairflow.storage import is_file, path_exists, stored_files, subfolders
+from pairflow.snapshots import Version, newest, publish_as, read_version, store
+from pairflow.storage import is_file, path_exists, remove_own, stored_files, subfolders
 
 # An instant for a timestamp_ntz read as UTC wall-clock time, whatever the
 # session time zone; watermarks and windows need an instant.
@@ -30,6 +32,9 @@ EPOCH_NTZ = "1970-01-01 00:00:00"
 # Files of one micro-batch; with files of 128 MB about 4 GB.
 MAX_FILES = 32
 
+# Parts of a merged table; a batch rewrites those in which a key changed.
+PARTS = 32
+
 
 def event_time(ts: str = "ts") -> Column:
     """The stored wall-clock ``ts`` as an instant (UTC), second precision."""
@@ -66,32 +71,47 @@ def batch_writer(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def _version(name: str) -> int:
-    return int(name.removeprefix("version="))
+def merge_writer(path: str, keys: Sequence[str], parts: int = PARTS) -> Callable[[DataFrame, int], None]:
+    """foreachBatch function that keeps one current row per key of ``keys`` in a table of ``parts`` parts.
 
+    Batch N publishes version N, in which only parts with changed keys are
+    written anew.  A batch that was published before and is replayed changes
+    nothing.  Of what this writer wrote, the current rows of a part and those
+    before them stay; older ones are removed.  ``parts`` must be the same in all runs.
+    """
+    written: set[str] = set()  # parts stored by this writer
+    replaced: list[str] = []  # those of them that the last batch replaced
 
-def merge_writer(path: str, keys: Sequence[str]) -> Callable[[DataFrame, int], None]:
-    """foreachBatch function that keeps one current row per key of ``keys`` in a versioned table."""
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        older = [v for v in map(_version, subfolders(spark, path)) if v < batch_id]
-        changed = os.path.join(f"{path}-changes", f"batch={batch_id}")
-        batch.write.mode("overwrite").parquet(changed)  # the stream's plan runs once, not per use
-        merged = current = spark.read.schema(batch.schema).parquet(changed)
+        before = newest(spark, path)
+        if before.number >= batch_id:
+            return
+        schema = StructType([*batch.schema.fields]).add("part", IntegerType())
+        part = F.pmod(F.xxhash64(*keys), F.lit(parts)).cast("int").alias("part")
+        drafts = os.path.join(f"{path}-changes", uuid.uuid4().hex)
+        changed = store(batch.select("*", part), drafts, "part")  # the stream's plan runs once, not per use
+        merged = current = read_version(spark, drafts, Version(batch_id, changed), schema)
+        older = {p: before.parts[p] for p in changed if p in before.parts}
         if older:
-            before = spark.read.schema(batch.schema).parquet(os.path.join(path, f"version={max(older)}"))
-            same = reduce(and_, (before[k].eqNullSafe(current[k]) for k in keys))
-            merged = before.join(current, same, "left_anti").unionByName(current)
-        merged.write.mode("overwrite").parquet(os.path.join(path, f"version={batch_id}"))
+            stored = read_version(spark, path, Version(before.number, older), schema)
+            same = reduce(and_, (stored[k].eqNullSafe(current[k]) for k in keys))
+            merged = stored.join(current, same, "left_anti").unionByName(current)
+        new = store(merged.hint("rebalance", "part"), path, "part") if changed else {}
+        publish_as(spark, path, Version(batch_id, before.parts | new))
+        for folder in [*replaced, drafts]:
+            remove_own(spark, folder)
+        replaced[:] = [f for p, w in older.items() if (f := os.path.join(path, w, p)) in written]
+        written.difference_update(replaced)
+        written.update(os.path.join(path, w, p) for p, w in new.items())
     return write
 
 
 def current_rows(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """The newest version of a merged table; no rows with ``schema`` before the first batch."""
-    versions = subfolders(spark, path)
-    if not versions:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(os.path.join(path, f"version={max(map(_version, versions))}"))
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    stored = StructType([*schema.fields]).add("part", IntegerType())
+    return read_version(spark, path, newest(spark, path), stored).drop("part")
 
 
 def run_folder(spark: SparkSession, base: str, source: str) -> str:

@@ -6,6 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from pairflow import snapshots
 from pairflow.plans import ingest, profile, results
 from pairflow.sources.tables import SchemaMismatch, read_declared, schema_of
 
@@ -53,6 +54,27 @@ def test_results_replace_only_written_names(spark, tmp_path):
     assert got == [("a", "x", 1)]
 
 
+def test_reader_keeps_the_version_it_opened(spark, tmp_path):
+    """All names of a write change together, and half a write changes none."""
+    path, schema = str(tmp_path / "results"), "n int"
+    one, two = (spark.createDataFrame([(n,)], schema) for n in (1, 2))
+
+    def rows(df):
+        return sorted(map(tuple, df.collect()))
+
+    assert rows(results.read_results(spark, path, schema)) == []
+    results.write_results(spark, {"a": one, "b": one, "7e1": one}, path)
+    opened = results.read_results(spark, path, schema)
+    snapshots.store(two.selectExpr("to_json(struct(n)) AS payload", "'a' AS name"), path, "name")  # stopped before publishing
+    assert rows(results.read_results(spark, path, schema)) == [("7e1", 1), ("a", 1), ("b", 1)]
+    results.write_results(spark, {"a": two, "b": two}, path)
+    assert rows(opened) == [("7e1", 1), ("a", 1), ("b", 1)]
+    assert rows(results.read_results(spark, path, schema)) == [("7e1", 1), ("a", 2), ("b", 2)]
+    last = snapshots.newest(spark, path)
+    assert not snapshots.publish_as(spark, path, last)  # a number is given once
+    assert len(snapshots.replaced_folders(spark, path)) == 3
+
+
 def test_results_sink_rerun_keeps_rows_once(spark, sf0001, tmp_path):
     path = str(tmp_path / "sink")
     first = sorted(map(tuple, results.results_sink(spark, sf0001, path).collect()), key=repr)

@@ -142,7 +142,7 @@ def test_job_follows_its_input(spark, tmp_path):
         keyed.streaming_window_counts(spark, str(tables))
 
 
-def test_replayed_batch_replaces_its_own_version(spark, tmp_path):
+def test_replayed_batch_changes_nothing(spark, tmp_path):
     from pairflow.streaming.runner import current_rows, merge_writer
 
     schema, path = "key string, n int", str(tmp_path / "totals")
@@ -159,3 +159,26 @@ def test_windows_that_are_all_still_open(spark, tmp_path):
     spark.createDataFrame(rows, "pair_id bigint, key string, value bigint, word string, seq bigint, ts timestamp_ntz").coalesce(1).write.parquet(inbox)
     got = keyed.window_count_job(spark, inbox, sink, ckpt).collect()
     assert [(r["key"], r["window_start"].hour, r["n_pairs"]) for r in got] == [("k", 10, 2)]
+
+
+def test_batch_rewrites_only_parts_with_changed_keys(spark, tmp_path):
+    from pairflow.snapshots import newest, replaced_folders
+    from pairflow.streaming.runner import current_rows, merge_writer
+
+    schema, path = "key string, n int", str(tmp_path / "totals")
+    write = merge_writer(path, ["key"], parts=8)
+    write(spark.createDataFrame([(f"k{i}", 0) for i in range(100)], schema), 0)
+    first = newest(spark, path)
+    assert len(first.parts) == 8
+    for batch_id in range(1, 5):
+        before = newest(spark, path)
+        opened = current_rows(spark, path, schema)
+        write(spark.createDataFrame([("k7", batch_id)], schema), batch_id)
+        after = newest(spark, path)
+        assert sum(before.parts[p] != after.parts[p] for p in after.parts) == 1
+        assert opened.where("key = 'k7'").first()["n"] == batch_id - 1  # readers of the version before still work
+        assert len(replaced_folders(spark, path)) == 1
+    write(spark.createDataFrame([], schema), 5)
+    rows = {r["key"]: r["n"] for r in current_rows(spark, path, schema).collect()}
+    assert rows == {f"k{i}": 4 if i == 7 else 0 for i in range(100)}
+    assert not os.listdir(f"{path}-changes")
