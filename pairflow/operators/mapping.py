@@ -62,10 +62,11 @@ def filter_pairs(df: DataFrame, predicate: Column) -> DataFrame:
 def sort_pairs(df: DataFrame, key: str = "key", value: str = "value") -> DataFrame:
     """All pairs ascending by key, then value; nulls first; binary string order.
 
-    A global sort range-partitions on (key, value), so a hot key is split
-    across tasks by its values.
+    A global sort range-partitions on (key, value) and, among equal pairs, on
+    their place in the input, so neither a hot key nor a hot pair fills one task.
     """
-    return df.orderBy(F.col(key).asc_nulls_first(), F.col(value).asc_nulls_first())
+    placed = df.withColumn("\0place", F.monotonically_increasing_id())
+    return placed.orderBy(F.col(key).asc_nulls_first(), F.col(value).asc_nulls_first(), "\0place").drop("\0place")
 
 
 def distinct_pairs(df: DataFrame, key: str = "key", value: str = "value") -> DataFrame:

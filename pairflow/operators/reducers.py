@@ -340,19 +340,67 @@ def concat_by_key(
     ``chunk_width`` consecutive ``chunk_column`` values are joined first and
     the chunk strings joined next: no task sorts more than one chunk of a key.
     """
-    chunk_column = chunk_column or order_by[0]
-    live = df.where(F.col(value).isNotNull()).select(
+    chunks = _joined_chunks(_chunked_strings(df, key, value, order_by, chunk_column, chunk_width))
+    return chunks.groupBy("key").agg(
+        _joined(F.collect_list(F.struct(F.col("chunk").alias("o"), F.col("part").alias("v")))).alias("value")
+    )
+
+
+def concat_parts_by_key(
+    df: DataFrame,
+    key: str,
+    value: str,
+    order_by: Sequence[str],
+    part_chars: int = 1 << 20,
+    chunk_column: str | None = None,
+    chunk_width: int = 1 << 16,
+) -> DataFrame:
+    """``concat_by_key`` for keys of any length: the joined string in numbered parts, (key, part, start, value).
+
+    Every part but a key's last has ``part_chars`` characters; ``start`` is
+    the number of characters before it.  The length of each chunk of the order
+    tells where its text falls, so no task holds more than a chunk or a part.
+    """
+    strings = _chunked_strings(df, key, value, order_by, chunk_column, chunk_width)
+    earlier = Window.partitionBy("key").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    lengths = strings.groupBy("key", "chunk").agg(F.sum(F.length("e.v")).alias("n"))
+    lengths = lengths.select(
+        F.col("key").alias("k"), F.col("chunk").alias("c"), "n", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("at"))
+    chunks = _joined_chunks(strings)
+    placed = chunks.join(lengths, chunks["key"].eqNullSafe(lengths["k"]) & chunks["chunk"].eqNullSafe(lengths["c"]))
+
+    def part_of(place: Column) -> Column:
+        return F.floor(F.greatest(place, F.lit(0)) / F.lit(part_chars)).cast("bigint")
+
+    def piece(part: Column) -> Column:
+        begin = F.greatest(part * part_chars - F.col("at"), F.lit(0))
+        end = F.least((part + 1) * part_chars - F.col("at"), F.col("n"))
+        text = F.substring(F.col("part"), (begin + 1).cast("int"), (end - begin).cast("int"))
+        return F.struct(part.alias("number"), text.alias("v"))
+
+    last = F.col("at") + F.col("n") - 1  # an empty chunk belongs to the part before it
+    numbers = F.sequence(part_of(F.least("at", last)), part_of(last))
+    pieces = placed.select("key", "chunk", F.inline(F.transform(numbers, piece)))
+    parts = pieces.groupBy("key", F.col("number").alias("part")).agg(
+        _joined(F.collect_list(F.struct(F.col("chunk").alias("o"), "v"))).alias("value"))
+    return parts.select("key", "part", (F.col("part") * part_chars).alias("start"), "value")
+
+
+def _joined(entries: Column) -> Column:
+    return F.array_join(F.transform(F.sort_array(entries), lambda x: x["v"]), "")
+
+
+def _chunked_strings(df: DataFrame, key: str, value: str, order_by: Sequence[str], chunk_column: str | None, chunk_width: int) -> DataFrame:
+    """Non-null strings as (key, chunk, e), where e holds the order and the string."""
+    return df.where(F.col(value).isNotNull()).select(
         F.col(key).alias("key"),
-        F.floor(F.col(chunk_column) / F.lit(chunk_width)).cast("bigint").alias("chunk"),
+        F.floor(F.col(chunk_column or order_by[0]) / F.lit(chunk_width)).cast("bigint").alias("chunk"),
         F.struct(_order_struct(order_by).alias("o"), F.col(value).alias("v")).alias("e"),
     )
-    def joined(entries: Column) -> Column:
-        return F.array_join(F.transform(F.sort_array(entries), lambda x: x["v"]), "")
 
-    chunks = live.groupBy("key", "chunk").agg(joined(F.collect_list("e")).alias("part"))
-    return chunks.groupBy("key").agg(
-        joined(F.collect_list(F.struct(F.col("chunk").alias("o"), F.col("part").alias("v")))).alias("value")
-    )
+
+def _joined_chunks(strings: DataFrame) -> DataFrame:
+    return strings.groupBy("key", "chunk").agg(_joined(F.collect_list("e")).alias("part"))
 
 
 # --- any Column function ----------------------------------------------------

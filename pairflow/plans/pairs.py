@@ -11,13 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pairflow.operators import callables, mapping, packing, reducers, sketches
+from pairflow.operators import callables, cuts, mapping, packing, reducers, sketches
 from pairflow.operators.frequency import count_by, extremes
 from pairflow.operators.reducers import AffineModFold
 from pairflow.sources.tables import read_table
 from pairflow.storage import job_dir
 
 ORDER = ["seq", "pair_id"]
+PART_CHARS = 1 << 20  # characters of a part of a key's joined words
 # The fixed-order reducer of the reduce jobs: f(a, b) = (31 a + b) mod 1000003.
 HASH_FOLD = AffineModFold(multiplier=31, modulus=1_000_003)
 
@@ -224,6 +225,26 @@ FROM kv_pairs WHERE word IS NOT NULL GROUP BY key
 """
 
 
+def concat_parts_by_key(spark: SparkSession, tables_dir: str, part_chars: int = PART_CHARS) -> DataFrame:
+    """Each key's words joined in (seq, pair_id) order, in numbered parts, so that no key is too long for a row."""
+    return reducers.concat_parts_by_key(_pairs(spark, tables_dir), "key", "word", ORDER, part_chars)
+
+
+CONCAT_PARTS_BY_KEY_SQL = f"""
+SELECT key, part, part * {PART_CHARS} AS start, substr(value, part * {PART_CHARS} + 1, {PART_CHARS}) AS value
+FROM (SELECT *, unnest(range(greatest(1, (length(value) + {PART_CHARS} - 1) // {PART_CHARS}))) AS part FROM ({CONCAT_BY_KEY_SQL}))
+"""
+
+
+def breaking_cuts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per key, a cut of its values at which addition, subtraction or 'keep the last' gives another result in two parts.
+
+    A reducer with any row here must not run in parallel.
+    """
+    tried = {"add": lambda a, b: a + b, "subtract": lambda a, b: a - b, "last": lambda a, b: b}
+    return cuts.breaking_cuts(_pairs(spark, tables_dir), "key", "value", ORDER, tried, "decimal(38,0)")
+
+
 def empty_reduce(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every pair mapped to nothing, then summed per key: no rows."""
     return reducers.empty_reduce(_pairs(spark, tables_dir))

@@ -28,6 +28,7 @@ CASES = [
     (pairs.row_count, pairs.ROW_COUNT_SQL, False),
     (pairs.global_sum, pairs.GLOBAL_SUM_SQL, False),
     (pairs.concat_by_key, pairs.CONCAT_BY_KEY_SQL, False),
+    (pairs.concat_parts_by_key, pairs.CONCAT_PARTS_BY_KEY_SQL, False),
     (pairs.empty_reduce, pairs.EMPTY_REDUCE_SQL, False),
     (pairs.sum_sensitivity, pairs.SUM_SENSITIVITY_SQL, False),
     (pairs.key_frequency_histogram, pairs.KEY_FREQUENCY_HISTOGRAM_SQL, False),

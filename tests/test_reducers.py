@@ -6,7 +6,7 @@ from functools import reduce
 import pytest
 from pyspark.sql import functions as F
 
-from pairflow.operators import callables, reducers
+from pairflow.operators import callables, cuts, reducers
 from pairflow.operators.reducers import AffineModFold
 from pairflow.sources.inline import inline_table
 
@@ -217,3 +217,38 @@ def test_merge_combines_before_the_shuffle(spark):
     assert rows.count() <= 24
     assert as_dict(reducers.merge_by_key(df, "key", F.col("id"), lambda a, b: a + b, "id")) == {"hot": 200_000 * 199_999 // 2}
     df.unpersist()
+
+
+def test_concatenation_in_parts(spark):
+    """Made-up texts: a hot key, empty strings at a part's end, a null key, and a key with only an empty string."""
+    rng = random.Random(5)
+    rows = [(rng.choice(["hot", "hot", "b", None]), rng.choice(["", "ab", "é漢", "x" * 17, None]), i // 2, i) for i in range(400)]
+    rows += [("even", "abcdefg", 0, 0), ("even", "", 999, 1), ("empty", "", 3, 2), ("none", None, 3, 3)]
+    texts = {}
+    for key, word, _, _ in rows:
+        if word is not None:
+            texts[key] = texts.get(key, "") + word
+    df = spark.createDataFrame(rows, "key string, word string, seq bigint, pair_id bigint").repartition(3)
+    got = reducers.concat_parts_by_key(df, "key", "word", ["seq", "pair_id"], part_chars=7, chunk_width=10).collect()
+    expected = {(k, i // 7, i, t[i:i + 7]) for k, t in texts.items() for i in range(0, max(len(t), 1), 7)}
+    assert len(got) == len(expected) and set(map(tuple, got)) == expected
+
+
+def test_cuts_that_change_a_result(pairs, pairs_rows):
+    """Every row states the two folds of its cut; safe functions have none, also over several stretches."""
+    tried = {"add": lambda a, b: a + b, "subtract": lambda a, b: a - b, "last": lambda a, b: b, "mix": lambda a, b: (a * 3 + b) % 1009}
+
+    def mix(a, b):  # the remainder has the sign of the dividend
+        x = a * 3 + b
+        return abs(x) % 1009 * (1 if x > 0 else -1)
+
+    python = {"subtract": lambda a, b: a - b, "mix": mix}
+    groups = {}
+    for key, value, seq, pid in sorted((r for r in pairs_rows if r[1] is not None), key=lambda r: (r[2], r[3])):
+        groups.setdefault(key, []).append(value)
+    got = cuts.breaking_cuts(pairs, "key", "value", ["seq", "pair_id"], tried, "decimal(38,0)", stretch=700, chunk_width=900).collect()
+    assert {(r["reducer"], r["key"]) for r in got} == {(f, k) for f in python for k, v in groups.items() if len(v) > 2}
+    for r in got:
+        fn, values = python[r["reducer"]], groups[r["key"]]
+        n = r["n_before"]
+        assert int(r["whole"]) == reduce(fn, values) != int(r["parts"]) == fn(reduce(fn, values[:n]), reduce(fn, values[n:]))
