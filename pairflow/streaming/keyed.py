@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pairflow.sources.tables import SCHEMAS, table_path
 from pairflow.storage import job_dir, path_exists, run_key
 from pairflow.streaming.runner import (
-    batch_writer, check_arrival_order, current_rows, event_time, file_stream, merge_writer, run_folder,
+    batch_writer, current_rows, event_time, file_stream, in_stored_order, merge_writer, run_folder,
     run_until_caught_up, sink_rows, to_wall_clock,
 )
 
@@ -136,9 +136,9 @@ def window_count_job(spark: SparkSession, source: str, sink: str, checkpoint: st
     from the checkpoint's state (Spark's ``statestore`` data source), so the
     result covers every window without waiting for more data.
     """
-    check_arrival_order(spark, source)
-    run_until_caught_up(hourly_distinct_counts(_pairs_stream(spark, source, max_files_per_trigger)),
-                        "append", batch_writer(sink), checkpoint)
+    for files in in_stored_order(spark, source, max_files_per_trigger):
+        run_until_caught_up(hourly_distinct_counts(_pairs_stream(spark, files, max_files_per_trigger)),
+                            "append", batch_writer(sink), checkpoint)
     closed = sink_rows(spark, sink, WINDOW_SCHEMA).select("key", "window_start", "window_end", "n_pairs")
     if not path_exists(spark, os.path.join(checkpoint, "state")):
         return closed

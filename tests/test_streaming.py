@@ -138,8 +138,22 @@ def test_job_follows_its_input(spark, tmp_path):
     put("a.parquet", ["z"], 150)
     assert counts() == {"x": 1, "y": 1, "z": 1}
     os.utime(folder / "a.parquet", (1_700_009_999,) * 2)
-    with pytest.raises(ValueError, match="order of their names"):
-        keyed.streaming_window_counts(spark, str(tables))
+    windows = keyed.streaming_window_counts(spark, str(tables)).collect()
+    assert sorted((r["key"], r["window_start"], r["n_pairs"]) for r in windows) == [
+        ("x", dt.datetime(2026, 1, 5), 1), ("y", dt.datetime(2026, 1, 5), 1), ("z", dt.datetime(2026, 1, 5), 1)]
+
+
+def test_windows_follow_the_stored_order_of_files(spark, tmp_path):
+    """Made-up days 0, 10, .. 110 in files 0 to 11, the newest file modified first: no row is late, so each counts."""
+    import pandas as pd
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    for i in range(12):
+        rows = pd.DataFrame({"pair_id": [i], "key": "k", "value": 1, "word": "w", "seq": [i], "ts": [pd.Timestamp("2026-01-05") + pd.Timedelta(days=10 * i)]})
+        rows.astype({"value": "int64", "ts": "datetime64[us]"}).to_parquet(inbox / f"part-{i}.parquet")
+        os.utime(inbox / f"part-{i}.parquet", (1_700_000_000 - 1_000_000 * i,) * 2)
+    got = keyed.window_count_job(spark, str(inbox), str(tmp_path / "sink"), str(tmp_path / "ckpt"), max_files_per_trigger=1).collect()
+    assert sorted((r["window_start"], r["n_pairs"]) for r in got) == [(dt.datetime(2026, 1, 5) + dt.timedelta(days=10 * i), 1) for i in range(12)]
 
 
 def test_replayed_batch_changes_nothing(spark, tmp_path):
