@@ -44,7 +44,7 @@ def distinct_pair_totals(pairs: DataFrame) -> DataFrame:
     Repeated deliveries are dropped by pair_id across the whole stream,
     however late they come.
     """
-    unique = pairs.dropDuplicates(["pair_id"])
+    unique = pairs.select("pair_id", "key", "value", "seq").dropDuplicates(["pair_id"])
     return unique.groupBy("key").agg(
         F.count(F.lit(1)).alias("n_pairs"),
         F.sum(F.col("value").cast(EXACT)).cast(EXACT).alias("value_sum"),

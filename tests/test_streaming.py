@@ -196,3 +196,17 @@ def test_batch_rewrites_only_parts_with_changed_keys(spark, tmp_path):
     rows = {r["key"]: r["n"] for r in current_rows(spark, path, schema).collect()}
     assert rows == {f"k{i}": 4 if i == 7 else 0 for i in range(100)}
     assert not os.listdir(f"{path}-changes")
+
+
+def test_batch_writes_one_file_for_each_part(spark, tmp_path):
+    """A stream's session plans without adaptive execution; its many tasks must not each write every part."""
+    from pairflow.streaming.runner import merge_writer
+
+    path = tmp_path / "totals"
+    write = merge_writer(str(path), ["key"], parts=4)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        write(spark.range(1000).select(F.col("id").cast("string").alias("key")).repartition(6), 0)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert len(list(path.glob("write=*/part=*/*.parquet"))) == 4
