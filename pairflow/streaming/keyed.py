@@ -3,9 +3,7 @@
 Each job reads the pairs as a file stream, keeps its per-key state in the
 checkpointed state store, and writes changed rows to a Parquet sink.  The
 state is per key (or per key and hour window), never per row, except for the
-pair ids of the dedup jobs, which the state store keeps on disk.  For large
-key spaces set ``spark.sql.streaming.stateStore.providerClass`` to the
-RocksDB provider so state lives off-heap.
+pair ids of the dedup jobs.  The state store keeps both on disk (RocksDB).
 
 Each ``*_job`` function runs the stream until it has caught up with the
 input, then returns the current result read from the sink.  A stop at any
@@ -90,7 +88,7 @@ def hourly_distinct_counts(pairs: DataFrame, lateness: str = LATENESS) -> DataFr
 
 # Bumped whenever a job's state layout changes, so a new layout never
 # resumes from a checkpoint written by an older one.
-STATE_VERSION = "3"
+STATE_VERSION = "4"
 
 
 def _folders(spark: SparkSession, job: str, source: str) -> tuple[str, str]:

@@ -210,3 +210,11 @@ def test_batch_writes_one_file_for_each_part(spark, tmp_path):
     finally:
         spark.conf.unset("spark.sql.adaptive.enabled")
     assert len(list(path.glob("write=*/part=*/*.parquet"))) == 4
+
+
+def test_pair_ids_are_kept_on_disk(spark, arrivals, tmp_path):
+    setting = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(setting)
+    keyed.dedup_sum_job(spark, arrivals[0], str(tmp_path / "sink"), str(tmp_path / "ckpt"))
+    assert "RocksDBStateStoreProvider" in (tmp_path / "ckpt" / "offsets" / "0").read_text()
+    assert spark.conf.get(setting) == before
