@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pairflow.storage import shared_dir
+from pairflow.storage import job_dir, remove_own
 
 CUTS = 24  # if half of a key's cuts change the result, all of these miss with a chance of 1 in 16 million
 
@@ -45,7 +45,7 @@ def breaking_cuts(
     reducers: Mapping[str, Callable[[Column, Column], Column]],
     value_type: str,
     cuts: int = CUTS,
-    stretch: int = 1 << 16,
+    stretch: int = 1 << 19,
     chunk_width: int = 1 << 16,
 ) -> DataFrame:
     """Per reducer and key a cut that changes the result: (reducer, key, n_before, whole, parts).
@@ -56,14 +56,18 @@ def breaking_cuts(
     run.  A key has no row if none of them changes the result.
 
     A fold by an unknown function has to follow the order, so each step folds
-    the next ``stretch`` values of all keys and stores the results; there are
-    as many steps as the largest key has stretches.
+    the next ``stretch`` values of the keys that have more and stores the
+    results; there are as many steps as the largest key has stretches.
     """
-    shared_dir(df.sparkSession)
+    spark = df.sparkSession
     rows = _numbered(df, key, value, order_by, chunk_width).where("n > 1")
     step = F.floor((F.col("i") - 1) / F.lit(stretch)).cast("bigint").alias("step")
-    values = rows.groupBy("key", "n", step).agg(F.sort_array(F.collect_list(F.struct("i", F.col("v").cast(value_type).alias("v")))).alias("a")).checkpoint()
-    last = values.agg(F.max("step")).first()[0] or 0
+    ordered = F.transform(F.sort_array(F.collect_list(F.struct("i", "v"))), lambda e: e["v"])
+    folder = job_dir(spark, "breaking_cuts")
+    grouped = rows.groupBy("key", "n", step).agg(ordered.alias("a"))
+    grouped.write.partitionBy("step").parquet(folder)  # so each step reads only its own values
+    values = spark.read.schema(grouped.schema).parquet(folder)
+    last = (rows.agg(F.max("n")).first()[0] or 1) - 1
     some = F.transform(F.sequence(F.lit(1), F.lit(cuts)), lambda j: F.pmod(F.xxhash64("key", j), F.col("n") - 1) + 1)
     at = F.when(F.col("n") <= cuts + 1, F.sequence(F.lit(1).cast("bigint"), F.col("n") - 1)).otherwise(F.array_distinct(some))
     unset = F.lit(None).cast(value_type)
@@ -73,24 +77,40 @@ def breaking_cuts(
         def call(a: Column, b: Column) -> Column:
             return fn(a, b).cast(value_type)
 
-        def add(state: Column, e: Column) -> Column:
-            def moved(c: Column) -> Column:
-                first = e["i"] == c["at"] + 1
-                rest = F.when(first, e["v"]).when(e["i"] > c["at"], call(c["y"], e["v"]))
-                return F.struct(c["at"].alias("at"), F.when(first, state["whole"]).otherwise(c["x"]).alias("x"), rest.alias("y"))
+        def from_first(a: Column, i: Column) -> Column:
+            return F.aggregate(F.slice(a, i + 2, F.size(a)), F.get(a, i), call)
 
-            whole = F.when(e["i"] == 1, e["v"]).otherwise(call(state["whole"], e["v"]))
-            return F.struct(whole.alias("whole"), F.transform(state["cuts"], moved).alias("cuts"))
+        def add(state: Column, before: int) -> Column:
+            """``state`` after the values of column ``a``, which follow the key's first ``before`` ones."""
+            def folded(a: Column) -> Column:
+                def prefix(part: Column) -> Column:
+                    return F.aggregate(part, state["whole"], call) if before else from_first(part, F.lit(0))
+
+                def moved(c: Column) -> Column:
+                    i = (c["at"] - F.lit(before)).cast("int")  # the cut's place in ``a``
+                    x = F.when(i.between(1, F.size(a)), prefix(F.slice(a, F.lit(1), i))).otherwise(c["x"])
+                    y = F.when(i < 0, F.aggregate(a, c["y"], call)).when(i < F.size(a), from_first(a, i))
+                    return F.struct(c["at"].alias("at"), x.alias("x"), y.alias("y"))
+
+                return F.struct(prefix(a).alias("whole"), F.transform(state["cuts"], moved).alias("cuts"))
+
+            # As the only element of an array, the values are read once for all folds.
+            return F.get(F.transform(F.array(F.transform("a", lambda v: v.cast(value_type))), folded), F.lit(0))
 
         # Stored, as the optimizer would otherwise repeat the fold for every use of its result.
-        states = values.where("step = 0").select("key", F.aggregate("a", start, add).alias("s")).checkpoint()
-        for i in range(1, last + 1):
+        states = values.where("step = 0").select("key", "n", start.alias("s"), "a").select("key", "n", add(F.col("s"), 0).alias("s")).checkpoint()
+        ended = []
+        for i in range(1, last // stretch + 1):
+            ended.append(states.where(F.col("n") <= i * stretch))
             more = values.where(F.col("step") == i).select(F.col("key").alias("k"), "a")
-            joined = states.join(more, states["key"].eqNullSafe(more["k"]), "left")
-            states = joined.select("key", F.when(F.col("a").isNull(), F.col("s")).otherwise(F.aggregate("a", F.col("s"), add)).alias("s")).checkpoint()
+            joined = states.where(F.col("n") > i * stretch).join(more, F.col("key").eqNullSafe(F.col("k")))
+            states = joined.select("key", "n", add(F.col("s"), i * stretch).alias("s")).checkpoint()
+        states = reduce(DataFrame.unionByName, ended, states)
         results = F.transform("s.cuts", lambda c: F.struct(c["at"].alias("n_before"), call(c["x"], c["y"]).alias("parts")))
         found = states.select("key", F.col("s.whole").alias("whole"), results.alias("r"))
         found = found.select("key", "whole", F.get(F.filter("r", lambda c: ~c["parts"].eqNullSafe(F.col("whole"))), F.lit(0)).alias("r"))
         return found.where("r IS NOT NULL").select(F.lit(name).alias("reducer"), "key", "r.n_before", "whole", "r.parts")
 
-    return reduce(DataFrame.unionByName, (search(name, fn) for name, fn in reducers.items()))
+    found = reduce(DataFrame.unionByName, [search(name, fn) for name, fn in reducers.items()])
+    remove_own(spark, folder)
+    return found

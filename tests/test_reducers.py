@@ -252,3 +252,15 @@ def test_cuts_that_change_a_result(pairs, pairs_rows):
         fn, values = python[r["reducer"]], groups[r["key"]]
         n = r["n_before"]
         assert int(r["whole"]) == reduce(fn, values) != int(r["parts"]) == fn(reduce(fn, values[:n]), reduce(fn, values[n:]))
+
+
+def test_ended_keys_leave_the_search_for_cuts(spark, monkeypatch):
+    """Fifty keys of 5 values and one of 35: each later step stores the long key only."""
+    stored = []
+    frame = type(spark.range(0))
+    checkpoint = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda df, *a: stored.append(checkpoint(df, *a)) or stored[-1])
+    pairs = spark.range(285).select(F.when(F.col("id") < 250, F.col("id") % 50).otherwise(-1).cast("string").alias("key"), "id")
+    found = cuts.breaking_cuts(pairs, "key", "id", ["id"], {"subtract": lambda a, b: a - b}, "decimal(38,0)", stretch=10)
+    assert found.count() == 51
+    assert [df.count() for df in stored] == [51, 1, 1, 1]
