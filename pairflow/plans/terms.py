@@ -122,19 +122,38 @@ FROM w LEFT JOIN f USING (term) GROUP BY source
 """
 
 
+def _postings(text: Column) -> Column:
+    """The different terms of a text as an array of (term, positions), by term."""
+    found = F.transform(F.regexp_extract_all(text, F.lit(r"\p{L}+"), 0), lambda t, i: F.struct(F.lower(t).alias("term"), (i + 1).alias("at")))
+
+    def grouped(found: Column) -> Column:
+        def starts_term(i: Column) -> Column:
+            return ~F.get(found, i)["term"].eqNullSafe(F.get(found, i - 1)["term"])
+
+        def postings(starts: Column) -> Column:
+            return F.transform(starts, lambda i, k: F.struct(
+                F.get(found, i)["term"].alias("term"),
+                F.slice(found, i + 1, F.coalesce(F.get(starts, k + 1), F.size(found)) - i)["at"].alias("positions")))
+
+        return F.get(F.transform(F.array(F.filter(F.transform(found, lambda _, i: i), starts_term)), postings), F.lit(0))
+
+    # As the only element of an array, a sorted text is made once for all its uses.
+    return F.get(F.transform(F.array(F.sort_array(found)), grouped), F.lit(0))
+
+
 def write_index(docs: DataFrame, path: str, id_col: str = "doc_id", text_col: str = "text") -> None:
     """Write an inverted index of the texts to ``path``: (term, id, freq, positions), replacing an earlier one.
 
     Files and their row groups hold neighbouring terms, so a lookup by term
     skips all others by their Parquet statistics.
     """
-    # Dealt by document, the texts move once and their terms are grouped where they are.
-    found = docs.select(id_col, text_col).repartition(id_col).select(
-        id_col, F.posexplode(F.regexp_extract_all(text_col, F.lit(r"\p{L}+"), 0)).alias("at", "term"))
-    entries = found.groupBy(F.lower("term").alias("term"), id_col).agg(
-        F.count("*").alias("freq"), F.sort_array(F.collect_list(F.col("at") + 1)).alias("positions"))
-    ordered = entries.repartitionByRange("term", id_col).sortWithinPartitions("term", id_col)
-    ordered.write.mode("overwrite").parquet(path)
+    # Terms are grouped inside each text, so only finished entries are shuffled; those of an id with several rows are merged where they meet.
+    entries = docs.select(id_col, F.inline(_postings(F.col(text_col)))).repartitionByRange("term", id_col)
+    same = Window.partitionBy("term", id_col).orderBy("positions")  # leaves the rows sorted
+    merged = F.collect_list("positions").over(same.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    ordered = entries.select("term", id_col, merged.alias("found"), F.row_number().over(same).alias("nth")).where("nth = 1")
+    positions = F.when(F.size("found") == 1, F.get("found", F.lit(0))).otherwise(F.sort_array(F.flatten("found")))
+    ordered.select("term", id_col, F.size(positions).cast("bigint").alias("freq"), positions.alias("positions")).write.mode("overwrite").parquet(path)
 
 
 def term_index(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:

@@ -57,6 +57,25 @@ def test_index_is_sorted_and_replaced(spark, tmp_path):
         ("cat", 1, 2, "1,3"), ("dog", 1, 2, "2,4"), ("éa", 4, 1, "1")}
 
 
+def test_index_moves_only_finished_entries(spark, tmp_path, monkeypatch):
+    """Terms are grouped inside their text: nothing is aggregated, and the only shuffle is the one that sorts."""
+    plans = []
+    frame = type(spark.range(0))
+    by_range = frame.repartitionByRange
+    monkeypatch.setattr(frame, "repartitionByRange", lambda df, *cols: plans.append(df) or by_range(df, *cols))
+    terms.write_index(spark.createDataFrame([(1, "b a B")], "doc_id bigint, text string"), str(tmp_path / "index"))
+    plan = plans[0]._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Aggregate" not in plan
+
+
+def test_rows_with_one_id_share_their_entries(spark, tmp_path):
+    docs = spark.createDataFrame([(1, "a b a"), (1, "b a"), (2, "a")], "doc_id bigint, text string")
+    terms.write_index(docs, str(tmp_path / "index"))
+    index = spark.read.parquet(str(tmp_path / "index"))
+    assert {(r["term"], r["doc_id"], r["freq"], tuple(r["positions"])) for r in index.collect()} == {
+        ("a", 1, 3, (1, 2, 3)), ("a", 2, 1, (1,)), ("b", 1, 2, (1, 2))}
+
+
 @pytest.mark.parametrize("group_rows", [2, 7, 4096])
 def test_merge_by_key_in_small_groups(spark, group_rows):
     """Most rows under one key; the merge is a set union, then an exact sum."""
