key_terms: counts per key and term are shuffled once

Symptom: key_terms wrote 356 MB and read 538 MB of shuffle data for 0.07 GB of pairs.
Evidence: The plan grouped the texts by (key, term) twice, once for the counts and once, without the counts, for the number of keys of each term. As the two differed in one column, Spark could not share their shuffle.
Fix: The number of keys of a term is counted over the counts themselves, so both sides of the join are the same plan up to there and Spark reuses the shuffle.
Effect: at 1 GB of input CPU 759 -> 680 s, shuffle 2.73 -> 2.12 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 3292 -> 2506 s, shuffle 15.63 -> 11.90 GB, spill 0.00 -> 0.00 GB, read 2.18 -> 2.18 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 571 -> 571 MB; with hot keys, at 1 GB of input CPU 656 -> 642 s, shuffle 2.17 -> 1.74 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 15 -> 18 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -42,7 +42,8 @@ def key_terms(spark: SparkSession, tables_dir: str, most: int = 10) -> DataFrame
     counts = _texts(spark, tables_dir).select("key", F.explode(split_terms(F.col("word"))).alias("term"))
     counts = counts.groupBy("key", "term").agg(F.count("*").alias("freq"))
     keys = counts.select("key").distinct().agg(F.count("*")).scalar()
-    spread = counts.groupBy("term").agg(F.count("*").alias("n_keys"))
+    # With freq in use here too, this side and the join below need the same columns and share one shuffle of the counts.
+    spread = counts.groupBy("term").agg(F.count_if(F.col("freq") > 0).alias("n_keys"))
     weighed = counts.join(spread, "term").withColumn("weight", F.col("freq") * F.log(keys / F.col("n_keys")))
     rank = F.row_number().over(Window.partitionBy("key").orderBy(F.desc("weight"), "term"))
     return weighed.withColumn("rank", rank).where(F.col("rank") <= most).select("key", "rank", "term", "freq", "n_keys", "weight")

@@ -1,6 +1,7 @@
 """Central terms against a dense solution, index lookups, and merges of hot keys."""
 
 import os
+import re
 
 import numpy as np
 import pytest
@@ -47,6 +48,21 @@ def test_central_terms_of_the_pairs_solve_their_equation(spark, sf0001):
     assert got.keys() == want.keys() and all(got[t] == pytest.approx(want[t][1], rel=0.01) for t in want)
 
 
+def test_key_terms_shuffle_their_counts_once(spark, tmp_path):
+    """Made-up pairs with a null key, a null text, blanks and a copy; the counts per key and term are dealt out once."""
+    rows = [(1, None, "a A b"), (2, "k", "a"), (2, "k", "a"), (3, "k", None), (4, "m", " \t"), (5, "n", "c")]
+    spark.createDataFrame(rows, "pair_id bigint, key string, word string").write.parquet(str(tmp_path / "kv_pairs.parquet"))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # so that the plan is complete before it runs
+    try:
+        found = terms.key_terms(spark, str(tmp_path))
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        got = {tuple(r)[:5] for r in found.collect()}
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert got == {(None, 1, "b", 1, 1), (None, 2, "a", 2, 2), ("k", 1, "a", 1, 2), ("n", 1, "c", 1, 1)}
+    assert len(re.findall(r"^\W*Exchange hashpartitioning\(key#\d+, term#\d+,", plan, re.MULTILINE)) == 1
+
+
 def test_index_is_sorted_and_replaced(spark, tmp_path):
     path = str(tmp_path / "index")
     terms.write_index(spark.createDataFrame([(1, "old words")], "doc_id bigint, text string"), path)
